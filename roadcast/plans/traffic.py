@@ -6,7 +6,7 @@ Each job takes ``(spark, tables_dir)``, reads the tables it needs from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.operators import buckets as B
@@ -14,14 +14,20 @@ from roadcast.operators import readings as R
 from roadcast.sources import tables
 
 
-def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed distinct records with their error code (``parse_readings``)."""
-    return R.parse_readings(tables.read_messages(spark, tables_dir))
+def readings(spark: SparkSession, tables_dir: str, ts_filter: Column | None = None) -> DataFrame:
+    """Parsed distinct records with their error code (``parse_readings``).
 
+    ``ts_filter`` restricts the raw records before parsing, so it reaches the scan.
+    """
+    messages = tables.read_messages(spark, tables_dir)
+    if ts_filter is not None:
+        messages = messages.where(ts_filter)
+    return R.parse_readings(messages)
 
-def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def clean(spark: SparkSession, tables_dir: str, ts_filter: Column | None = None) -> DataFrame:
     """Clean readings: records that parsed without error."""
-    return R.clean_readings(readings(spark, tables_dir))
+    return R.clean_readings(readings(spark, tables_dir, ts_filter))
 
 
 def parse_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,8 +69,3 @@ def encode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.encode_readings(readings(spark, tables_dir))
 
 
-def message_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bad distinct records per partition, UTC hour and error code."""
-    from roadcast.operators.quality import error_summary
-
-    return error_summary(readings(spark, tables_dir))
