@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from roadcast.functions.timecols import utc_date
 from roadcast.sources.workspace import fresh_path
 
+STORE_SCHEMA = (
+    "monitor_id string, bucket_ts timestamp, speed_sum bigint, vehicle_count bigint, source string, day date"
+)
 STORE_COLUMNS = ["monitor_id", "bucket_ts", "speed_sum", "vehicle_count", "source", "day"]
 
 
@@ -30,7 +33,7 @@ def write_days(store_rows: DataFrame, path: str) -> None:
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """Read the store; ``day`` comes back from the partition folders."""
-    return spark.read.parquet(path).select(
+    return spark.read.schema(STORE_SCHEMA).parquet(path).select(
         "monitor_id", "bucket_ts", "day", "speed_sum", "vehicle_count", "source"
     )
 
