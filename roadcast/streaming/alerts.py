@@ -1,0 +1,87 @@
+"""Streaming congestion alerts: one alert when a monitor stays congested for N minutes.
+
+Final minute buckets (append mode: a bucket is emitted once, when the watermark
+passes its end) arrive in time order, batch after batch. Each micro-batch finds the
+runs of consecutive congested minutes among its buckets, extends the run that was
+still open at the end of the previous batch, and records which run is open now in a
+small carry table (one row per monitor, versioned by batch id so a replayed batch
+reads the same carry). A run that reaches ``min_minutes`` raises one alert, keyed by
+(monitor_id, start_ts), so a replay or a longer run never raises it twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from roadcast.functions.timecols import minute_index, minute_ts, utc_date
+from roadcast.operators.buckets import with_congestion
+from roadcast.sources.sinks import insert_new, path_exists, read_keyed
+
+ALERT_SCHEMA = "monitor_id string, start_ts timestamp, alert_ts timestamp, day date"
+CARRY_SCHEMA = "monitor_id string, run_start bigint, last_m bigint, length bigint, batch_id bigint"
+
+
+def _previous_carry(spark: SparkSession, carry_path: str, batch_id: int) -> DataFrame | None:
+    if not path_exists(spark, carry_path):
+        return None
+    carry = read_keyed(spark, carry_path, CARRY_SCHEMA).where(F.col("batch_id") < batch_id)
+    last = carry.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    return carry.where(F.col("batch_id") == last).drop("batch_id")
+
+
+def alert_batch(
+    spark: SparkSession, buckets: DataFrame, batch_id: int, alerts_path: str, carry_path: str, min_minutes: int
+) -> None:
+    """Process one batch of final buckets: extend runs, raise alerts, store the open runs."""
+    b = with_congestion(buckets).select(
+        "monitor_id", minute_index("bucket_ts").alias("m"), (F.col("verdict") == "congested").alias("cong")
+    )
+    cong = b.where("cong")
+    runs = (
+        cong.withColumn("grp", F.col("m") - F.row_number().over(Window.partitionBy("monitor_id").orderBy("m")))
+        .groupBy("monitor_id", "grp")
+        .agg(F.min("m").alias("first_m"), F.max("m").alias("last_m"), F.count(F.lit(1)).alias("length"))
+        .drop("grp")
+    )
+    prev = _previous_carry(spark, carry_path, batch_id)
+    if prev is not None:
+        p = prev.select(
+            "monitor_id", F.col("run_start").alias("p_start"), F.col("last_m").alias("p_last"), F.col("length").alias("p_len")
+        )
+        runs = runs.join(p, "monitor_id", "left")
+        joins = F.col("first_m") == F.col("p_last") + 1
+        runs = runs.select(
+            "monitor_id",
+            F.when(joins, F.col("p_start")).otherwise(F.col("first_m")).alias("run_start"),
+            "last_m",
+            (F.col("length") + F.when(joins, F.col("p_len")).otherwise(F.lit(0))).alias("length"),
+        )
+    else:
+        runs = runs.select("monitor_id", F.col("first_m").alias("run_start"), "last_m", "length")
+
+    alerts = runs.where(F.col("length") >= min_minutes).select(
+        "monitor_id",
+        minute_ts(F.col("run_start")).alias("start_ts"),
+        minute_ts(F.col("run_start") + min_minutes).alias("alert_ts"),
+    ).withColumn("day", utc_date("start_ts"))
+    insert_new(spark, alerts, alerts_path, ["monitor_id", "start_ts"], ["day"], ALERT_SCHEMA)
+
+    # Open runs: a monitor's run is open when its latest bucket in this batch is congested.
+    latest = b.groupBy("monitor_id").agg(F.max(F.struct("m", "cong")).alias("l"))
+    open_now = runs.join(latest, "monitor_id", "inner").where(
+        F.col("l.cong") & (F.col("last_m") == F.col("l.m"))
+    ).select("monitor_id", "run_start", "last_m", "length")
+    carried = open_now
+    if prev is not None:
+        untouched = prev.join(latest.select("monitor_id"), "monitor_id", "left_anti")
+        carried = carried.unionByName(untouched.select("monitor_id", "run_start", "last_m", "length"))
+    carried.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("batch_id").parquet(carry_path)
+
+
+def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    return read_keyed(spark, alerts_path, ALERT_SCHEMA).select("monitor_id", "start_ts", "alert_ts")

@@ -1,0 +1,61 @@
+"""Streaming next-minute forecasts as final minute buckets arrive.
+
+Each micro-batch of final buckets (append mode) is first added to a keyed bucket
+table; then every (target, minute) with a new bucket of a listed monitor becomes an
+anchor, its feature vector is built from the bucket table (the three minutes up to
+the anchor, all final by then), and it is scored with the target's current model.
+Forecasts are appended keyed by (target_id, anchor_ts), so a replayed batch adds
+nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roadcast.functions.timecols import add_minutes, utc_date
+from roadcast.functions.speed import verdict
+from roadcast.operators import features as FT
+from roadcast.operators import scoring as SC
+from roadcast.sources.sinks import insert_new, read_keyed
+
+BUCKET_TABLE_SCHEMA = "monitor_id string, bucket_ts timestamp, speed_sum bigint, vehicle_count bigint, day date"
+FORECAST_SCHEMA = "target_id string, anchor_ts timestamp, forecast_ts timestamp, speed_class int, verdict string, day date"
+
+
+def forecast_batch(
+    spark: SparkSession,
+    buckets: DataFrame,
+    edges: DataFrame,
+    models: DataFrame,
+    buckets_path: str,
+    forecasts_path: str,
+) -> None:
+    """Store one batch of final buckets and forecast the anchors they complete."""
+    rows = buckets.select("monitor_id", "bucket_ts", "speed_sum", "vehicle_count").withColumn("day", utc_date("bucket_ts"))
+    insert_new(spark, rows, buckets_path, ["monitor_id", "bucket_ts"], ["day"], BUCKET_TABLE_SCHEMA)
+
+    anchors = (
+        rows.join(edges.select("target_id", "monitor_id"), "monitor_id", "inner")
+        .select("target_id", F.col("bucket_ts").alias("request_ts"), F.col("bucket_ts").alias("request_minute"))
+        .distinct()
+    )
+    days = anchors.select(utc_date("request_ts").alias("d")).distinct()
+    span = days.select(F.explode(F.array(F.col("d"), F.date_sub("d", 1))).alias("day")).distinct()
+    table = read_keyed(spark, buckets_path, BUCKET_TABLE_SCHEMA).join(span, "day", "left_semi")
+    feats = FT.request_features(table, edges, anchors)
+    scored = SC.score(feats, models).where(F.col("prediction").isNotNull())
+    out = scored.select(
+        "target_id",
+        F.col("request_ts").alias("anchor_ts"),
+        add_minutes("request_ts", 1).alias("forecast_ts"),
+        F.col("prediction").alias("speed_class"),
+        verdict(F.col("prediction")).alias("verdict"),
+    ).withColumn("day", utc_date("anchor_ts"))
+    insert_new(spark, out, forecasts_path, ["target_id", "anchor_ts"], ["day"], FORECAST_SCHEMA)
+
+
+def read_forecasts(spark: SparkSession, forecasts_path: str) -> DataFrame:
+    return read_keyed(spark, forecasts_path, FORECAST_SCHEMA).select(
+        "target_id", "anchor_ts", "forecast_ts", "speed_class", "verdict"
+    )
