@@ -131,3 +131,133 @@ def stream_vs_legacy_reconciliation(
         .otherwise(F.lit("both_differ"))
     )
     return both.select(*keys, "legacy_sum", "legacy_count", "stream_sum", "stream_count", status.alias("status"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names, session time
+# zone UTC) stating what the jobs above return. Tests compare each job with it.
+
+_LEGACY_PARSED_SQL = """
+SELECT key, field, value, dumped_at,
+  CASE WHEN NOT regexp_full_match(key, '[0-9]{8}_.+', 's') OR try_strptime(substr(key, 1, 8), '%Y%m%d') IS NULL
+            OR strftime(try_strptime(substr(key, 1, 8), '%Y%m%d'), '%Y%m%d') <> substr(key, 1, 8) THEN 'bad_key'
+       WHEN NOT regexp_full_match(field, '[0-9]{4}') OR substr(field, 1, 2)::INT > 23 OR substr(field, 3, 2)::INT > 59 THEN 'bad_field'
+       WHEN NOT regexp_full_match(value, '[0-9]+_[0-9]+') OR TRY_CAST(split_part(value, '_', 1) AS BIGINT) IS NULL
+            OR TRY_CAST(split_part(value, '_', 2) AS BIGINT) IS NULL THEN 'bad_value'
+  END AS reason,
+  substr(key, 10) AS monitor_id,
+  TRY_CAST(split_part(value, '_', 1) AS BIGINT) AS speed_sum,
+  TRY_CAST(split_part(value, '_', 2) AS BIGINT) AS vehicle_count
+FROM legacy_speed_hash
+"""
+
+LEGACY_IMPORT_REJECTS_SQL = f"""
+WITH p AS ({_LEGACY_PARSED_SQL})
+SELECT key, field, value, dumped_at, reason, count(*)::BIGINT AS n_rows FROM p WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+IMPORT_LEGACY_BUCKETS_SQL = f"""
+WITH p AS ({_LEGACY_PARSED_SQL}), ok AS (
+  SELECT monitor_id,
+         timezone('UTC', strptime(substr(key, 1, 8) || field, '%Y%m%d%H%M')) AS bucket_ts,
+         speed_sum, vehicle_count, dumped_at
+  FROM p WHERE reason IS NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY monitor_id, bucket_ts
+                               ORDER BY dumped_at DESC, vehicle_count DESC, speed_sum DESC) AS rn
+  FROM ok
+)
+SELECT monitor_id, bucket_ts, speed_sum, vehicle_count FROM ranked WHERE rn = 1 AND vehicle_count > 0
+"""
+
+def _stream_buckets_sql() -> str:
+    from roadcast.plans.traffic import BUCKET_SPEEDS_SQL
+
+    return BUCKET_SPEEDS_SQL
+
+
+MERGE_BUCKET_HISTORY_SQL = f"""
+WITH l AS ({IMPORT_LEGACY_BUCKETS_SQL}), s AS ({_stream_buckets_sql()})
+SELECT coalesce(s.monitor_id, l.monitor_id) AS monitor_id,
+       coalesce(s.bucket_ts, l.bucket_ts) AS bucket_ts,
+       CAST(timezone('UTC', coalesce(s.bucket_ts, l.bucket_ts)) AS DATE) AS day,
+       coalesce(s.speed_sum, l.speed_sum) AS speed_sum,
+       coalesce(s.vehicle_count, l.vehicle_count) AS vehicle_count,
+       CASE WHEN s.monitor_id IS NOT NULL THEN 'stream' ELSE 'legacy' END AS source
+FROM l FULL OUTER JOIN s ON l.monitor_id = s.monitor_id AND l.bucket_ts = s.bucket_ts
+"""
+
+EXPORT_KV_LAYOUT_SQL = f"""
+WITH m AS ({MERGE_BUCKET_HISTORY_SQL})
+SELECT strftime(timezone('UTC', bucket_ts), '%Y%m%d') || '_' || monitor_id AS key,
+       strftime(timezone('UTC', bucket_ts), '%H%M') AS field,
+       speed_sum::VARCHAR || '_' || vehicle_count::VARCHAR AS value
+FROM m
+"""
+
+_CURRENT_RELATIONS_SQL = """
+WITH latest AS (
+  SELECT target_id, max(updated_at) AS updated_at FROM monitor_relations GROUP BY target_id
+), cur AS (
+  SELECT r.* FROM monitor_relations r JOIN latest USING (target_id, updated_at)
+), agg AS (
+  SELECT target_id, updated_at, count(*)::BIGINT AS n_rows,
+         count(DISTINCT coalesce(to_json(neighbours)::VARCHAR, 'null')) AS n_lists,
+         any_value(neighbours) AS neighbours
+  FROM cur GROUP BY target_id, updated_at
+)
+SELECT *,
+  CASE WHEN n_lists > 1 THEN 'ambiguous'
+       WHEN neighbours IS NULL THEN 'null_list'
+       WHEN len(neighbours) = 0 THEN 'empty_list'
+       WHEN list_count(neighbours) < len(neighbours) THEN 'null_element'
+       WHEN len(list_distinct(neighbours)) < len(neighbours) THEN 'repeated_monitor'
+       WHEN NOT list_contains(neighbours, target_id) THEN 'target_missing'
+  END AS reason
+FROM agg
+"""
+
+RELATION_EDGES_SQL = f"""
+WITH c AS ({_CURRENT_RELATIONS_SQL})
+SELECT target_id, neighbours[i + 1] AS monitor_id, i::INTEGER AS pos, len(neighbours)::INTEGER AS n_neighbours
+FROM c, range(0, len(neighbours)) t(i) WHERE reason IS NULL
+"""
+
+REJECTED_RELATIONS_SQL = f"""
+WITH c AS ({_CURRENT_RELATIONS_SQL})
+SELECT target_id, updated_at, reason, n_rows FROM c WHERE reason IS NOT NULL
+"""
+
+PARSE_PREDICTION_REQUESTS_SQL = f"""
+WITH e AS ({RELATION_EDGES_SQL}), targets AS (SELECT DISTINCT target_id FROM e),
+r AS (
+  SELECT request_id, target_id AS given,
+         CASE WHEN regexp_full_match(trim(requested_at, ' '), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+              AND strftime(try_strptime(trim(requested_at, ' '), '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') = trim(requested_at, ' ')
+              THEN timezone('UTC', try_strptime(trim(requested_at, ' '), '%Y-%m-%d %H:%M:%S')) END AS request_ts
+  FROM prediction_requests
+)
+SELECT request_id, given AS target_id, request_ts, date_trunc('minute', request_ts) AS request_minute,
+       CASE WHEN request_ts IS NULL THEN 'bad_time' END AS error
+FROM r WHERE given IS NOT NULL OR request_ts IS NULL
+UNION ALL
+SELECT request_id, t.target_id, request_ts, date_trunc('minute', request_ts) AS request_minute, NULL AS error
+FROM r, targets t WHERE given IS NULL AND request_ts IS NOT NULL
+"""
+
+SCAN_BUCKETS_SQL = f"""
+WITH m AS ({MERGE_BUCKET_HISTORY_SQL}), e AS ({RELATION_EDGES_SQL})
+SELECT m.monitor_id, e.pos, m.bucket_ts, m.speed_sum, m.vehicle_count
+FROM m JOIN e ON m.monitor_id = e.monitor_id AND e.target_id = '0008'
+WHERE m.bucket_ts >= TIMESTAMPTZ '2026-03-01 00:00:00+00' AND m.bucket_ts < TIMESTAMPTZ '2026-03-03 00:00:00+00'
+"""
+
+STREAM_VS_LEGACY_RECONCILIATION_SQL = f"""
+WITH l AS ({IMPORT_LEGACY_BUCKETS_SQL}), s AS ({_stream_buckets_sql()}),
+lw AS (SELECT * FROM l WHERE bucket_ts >= TIMESTAMPTZ '2026-03-02 00:00:00+00' AND bucket_ts < TIMESTAMPTZ '2026-03-02 06:00:00+00'),
+sw AS (SELECT * FROM s WHERE bucket_ts >= TIMESTAMPTZ '2026-03-02 00:00:00+00' AND bucket_ts < TIMESTAMPTZ '2026-03-02 06:00:00+00')
+SELECT coalesce(lw.monitor_id, sw.monitor_id) AS monitor_id, coalesce(lw.bucket_ts, sw.bucket_ts) AS bucket_ts,
+       lw.speed_sum AS legacy_sum, lw.vehicle_count AS legacy_count, sw.speed_sum AS stream_sum, sw.vehicle_count AS stream_count,
+       CASE WHEN lw.monitor_id IS NULL THEN 'stream_only' WHEN sw.monitor_id IS NULL THEN 'legacy_only'
+            WHEN lw.speed_sum = sw.speed_sum AND lw.vehicle_count = sw.vehicle_count THEN 'both_equal' ELSE 'both_differ' END AS status
+FROM lw FULL OUTER JOIN sw ON lw.monitor_id = sw.monitor_id AND lw.bucket_ts = sw.bucket_ts
+"""
