@@ -104,3 +104,94 @@ def request_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature vector of every error-free request of an accepted target."""
     reqs = requests(spark, tables_dir).where(F.col("error").isNull())
     return FT.request_features(merged_store(spark, tables_dir), edges(spark, tables_dir), reqs)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names, session time
+# zone UTC) stating what the jobs above return, at the default ``as_of``. Tests
+# compare each job with it.
+
+
+def _store_sql() -> str:
+    from roadcast.plans.store import MERGE_BUCKET_HISTORY_SQL, RELATION_EDGES_SQL
+
+    return f"m AS ({MERGE_BUCKET_HISTORY_SQL}), e AS ({RELATION_EDGES_SQL})"
+
+
+LAGGED_SPEEDS_SQL = f"""
+WITH {_store_sql()}
+SELECT e.target_id, m.bucket_ts + l * INTERVAL 1 minute AS anchor_ts, ((2 - l) * e.n_neighbours + e.pos)::INTEGER AS slot,
+       m.monitor_id, m.speed_sum / m.vehicle_count AS avg_speed
+FROM m JOIN e ON m.monitor_id = e.monitor_id, range(0, 3) t(l)
+"""
+
+NEXT_MINUTE_LABELS_SQL = f"""
+WITH {_store_sql()}
+SELECT e.target_id, m.bucket_ts - INTERVAL 1 minute AS anchor_ts, m.speed_sum / m.vehicle_count AS label_avg_speed,
+       least(floor(m.speed_sum / m.vehicle_count)::BIGINT // 10, 10)::INTEGER AS label
+FROM m JOIN e ON m.monitor_id = e.monitor_id AND e.monitor_id = e.target_id
+"""
+
+_SAMPLE_PARTS_SQL = f"""
+{_store_sql()},
+labels AS (
+  SELECT e.target_id, m.bucket_ts - INTERVAL 1 minute AS anchor_ts,
+         least(floor(m.speed_sum / m.vehicle_count)::BIGINT // 10, 10)::INTEGER AS label
+  FROM m JOIN e ON m.monitor_id = e.monitor_id AND e.monitor_id = e.target_id
+  WHERE m.bucket_ts - INTERVAL 1 minute BETWEEN TIMESTAMPTZ '2026-03-04 18:00:00+00' - INTERVAL 88 minute
+                                          AND TIMESTAMPTZ '2026-03-04 18:00:00+00' - INTERVAL 1 minute
+),
+slots AS (
+  SELECT l.target_id, l.anchor_ts, l.label, j, e.pos, e.monitor_id
+  FROM labels l JOIN e ON e.target_id = l.target_id, range(0, 3) t(j)
+),
+vals AS (
+  SELECT s.*, m.speed_sum / m.vehicle_count AS a
+  FROM slots s LEFT JOIN m ON m.monitor_id = s.monitor_id AND m.bucket_ts = s.anchor_ts + (s.j - 2) * INTERVAL 1 minute
+)
+"""
+
+TRAINING_SAMPLES_SQL = f"""
+WITH {_SAMPLE_PARTS_SQL}
+SELECT target_id, anchor_ts, list(coalesce(a, 60.0) ORDER BY j, pos) AS features, label
+FROM vals GROUP BY target_id, anchor_ts, label
+"""
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH s AS ({TRAINING_SAMPLES_SQL})
+SELECT target_id, anchor_ts,
+       ('0x' || substr(md5('11:' || target_id || ':' || (epoch(anchor_ts)::BIGINT // 60)::VARCHAR), 1, 8))::UBIGINT % 100 < 20 AS is_test
+FROM s
+"""
+
+LABEL_DISTRIBUTION_SQL = f"""
+WITH s AS ({TRAINING_SAMPLES_SQL}), c AS (SELECT target_id, label, count(*)::BIGINT AS n_samples FROM s GROUP BY ALL)
+SELECT target_id, label, n_samples, n_samples / sum(n_samples) OVER (PARTITION BY target_id) AS share FROM c
+"""
+
+FEATURE_DEFAULT_SHARE_SQL = f"""
+WITH {_SAMPLE_PARTS_SQL},
+per AS (SELECT target_id, anchor_ts, count(*) AS n_f, count(*) FILTER (WHERE a IS NULL) AS n_i FROM vals GROUP BY ALL)
+SELECT target_id, count(*)::BIGINT AS n_samples, sum(n_f)::BIGINT AS n_features, sum(n_i)::BIGINT AS n_imputed,
+       sum(n_i) / sum(n_f) AS imputed_share
+FROM per GROUP BY target_id
+"""
+
+
+def _requests_sql() -> str:
+    from roadcast.plans.store import PARSE_PREDICTION_REQUESTS_SQL
+
+    return PARSE_PREDICTION_REQUESTS_SQL
+
+
+REQUEST_FEATURES_SQL = f"""
+WITH {_store_sql()}, rq AS ({_requests_sql()}),
+r AS (SELECT DISTINCT target_id, request_ts, request_minute FROM rq
+      WHERE error IS NULL AND target_id IN (SELECT target_id FROM e)),
+slots AS (SELECT r.*, j, e.pos, e.monitor_id FROM r JOIN e USING (target_id), range(0, 3) t(j)),
+vals AS (
+  SELECT s.*, m.speed_sum / m.vehicle_count AS a
+  FROM slots s LEFT JOIN m ON m.monitor_id = s.monitor_id AND m.bucket_ts = s.request_minute + (s.j - 2) * INTERVAL 1 minute
+)
+SELECT target_id, request_ts, request_minute, list(coalesce(a, 60.0) ORDER BY j, pos) AS features
+FROM vals GROUP BY target_id, request_ts, request_minute
+"""
