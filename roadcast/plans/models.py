@@ -242,3 +242,202 @@ def predict_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = predictions(spark, tables_dir, current_models(spark, tables_dir)).drop("version")
     scored = scored.join(bounded_broadcast(versions), "target_id", "left").withColumnRenamed("reg_version", "version")
     return forecast_rows(scored)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names, session time
+# zone UTC) stating what the jobs above return. Tests compare each job with it.
+
+CURRENT_MODEL_REGISTRY_SQL = """
+WITH cur AS (SELECT target_id, max(version) AS version, count(DISTINCT version)::BIGINT AS n_versions
+             FROM model_registry GROUP BY target_id),
+row AS (SELECT DISTINCT r.target_id, r.version, r.path, r.registered_at FROM model_registry r JOIN cur USING (target_id, version)),
+w AS (SELECT DISTINCT target_id, version FROM model_weights)
+SELECT row.target_id, row.version AS current_version, row.path, row.registered_at, cur.n_versions,
+       w.target_id IS NOT NULL AS has_weights
+FROM row JOIN cur USING (target_id) LEFT JOIN w ON w.target_id = row.target_id AND w.version = row.version
+"""
+
+LOAD_CURRENT_WEIGHTS_SQL = """
+WITH cur AS (SELECT target_id, max(version) AS version FROM model_registry GROUP BY target_id)
+SELECT w.target_id, w.version, w.class_id, w.coef FROM model_weights w JOIN cur USING (target_id, version)
+"""
+
+
+def _scores_sql(samples_sql: str, features_col: str = "features") -> str:
+    """Per sample: the argmax class of rounded linear scores under the current weights, or null."""
+    return f"""
+samples AS ({samples_sql}),
+cw AS ({LOAD_CURRENT_WEIGHTS_SQL}),
+ok_models AS (
+  SELECT target_id FROM cw GROUP BY target_id
+),
+scored AS (
+  SELECT s.target_id, s.anchor_ts, w.class_id,
+         len(w.coef) = len(s.{features_col}) AS fits,
+         round(list_reduce(list_transform(list_zip(w.coef, s.{features_col}), lambda x: x[1] * x[2]), lambda a, b: a + b), 6) AS score
+  FROM samples s JOIN cw w ON w.target_id = s.target_id
+),
+best AS (
+  SELECT target_id, anchor_ts, bool_and(fits) AS all_fit,
+         min(class_id) FILTER (WHERE rnk = 1) AS prediction
+  FROM (SELECT *, rank() OVER (PARTITION BY target_id, anchor_ts ORDER BY score DESC) AS rnk FROM scored)
+  GROUP BY target_id, anchor_ts
+),
+pred AS (
+  SELECT s.*, CASE WHEN b.all_fit THEN b.prediction END AS prediction
+  FROM samples s LEFT JOIN best b ON b.target_id = s.target_id AND b.anchor_ts = s.anchor_ts
+)
+"""
+
+
+def _samples_with_split_sql() -> str:
+    from roadcast.plans.features import TRAINING_SAMPLES_SQL
+
+    return f"""
+SELECT *, ('0x' || substr(md5('11:' || target_id || ':' || (epoch(anchor_ts)::BIGINT // 60)::VARCHAR), 1, 8))::UBIGINT % 100 < 20 AS is_test
+FROM ({TRAINING_SAMPLES_SQL})
+"""
+
+
+SCORE_SAMPLES_FIXED_WEIGHTS_SQL = f"""
+WITH {_scores_sql(_samples_with_split_sql())}
+SELECT target_id, anchor_ts, label, is_test, prediction FROM pred
+"""
+
+HOLDOUT_ACCURACY_FIXED_WEIGHTS_SQL = f"""
+WITH s AS ({SCORE_SAMPLES_FIXED_WEIGHTS_SQL}),
+a AS (
+  SELECT target_id, count(*) FILTER (WHERE is_test)::BIGINT AS n_test,
+         count(*) FILTER (WHERE is_test AND prediction = label)::BIGINT AS n_correct,
+         count(*) FILTER (WHERE is_test AND prediction IS NOT NULL) AS n_scored
+  FROM s GROUP BY target_id
+)
+SELECT target_id, n_test, n_correct,
+       CASE WHEN n_test > 0 AND n_scored > 0 THEN n_correct / n_test END AS accuracy,
+       coalesce(CASE WHEN n_test > 0 AND n_scored > 0 THEN n_correct / n_test END >= 0.0, false) AS passes_gate
+FROM a
+"""
+
+CONFUSION_MATRIX_FIXED_WEIGHTS_SQL = f"""
+WITH s AS ({SCORE_SAMPLES_FIXED_WEIGHTS_SQL})
+SELECT target_id, label, prediction, count(*)::BIGINT AS n_samples
+FROM s WHERE is_test AND prediction IS NOT NULL GROUP BY ALL
+"""
+
+
+def _all_samples_sql() -> str:
+    from roadcast.plans.store import MERGE_BUCKET_HISTORY_SQL, RELATION_EDGES_SQL
+
+    return f"""
+WITH m AS ({MERGE_BUCKET_HISTORY_SQL}), e AS ({RELATION_EDGES_SQL}),
+labels AS (
+  SELECT e.target_id, m.bucket_ts - INTERVAL 1 minute AS anchor_ts,
+         least(floor(m.speed_sum / m.vehicle_count)::BIGINT // 10, 10)::INTEGER AS label
+  FROM m JOIN e ON m.monitor_id = e.monitor_id AND e.monitor_id = e.target_id
+),
+slots AS (SELECT l.*, j, e.pos, e.monitor_id FROM labels l JOIN e ON e.target_id = l.target_id, range(0, 3) t(j)),
+vals AS (
+  SELECT s.*, m.speed_sum / m.vehicle_count AS a
+  FROM slots s LEFT JOIN m ON m.monitor_id = s.monitor_id AND m.bucket_ts = s.anchor_ts + (s.j - 2) * INTERVAL 1 minute
+)
+SELECT target_id, anchor_ts, list(coalesce(a, 60.0) ORDER BY j, pos) AS features, label FROM vals GROUP BY ALL
+"""
+
+
+BACKTEST_FIXED_WEIGHTS_SQL = f"""
+WITH {_scores_sql(_all_samples_sql())}
+SELECT target_id, CAST(timezone('UTC', anchor_ts) AS DATE) AS day, count(*)::BIGINT AS n_samples,
+       count(*) FILTER (WHERE prediction = label)::BIGINT AS n_correct,
+       count(*) FILTER (WHERE prediction = label) / count(*) AS accuracy
+FROM pred WHERE prediction IS NOT NULL GROUP BY ALL
+"""
+
+
+def _persistence_sql() -> str:
+    from roadcast.plans.store import MERGE_BUCKET_HISTORY_SQL, RELATION_EDGES_SQL
+
+    return f"""
+WITH m AS ({MERGE_BUCKET_HISTORY_SQL}), e AS ({RELATION_EDGES_SQL}),
+own AS (SELECT e.target_id, m.bucket_ts, least(floor(m.speed_sum / m.vehicle_count)::BIGINT // 10, 10) AS cls
+        FROM m JOIN e ON m.monitor_id = e.monitor_id AND e.monitor_id = e.target_id),
+labels AS (SELECT target_id, bucket_ts - INTERVAL 1 minute AS anchor_ts, cls AS label FROM own),
+p AS (SELECT l.*, coalesce(o.cls, 6) AS baseline FROM labels l
+      LEFT JOIN own o ON o.target_id = l.target_id AND o.bucket_ts = l.anchor_ts)
+SELECT target_id, CAST(timezone('UTC', anchor_ts) AS DATE) AS day, count(*)::BIGINT AS n_samples,
+       count(*) FILTER (WHERE baseline = label)::BIGINT AS n_correct,
+       count(*) FILTER (WHERE baseline = label) / count(*) AS accuracy
+FROM p GROUP BY ALL
+"""
+
+
+PERSISTENCE_BASELINE_ACCURACY_SQL = _persistence_sql()
+
+
+def _correlation_sql() -> str:
+    from roadcast.plans.store import MERGE_BUCKET_HISTORY_SQL, RELATION_EDGES_SQL
+
+    return f"""
+WITH m AS ({MERGE_BUCKET_HISTORY_SQL}), e AS ({RELATION_EDGES_SQL}),
+keys AS (SELECT target_id, pos, monitor_id, lag FROM e, range(0, 3) t(lag)),
+y AS (SELECT e.target_id, m.bucket_ts AS t, m.speed_sum / m.vehicle_count AS y
+      FROM m JOIN e ON m.monitor_id = e.monitor_id AND e.monitor_id = e.target_id),
+x AS (SELECT k.*, m.bucket_ts + (k.lag + 1) * INTERVAL 1 minute AS t, m.speed_sum / m.vehicle_count AS x
+      FROM keys k JOIN m ON m.monitor_id = k.monitor_id),
+pairs AS (SELECT x.*, y.y FROM x JOIN y ON y.target_id = x.target_id AND y.t = x.t),
+stats AS (SELECT target_id, pos, lag, count(*) AS n, corr(y, x) AS r, var_pop(x) AS vx, var_pop(y) AS vy
+          FROM pairs GROUP BY ALL)
+SELECT k.target_id, k.pos, k.lag::INTEGER AS lag, k.monitor_id, coalesce(s.n, 0)::BIGINT AS n_pairs,
+       CASE WHEN s.n >= 2 AND s.vx > 0 AND s.vy > 0 THEN s.r END AS correlation
+FROM keys k LEFT JOIN stats s USING (target_id, pos, lag)
+"""
+
+
+NEIGHBOUR_SPEED_CORRELATION_SQL = _correlation_sql()
+
+
+def _stale_sql() -> str:
+    from roadcast.plans.store import RELATION_EDGES_SQL
+
+    return f"""
+WITH e AS ({RELATION_EDGES_SQL}), t AS (SELECT DISTINCT target_id, n_neighbours FROM e),
+cur AS (SELECT target_id, max(version) AS version FROM model_registry GROUP BY target_id),
+w AS (SELECT w.target_id, count(DISTINCT class_id) AS n_classes, count(*) AS n_rows, list(DISTINCT len(coef)) AS sizes
+      FROM model_weights w JOIN cur USING (target_id, version) GROUP BY w.target_id),
+j AS (SELECT t.target_id, t.n_neighbours, cur.version, w.n_classes, w.n_rows, w.sizes
+      FROM t LEFT JOIN cur USING (target_id) LEFT JOIN w USING (target_id)),
+r AS (
+  SELECT target_id, version AS current_version,
+    CASE WHEN version IS NULL THEN 'no_model'
+         WHEN n_rows IS NULL THEN 'missing_weights'
+         WHEN n_classes < 11 OR len(list_filter(sizes, lambda s: s <> 3 * n_neighbours)) > 0 THEN 'shape_mismatch'
+         WHEN timezone('UTC', try_strptime(version, '%Y%m%d%H%M%S')) < TIMESTAMPTZ '2026-03-04 18:00:00+00' - INTERVAL 7 day THEN 'stale'
+    END AS reason
+  FROM j
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+
+STALE_MODEL_TARGETS_SQL = _stale_sql()
+
+
+def _predict_sql() -> str:
+    from roadcast.plans.features import REQUEST_FEATURES_SQL
+    from roadcast.plans.store import PARSE_PREDICTION_REQUESTS_SQL
+
+    samples = f"""
+SELECT r.target_id, r.request_ts AS anchor_ts, r.request_ts, f.features
+FROM (SELECT DISTINCT target_id, request_ts FROM ({PARSE_PREDICTION_REQUESTS_SQL}) WHERE error IS NULL) r
+LEFT JOIN ({REQUEST_FEATURES_SQL}) f USING (target_id, request_ts)
+"""
+    return f"""
+WITH {_scores_sql(samples)},
+cur AS (SELECT target_id, max(version) AS version FROM model_registry GROUP BY target_id)
+SELECT p.target_id, p.request_ts, date_trunc('minute', p.request_ts) + INTERVAL 1 minute AS forecast_ts,
+       cur.version, p.prediction AS speed_class,
+       CASE WHEN p.prediction > 3 THEN 'free' WHEN p.prediction <= 3 THEN 'congested' END AS verdict
+FROM pred p LEFT JOIN cur USING (target_id)
+"""
+
+
+PREDICT_CONGESTION_SQL = _predict_sql()
