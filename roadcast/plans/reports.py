@@ -141,3 +141,141 @@ def top_congested_monitors(spark: SparkSession, tables_dir: str, k: int = 10) ->
 def speed_class_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minute-to-minute speed class transition counts per monitor."""
     return EP.class_transitions(bucket_congestion(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names, session time
+# zone UTC) stating what the jobs above return. Tests compare each job with it.
+
+
+def _readings_sql() -> str:
+    from roadcast.plans.traffic import PARSE_READINGS_SQL
+
+    return PARSE_READINGS_SQL
+
+
+def _congestion_sql() -> str:
+    from roadcast.plans.traffic import BUCKET_CONGESTION_SQL
+
+    return BUCKET_CONGESTION_SQL
+
+
+_CLEAN = f"clean AS (SELECT * FROM ({_readings_sql()}) WHERE error IS NULL)"
+_DAY = "CAST(timezone('UTC', {0}) AS DATE)"
+
+MONITOR_DAILY_PROFILE_SQL = f"""
+WITH c AS ({_congestion_sql()})
+SELECT monitor_id, {_DAY.format('bucket_ts')} AS day, sum(vehicle_count)::BIGINT AS vehicles,
+       sum(speed_sum) / sum(vehicle_count) AS mean_speed, count(*)::BIGINT AS active_minutes,
+       count(*) FILTER (WHERE verdict = 'congested')::BIGINT AS congested_minutes
+FROM c GROUP BY ALL
+"""
+
+PEAK_HOUR_BY_MONITOR_SQL = f"""
+WITH {_CLEAN},
+h AS (SELECT monitor_id, date_trunc('hour', ts) AS hour_ts, count(*) AS n FROM clean GROUP BY ALL),
+d AS (SELECT *, {_DAY.format('hour_ts')} AS day,
+             row_number() OVER (PARTITION BY monitor_id, {_DAY.format('hour_ts')} ORDER BY n DESC, hour_ts) AS rn,
+             sum(n) OVER (PARTITION BY monitor_id, {_DAY.format('hour_ts')}) AS day_vehicles FROM h)
+SELECT monitor_id, day, hour_ts AS peak_hour_ts, n::BIGINT AS peak_vehicles, day_vehicles::BIGINT AS day_vehicles,
+       n / day_vehicles AS peak_share
+FROM d WHERE rn = 1
+"""
+
+TIME_OF_DAY_PROFILE_SQL = f"""
+WITH {_CLEAN}
+SELECT monitor_id, hour(timezone('UTC', ts))::INTEGER AS hour_of_day, count(*)::BIGINT AS vehicles,
+       count(DISTINCT {_DAY.format('ts')})::BIGINT AS n_days, sum(speed) / count(*) AS mean_speed
+FROM clean GROUP BY ALL
+"""
+
+MONITOR_FIRST_LAST_SEEN_SQL = f"""
+WITH r AS ({_readings_sql()})
+SELECT monitor_id, min(ts) FILTER (WHERE error IS NULL) AS first_ts, max(ts) FILTER (WHERE error IS NULL) AS last_ts,
+       count(*) FILTER (WHERE error IS NULL)::BIGINT AS n_readings, count(*) FILTER (WHERE error IS NOT NULL)::BIGINT AS n_bad
+FROM r WHERE monitor_id IS NOT NULL GROUP BY monitor_id
+"""
+
+SPEED_CLASS_HISTOGRAM_SQL = f"""
+WITH {_CLEAN},
+c AS (SELECT monitor_id, least(speed // 10, 10)::INTEGER AS speed_class, count(*)::BIGINT AS n_readings FROM clean GROUP BY ALL)
+SELECT *, n_readings / sum(n_readings) OVER (PARTITION BY monitor_id) AS share FROM c
+"""
+
+SPEED_PERCENTILES_EXACT_SQL = f"""
+WITH {_CLEAN},
+r AS (SELECT monitor_id, {_DAY.format('ts')} AS day, speed,
+             row_number() OVER (PARTITION BY monitor_id, {_DAY.format('ts')} ORDER BY speed) AS k,
+             count(*) OVER (PARTITION BY monitor_id, {_DAY.format('ts')}) AS n FROM clean)
+SELECT monitor_id, day, max(n)::BIGINT AS n_readings,
+       min(speed) FILTER (WHERE k = ceil(0.5 * n)) AS p50, min(speed) FILTER (WHERE k = ceil(0.85 * n)) AS p85
+FROM r GROUP BY monitor_id, day
+"""
+
+MESSAGE_ERROR_SUMMARY_SQL = f"""
+WITH r AS ({_readings_sql()})
+SELECT partition_no, date_trunc('hour', ts) AS hour_ts, error, count(*)::BIGINT AS n_records
+FROM r WHERE error IS NOT NULL GROUP BY ALL
+"""
+
+DUPLICATE_MESSAGE_REPORT_SQL = """
+WITH rec AS (SELECT DISTINCT topic, partition_no, msg_offset, ts, value FROM traffic_messages WHERE value IS NOT NULL)
+SELECT ts, value, count(*)::BIGINT AS n_records,
+       arg_min(partition_no, (partition_no, msg_offset)) AS first_partition_no,
+       arg_min(msg_offset, (partition_no, msg_offset)) AS first_msg_offset
+FROM rec GROUP BY ts, value HAVING count(*) >= 2
+"""
+
+LATE_READINGS_SQL = """
+WITH rec AS (SELECT DISTINCT topic, partition_no, msg_offset, ts FROM traffic_messages),
+h AS (SELECT *, max(ts) OVER (PARTITION BY topic, partition_no ORDER BY msg_offset
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water_ts FROM rec)
+SELECT topic, partition_no, msg_offset, ts, high_water_ts,
+       (epoch_us(high_water_ts) - epoch_us(ts)) / 1e6 AS lateness_seconds
+FROM h WHERE (epoch_us(high_water_ts) - epoch_us(ts)) / 1e6 > 60
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, partition_no, msg_offset FROM traffic_messages),
+l AS (SELECT *, lag(msg_offset) OVER (PARTITION BY topic, partition_no ORDER BY msg_offset) AS prev FROM o)
+SELECT topic, partition_no, prev + 1 AS gap_start, msg_offset - 1 AS gap_end, msg_offset - prev - 1 AS n_missing
+FROM l WHERE msg_offset - prev > 1
+"""
+
+MONITOR_ACTIVITY_GAPS_SQL = f"""
+WITH {_CLEAN},
+t AS (SELECT DISTINCT monitor_id, ts FROM clean
+      WHERE ts >= TIMESTAMPTZ '2026-03-02 00:00:00+00' AND ts < TIMESTAMPTZ '2026-03-05 00:00:00+00'),
+l AS (SELECT *, lag(ts) OVER (PARTITION BY monitor_id ORDER BY ts) AS prev FROM t)
+SELECT monitor_id, prev AS gap_start, ts AS gap_end, (epoch_us(ts) - epoch_us(prev)) / 6e7 AS gap_minutes
+FROM l WHERE (epoch_us(ts) - epoch_us(prev)) / 6e7 > 30
+"""
+
+CONGESTION_EPISODES_SQL = f"""
+WITH c AS ({_congestion_sql()}),
+g AS (SELECT *, epoch(bucket_ts)::BIGINT // 60 AS m FROM c WHERE verdict = 'congested'),
+r AS (SELECT *, m - row_number() OVER (PARTITION BY monitor_id ORDER BY m) AS run FROM g)
+SELECT monitor_id, min(bucket_ts) AS start_ts, max(bucket_ts) + INTERVAL 1 minute AS end_ts, count(*)::BIGINT AS minutes,
+       sum(vehicle_count)::BIGINT AS vehicles, sum(speed_sum) / sum(vehicle_count) AS avg_speed
+FROM r GROUP BY monitor_id, run
+"""
+
+NETWORK_CONGESTION_TIMELINE_SQL = f"""
+WITH c AS ({_congestion_sql()})
+SELECT bucket_ts, count(*)::BIGINT AS monitors_reporting, count(*) FILTER (WHERE verdict = 'congested')::BIGINT AS monitors_congested,
+       count(*) FILTER (WHERE verdict = 'congested') / count(*) AS congested_share, sum(vehicle_count)::BIGINT AS vehicles
+FROM c GROUP BY bucket_ts
+"""
+
+TOP_CONGESTED_MONITORS_SQL = f"""
+WITH d AS ({MONITOR_DAILY_PROFILE_SQL}),
+r AS (SELECT day, row_number() OVER (PARTITION BY day ORDER BY congested_minutes DESC, monitor_id) AS rank,
+             monitor_id, congested_minutes FROM d WHERE congested_minutes > 0)
+SELECT day, rank::INTEGER AS rank, monitor_id, congested_minutes FROM r WHERE rank <= 10
+"""
+
+SPEED_CLASS_TRANSITIONS_SQL = f"""
+WITH c AS ({_congestion_sql()})
+SELECT a.monitor_id, a.speed_class AS from_class, b.speed_class AS to_class, count(*)::BIGINT AS n_transitions
+FROM c a JOIN c b ON a.monitor_id = b.monitor_id AND b.bucket_ts = a.bucket_ts + INTERVAL 1 minute
+GROUP BY ALL
+"""
