@@ -14,10 +14,12 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     """One row per broker record (topic, partition_no, msg_offset).
 
     Records with the same key are copies from overlapping exports, so any copy
-    stands for the record. ``dropDuplicates`` aggregates map-side first, so a hot
-    group of copies shrinks to one row per map task before the shuffle.
+    stands for the record. ``ts`` joins the deduplication key (copies share it), which
+    lets filters on time pass below the shuffle down to the Parquet scan.
+    ``dropDuplicates`` aggregates map-side first, so a hot group of copies shrinks to
+    one row per map task before the shuffle.
     """
-    return messages.dropDuplicates(RECORD_KEY)
+    return messages.dropDuplicates([*RECORD_KEY, "ts"])
 
 
 def parse_readings(messages: DataFrame) -> DataFrame:

@@ -31,9 +31,20 @@ def samples(
     as_of: dt.datetime | str | None = config.DEFAULT_AS_OF,
     with_imputed: bool = False,
 ) -> DataFrame:
-    return FT.training_samples(
-        merged_store(spark, tables_dir), edges(spark, tables_dir), as_of, with_imputed=with_imputed
-    )
+    store = merged_store(spark, tables_dir, *store_window(as_of))
+    return FT.training_samples(store, edges(spark, tables_dir), as_of, with_imputed=with_imputed)
+
+
+def store_window(as_of, lookback: int = config.LOOKBACK_MINUTES, horizon: int = config.HORIZON_MINUTES):
+    """The bucket range ``[as_of - lookback, as_of + 1 minute)`` that training at ``as_of`` reads."""
+    if as_of is None:
+        return None, None
+    from roadcast.functions.timecols import to_minute_index
+
+    m = to_minute_index(as_of)
+    start = dt.datetime.fromtimestamp((m - lookback) * 60, dt.timezone.utc)
+    end = dt.datetime.fromtimestamp((m + horizon) * 60, dt.timezone.utc)
+    return start, end
 
 
 def training_samples(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str = config.DEFAULT_AS_OF) -> DataFrame:

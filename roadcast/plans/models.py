@@ -41,8 +41,12 @@ def load_current_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per target with a current model: version and class weights sorted by class."""
-    return SC.packed_models(load_current_weights(spark, tables_dir))
+    """One row per target with a current model: version and class weights sorted by class.
+
+    Materialised once per job in the checkpoint folder; it is small and broadcast
+    after a size check.
+    """
+    return SC.packed_models(load_current_weights(spark, tables_dir)).checkpoint()
 
 
 def score_samples_fixed_weights(

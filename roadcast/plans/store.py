@@ -37,10 +37,25 @@ def legacy_import_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.legacy_rejects(legacy_dump(spark, tables_dir))
 
 
-def merged_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The bucket store computed from the inputs (not persisted)."""
-    stream = bucket_speeds_op(clean(spark, tables_dir), 60)
-    return L.merge_bucket_history(import_legacy_buckets(spark, tables_dir), stream)
+def merged_store(
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.datetime | str | None = None,
+    end: dt.datetime | str | None = None,
+) -> DataFrame:
+    """The bucket store computed from the inputs (not persisted).
+
+    With ``start``/``end`` only buckets in ``[start, end)`` are built: the time filter
+    is applied to the raw records, so it reaches the Parquet scan.
+    """
+    ts_filter = None
+    if start is not None and end is not None:
+        ts_filter = (F.col("ts") >= ts_literal(start)) & (F.col("ts") < ts_literal(end))
+    stream = bucket_speeds_op(clean(spark, tables_dir, ts_filter), 60)
+    legacy = import_legacy_buckets(spark, tables_dir)
+    if ts_filter is not None:
+        legacy = legacy.where((F.col("bucket_ts") >= ts_literal(start)) & (F.col("bucket_ts") < ts_literal(end)))
+    return L.merge_bucket_history(legacy, stream)
 
 
 def merge_bucket_history(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
@@ -65,7 +80,12 @@ def relations_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return REL.relation_edges(relations_table(spark, tables_dir))
+    """Accepted neighbour edges, materialised once per job in the checkpoint folder.
+
+    The edges are small but feed several size-checked broadcasts; the checkpoint
+    makes each check a read of a few rows instead of a re-run of the validation.
+    """
+    return REL.relation_edges(relations_table(spark, tables_dir)).checkpoint()
 
 
 def relation_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,9 +117,7 @@ def scan_buckets(
 ) -> DataFrame:
     """Store rows of one target's related monitors in ``[start, end)``, with list position."""
     target_edges = edges(spark, tables_dir).where(F.col("target_id") == F.lit(target_id)).select("monitor_id", "pos")
-    store = merged_store(spark, tables_dir).where(
-        (F.col("bucket_ts") >= ts_literal(start)) & (F.col("bucket_ts") < ts_literal(end))
-    )
+    store = merged_store(spark, tables_dir, start, end)
     return store.join(bounded_broadcast(target_edges), "monitor_id", "inner").select(
         "monitor_id", "pos", "bucket_ts", "speed_sum", "vehicle_count"
     )
