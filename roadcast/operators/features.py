@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from roadcast import config
 from roadcast.functions.speed import average_speed, speed_class
-from roadcast.functions.timecols import add_minutes, ts_literal
+from roadcast.functions.timecols import add_minutes, minute_index, minute_ts, to_minute_index, ts_literal
 from roadcast.sources.sizing import bounded_broadcast
 
 LABEL_SLOT = -1
@@ -135,6 +135,10 @@ def training_samples(
     one sample per anchor whose target has a bucket ``horizon`` minutes later.
     ``as_of=None`` uses every anchor of the whole history (backtests). Columns:
     target_id, anchor_ts, features, label (and n_imputed when ``with_imputed``).
+
+    One pass: each store row joined to its edges emits its ``lags`` feature entries
+    and, for the target's own monitor, the label entry of the anchor before it; a
+    single shuffle on (target, anchor) then assembles the vectors.
     """
     if as_of is not None:
         first, last = anchor_range(as_of, lookback, lags, horizon)
@@ -142,19 +146,54 @@ def training_samples(
         hi = add_minutes(ts_literal(as_of), last + horizon)
         # Read only the minutes that can feed an anchor or a label in range.
         store = store.where((F.col("bucket_ts") >= lo) & (F.col("bucket_ts") <= hi))
-        a_lo = add_minutes(ts_literal(as_of), first)
-        a_hi = add_minutes(ts_literal(as_of), last)
-    labels = next_minute_labels(store, edges, horizon)
-    lagged = lagged_speeds(store, edges, lags)
+    joined = store.select("monitor_id", "bucket_ts", "speed_sum", "vehicle_count").join(
+        _edges_side(edges), "monitor_id", "inner"
+    )
+    avg = average_speed()
+    entry_type = "struct<anchor_m:bigint,slot:int,avg_speed:double,label:int>"
+    m = minute_index("bucket_ts")
+    feature_entries = F.transform(
+        F.sequence(F.lit(0), F.lit(lags - 1)),
+        lambda lag: F.struct(
+            (m + lag).alias("anchor_m"),
+            ((F.lit(lags - 1) - lag) * F.col("n_neighbours") + F.col("pos")).cast("int").alias("slot"),
+            avg.alias("avg_speed"),
+            F.lit(None).cast("int").alias("label"),
+        ),
+    )
+    label_entry = F.array(
+        F.struct(
+            (m - horizon).alias("anchor_m"),
+            F.lit(LABEL_SLOT).alias("slot"),
+            avg.alias("avg_speed"),
+            speed_class(avg).alias("label"),
+        )
+    )
+    entries = F.when(
+        F.col("monitor_id") == F.col("target_id"), F.concat(feature_entries, label_entry)
+    ).otherwise(feature_entries).cast(f"array<{entry_type}>")
+    exploded = joined.select("target_id", "n_neighbours", F.explode(entries).alias("e"))
     if as_of is not None:
-        labels = labels.where((F.col("anchor_ts") >= a_lo) & (F.col("anchor_ts") <= a_hi))
-        lagged = lagged.where((F.col("anchor_ts") >= a_lo) & (F.col("anchor_ts") <= a_hi))
-    sizes = edges.select("target_id", "n_neighbours").distinct()
-    anchors = labels.join(bounded_broadcast(sizes), "target_id", "inner").select(
-        "target_id", "anchor_ts", "n_neighbours", F.struct(F.col("label")).alias("payload")
-    )
-    out = assemble(lagged, anchors, lags, default_speed).select(
-        "target_id", "anchor_ts", "features", F.col("payload.label").alias("label"), "n_imputed"
+        a_lo, a_hi = to_minute_index(as_of) + first, to_minute_index(as_of) + last
+        exploded = exploded.where(F.col("e.anchor_m").between(a_lo, a_hi))
+    feature = F.col("e.slot") >= 0
+    grouped = exploded.groupBy("target_id", F.col("e.anchor_m").alias("anchor_m")).agg(
+        F.max("n_neighbours").alias("n"),
+        F.max("e.label").alias("label"),
+        F.map_from_entries(
+            F.collect_list(F.when(feature, F.struct(F.col("e.slot"), F.col("e.avg_speed"))))
+        ).alias("by_slot"),
+    )
+    size = F.col("n") * F.lit(lags)
+    idx = F.sequence(F.lit(0), size - 1)
+    out = grouped.where(F.col("label").isNotNull()).select(
+        "target_id",
+        minute_ts(F.col("anchor_m")).alias("anchor_ts"),
+        F.transform(idx, lambda i: F.coalesce(F.try_element_at(F.col("by_slot"), i), F.lit(float(default_speed)))).alias(
+            "features"
+        ),
+        "label",
+        F.size(F.filter(idx, lambda i: F.try_element_at(F.col("by_slot"), i).isNull())).cast("long").alias("n_imputed"),
     )
     return out if with_imputed else out.drop("n_imputed")
 
