@@ -223,8 +223,10 @@ def request_features(
         F.explode(F.sequence(F.lit(0), F.lit(lags - 1))).alias("j"),
         "request_minute",
     ).withColumn("bucket_ts", add_minutes("request_minute", F.col("j") - F.lit(lags - 1)))
-    hits = keys.join(
-        store.select("monitor_id", "bucket_ts", "speed_sum", "vehicle_count"), ["monitor_id", "bucket_ts"], "inner"
+    # The keys grow with the requests, not with the store: broadcast them when proven
+    # small so the store is probed in place instead of shuffled.
+    hits = store.select("monitor_id", "bucket_ts", "speed_sum", "vehicle_count").join(
+        bounded_broadcast(keys), ["monitor_id", "bucket_ts"], "inner"
     ).select(
         "target_id",
         F.col("request_ts").alias("anchor_ts"),

@@ -20,10 +20,14 @@ STORE_COLUMNS = ["monitor_id", "bucket_ts", "speed_sum", "vehicle_count", "sourc
 
 
 def write_days(store_rows: DataFrame, path: str) -> None:
-    """Replace the day partitions present in ``store_rows``; other days stay as they are."""
+    """Replace the day partitions present in ``store_rows``; other days stay as they are.
+
+    Range partitioning on (day, monitor_id) balances the write tasks and keeps each
+    task's output to a few contiguous files per day, however busy a day is.
+    """
     (
         store_rows.select(*STORE_COLUMNS)
-        .repartition("day")
+        .repartitionByRange("day", "monitor_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
