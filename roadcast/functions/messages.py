@@ -7,7 +7,7 @@ keeps the JSON type of each member, which is what tells a string id from a numbe
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Error codes of a bad message, in the order they are checked.
@@ -20,42 +20,55 @@ INT_MAX = 2147483647
 _INTEGRAL_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def parsed_message_columns(value: Column) -> dict[str, Column]:
-    """Column expressions ``monitor_id``, ``speed`` and ``error`` for a message text column.
+def parse_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add ``monitor_id``, ``speed`` and ``error`` to a DataFrame of message texts.
 
     * ``malformed_json`` when the text is null or not a JSON object;
     * ``missing_monitor_id`` when ``monitor_id`` is absent, null or not a JSON string;
     * ``missing_speed`` when ``speed`` is absent or null;
     * ``bad_speed`` unless ``speed`` is a JSON string of ASCII digits or a JSON
       integer, with a value from 0 to 2147483647 ('050' is 50).
-    """
-    doc = F.try_parse_json(value)
-    is_object = doc.isNotNull() & value.rlike(r"^[ \t\r\n]*\{")
-
-    mid = F.try_variant_get(doc, "$.monitor_id", "variant")
-    mid_type = F.schema_of_variant(mid)
-    mid_text = F.try_variant_get(doc, "$.monitor_id", "string")
 
-    spd = F.try_variant_get(doc, "$.speed", "variant")
-    spd_type = F.schema_of_variant(spd)
-    spd_text = F.try_variant_get(doc, "$.speed", "string")
-    spd_long = F.try_variant_get(doc, "$.speed", "long")
-    from_string = F.when(spd_text.rlike(r"^[0-9]+$"), spd_text.try_cast("int"))
-    from_number = F.when((spd_long >= 0) & (spd_long <= INT_MAX), spd_long.cast("int"))
-    speed_value = (
-        F.when(spd_type == "STRING", from_string)
-        .when(spd_type.isin(*_INTEGRAL_VARIANT_TYPES), from_number)
+    The rules are evaluated in stages: the text is
+    parsed once, the two members are extracted once, and only the small extracted
+    values are type-checked. Separate projections keep Spark from re-parsing the
+    text inside every branch of the error cascade.
+    """
+    value = F.col(value_col)
+    staged = messages.withColumn("_doc", F.try_parse_json(value)).withColumn(
+        "_is_obj", F.col("_doc").isNotNull() & value.rlike(r"^[ \t\r\n]*\{")
+    )
+    staged = staged.withColumn("_mid", F.try_variant_get("_doc", "$.monitor_id", "variant")).withColumn(
+        "_spd", F.try_variant_get("_doc", "$.speed", "variant")
+    ).drop("_doc")
+    staged = staged.select(
+        "*",
+        F.schema_of_variant("_mid").alias("_mid_type"),
+        F.schema_of_variant("_spd").alias("_spd_type"),
+        F.try_variant_get("_spd", "$", "string").alias("_spd_text"),
+        F.try_variant_get("_spd", "$", "long").alias("_spd_long"),
+    )
+    from_string = F.when(F.col("_spd_text").rlike(r"^[0-9]+$"), F.col("_spd_text").try_cast("int"))
+    from_number = F.when((F.col("_spd_long") >= 0) & (F.col("_spd_long") <= INT_MAX), F.col("_spd_long").cast("int"))
+    staged = staged.withColumn(
+        "_speed",
+        F.when(F.col("_spd_type") == "STRING", from_string).when(
+            F.col("_spd_type").isin(*_INTEGRAL_VARIANT_TYPES), from_number
+        ),
     )
-
     error = (
-        F.when(~is_object | is_object.isNull(), F.lit(MALFORMED_JSON))
-        .when(mid.isNull() | (mid_type != "STRING"), F.lit(MISSING_MONITOR_ID))
-        .when(spd.isNull() | (spd_type == "VOID"), F.lit(MISSING_SPEED))
-        .when(speed_value.isNull(), F.lit(BAD_SPEED))
+        F.when(~F.coalesce(F.col("_is_obj"), F.lit(False)), F.lit(MALFORMED_JSON))
+        .when(F.col("_mid").isNull() | (F.col("_mid_type") != "STRING"), F.lit(MISSING_MONITOR_ID))
+        .when(F.col("_spd").isNull() | (F.col("_spd_type") == "VOID"), F.lit(MISSING_SPEED))
+        .when(F.col("_speed").isNull(), F.lit(BAD_SPEED))
+    )
+    staged = staged.withColumn("error", error)
+    return staged.withColumn(
+        "monitor_id",
+        F.when(F.col("_is_obj") & (F.col("_mid_type") == "STRING"), F.try_variant_get("_mid", "$", "string")),
+    ).withColumn("speed", F.when(F.col("error").isNull(), F.col("_speed"))).drop(
+        "_is_obj", "_mid", "_spd", "_mid_type", "_spd_type", "_spd_text", "_spd_long", "_speed"
     )
-    monitor_id = F.when(is_object & (mid_type == "STRING"), mid_text)
-    speed = F.when(error.isNull(), speed_value)
-    return {"monitor_id": monitor_id, "speed": speed, "error": error}
 
 
 def encode_message(monitor_id: Column, speed: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadcast.functions.messages import encode_message, parsed_message_columns
+from roadcast.functions.messages import encode_message, parse_messages
 
 RECORD_KEY = ["topic", "partition_no", "msg_offset"]
 
@@ -28,16 +28,7 @@ def parse_readings(messages: DataFrame) -> DataFrame:
     The parse is a narrow projection; deduplication runs after it so the shuffle
     carries small typed columns rather than the raw message text.
     """
-    cols = parsed_message_columns(F.col("value"))
-    parsed = messages.select(
-        "topic",
-        "partition_no",
-        "msg_offset",
-        "ts",
-        cols["monitor_id"].alias("monitor_id"),
-        cols["speed"].alias("speed"),
-        cols["error"].alias("error"),
-    )
+    parsed = parse_messages(messages.select("topic", "partition_no", "msg_offset", "ts", "value")).drop("value")
     return distinct_records(parsed)
 
 
