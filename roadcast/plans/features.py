@@ -113,8 +113,9 @@ def export_training_samples(
 
 def request_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature vector of every error-free request of an accepted target."""
-    reqs = requests(spark, tables_dir).where(F.col("error").isNull())
-    return FT.request_features(merged_store(spark, tables_dir), edges(spark, tables_dir), reqs)
+    e = edges(spark, tables_dir)
+    reqs = requests(spark, tables_dir, e).where(F.col("error").isNull())
+    return FT.request_features(merged_store(spark, tables_dir), e, reqs)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names, session time

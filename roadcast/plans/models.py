@@ -231,10 +231,11 @@ def predictions(spark: SparkSession, tables_dir: str, models: DataFrame) -> Data
     Requests of targets that are not accepted, or that have no model, keep a row with
     a null class.
     """
-    reqs = requests(spark, tables_dir).where(F.col("error").isNull()).select(
+    e = edges(spark, tables_dir)
+    reqs = requests(spark, tables_dir, e).where(F.col("error").isNull()).select(
         "target_id", "request_ts", "request_minute"
     ).dropDuplicates(["target_id", "request_ts"])
-    feats = FT.request_features(merged_store(spark, tables_dir), edges(spark, tables_dir), reqs)
+    feats = FT.request_features(merged_store(spark, tables_dir), e, reqs)
     rows = reqs.join(feats.select("target_id", "request_ts", "features"), ["target_id", "request_ts"], "left")
     return SC.score(rows, models)
 

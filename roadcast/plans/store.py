@@ -98,9 +98,9 @@ def rejected_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return REL.rejected_relations(relations_table(spark, tables_dir))
 
 
-def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def requests(spark: SparkSession, tables_dir: str, target_edges: DataFrame | None = None) -> DataFrame:
     raw = tables.read_table(spark, tables_dir, tables.REQUESTS).select("request_id", "requested_at", "target_id")
-    return RQ.parse_prediction_requests(raw, edges(spark, tables_dir))
+    return RQ.parse_prediction_requests(raw, target_edges if target_edges is not None else edges(spark, tables_dir))
 
 
 def parse_prediction_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
