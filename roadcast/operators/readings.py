@@ -13,13 +13,14 @@ RECORD_KEY = ["topic", "partition_no", "msg_offset"]
 def distinct_records(messages: DataFrame) -> DataFrame:
     """One row per broker record (topic, partition_no, msg_offset).
 
-    Records with the same key are copies from overlapping exports: every column is
-    equal, so ``distinct`` over the row keeps exactly one per key. Grouping on all
-    columns runs as a hash aggregate with map-side combining (a hot group of copies
-    shrinks to one row per map task before the shuffle), and lets filters on any
-    column pass below the shuffle down to the Parquet scan.
+    Records with the same key are copies from overlapping exports, so any copy
+    stands for the record. ``ts`` joins the deduplication key (copies share it), which
+    lets filters on time pass below the shuffle down to the Parquet scan, while
+    filters on parsed columns (such as ``error``) stay above it and never drag the
+    JSON parse into the scan filter. ``dropDuplicates`` aggregates map-side first, so
+    a hot group of copies shrinks to one row per map task before the shuffle.
     """
-    return messages.distinct()
+    return messages.dropDuplicates([*RECORD_KEY, "ts"])
 
 
 def parse_readings(messages: DataFrame) -> DataFrame:
