@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from roadcast.sources.sizing import bounded_broadcast
 
+# Packed models are about 2 KB per target; 20,000 targets stay around 40 MB.
+MAX_BROADCAST_MODELS = 20_000
+
 
 def current_versions(registry: DataFrame) -> DataFrame:
     """Each registered target's greatest version with its row: target_id, version, path, registered_at, n_versions."""
@@ -87,11 +90,12 @@ def predicted_class(features: Column, classes: Column) -> Column:
 def score(samples: DataFrame, models: DataFrame, features_col: str = "features") -> DataFrame:
     """Add ``prediction`` (and ``version``) to rows keyed by ``target_id``.
 
-    ``models`` is the output of :func:`packed_models`; it holds one small row per
-    target and is broadcast when proven small. Rows of targets without a model get
-    a null prediction.
+    ``models`` is the output of :func:`packed_models`: one row per target carrying
+    11 weight vectors (about 2 KB). It is broadcast when it holds at most
+    ``MAX_BROADCAST_MODELS`` targets (tens of MB); larger fleets join by shuffle.
+    Rows of targets without a model get a null prediction.
     """
-    joined = samples.join(bounded_broadcast(models), "target_id", "left")
+    joined = samples.join(bounded_broadcast(models, MAX_BROADCAST_MODELS), "target_id", "left")
     return joined.withColumn(
         "prediction", predicted_class(F.col(features_col), F.col("classes"))
     ).drop("classes")

@@ -20,6 +20,7 @@ from roadcast.plans.features import samples, with_split
 from roadcast.plans.store import edges, merged_store, requests
 from roadcast.sources import tables
 from roadcast.sources.sizing import bounded_broadcast
+from roadcast.sources.workspace import materialize_small
 
 
 def registry_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def current_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     Materialised once per job in the checkpoint folder; it is small and broadcast
     after a size check.
     """
-    return SC.packed_models(load_current_weights(spark, tables_dir)).checkpoint()
+    return materialize_small(SC.packed_models(load_current_weights(spark, tables_dir)))
 
 
 def score_samples_fixed_weights(

@@ -20,7 +20,7 @@ from roadcast.operators.buckets import bucket_speeds as bucket_speeds_op
 from roadcast.plans.traffic import clean
 from roadcast.sources import bucket_store, tables
 from roadcast.sources.sizing import bounded_broadcast
-from roadcast.sources.workspace import fresh_path
+from roadcast.sources.workspace import fresh_path, materialize_small
 
 
 def legacy_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     The edges are small but feed several size-checked broadcasts; the checkpoint
     makes each check a read of a few rows instead of a re-run of the validation.
     """
-    return REL.relation_edges(relations_table(spark, tables_dir)).checkpoint()
+    return materialize_small(REL.relation_edges(relations_table(spark, tables_dir)))
 
 
 def relation_edges(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Default bound for narrow rows (a few ids and numbers, well under 100 bytes each):
+# 200,000 rows stay within a few tens of MB on every executor.
 DEFAULT_MAX_ROWS = 200_000
 
 

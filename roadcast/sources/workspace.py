@@ -8,14 +8,28 @@ invented, so a cluster run cannot fall back to a machine-local temporary path.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def has_work_root(spark: SparkSession) -> bool:
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
 def work_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when none is configured."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder.
+
+    On a cluster it must be configured (``spark.checkpoint.dir`` on shared storage);
+    without it the job stops. Only a local-mode session, where driver and executors
+    share one machine, gets a fresh temporary folder when none is set.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="roadcast-work-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: configure a shared folder for job outputs and checkpoints"
@@ -23,6 +37,12 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize_small(df):
+    """Checkpoint a small, reused DataFrame into the work folder (cuts its lineage)."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the work root."""
     return "/".join([work_root(spark), *parts])
