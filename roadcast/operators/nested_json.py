@@ -83,3 +83,34 @@ def member_texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.explode(members(F.col("body"), TEXT_MAP)).alias("m")).select(
         "doc_id", F.col("m.key").alias("member"), F.col("m.value").alias("value_text")
     )
+
+
+# Decoded shapes of a JSON column: an object into a declared struct, a list of such
+# objects, a flat map of member texts, a map of typed values, a list of such maps.
+SHAPES = {
+    "string_map": "map<string,string>",
+    "value_map": "map<string,variant>",
+    "map_list": "array<map<string,variant>>",
+}
+
+
+def json_encode(df: DataFrame, cols: list[str], out: str = "json") -> DataFrame:
+    """Add ``out``: the given columns as one compact JSON object (null fields omitted)."""
+    return df.withColumn(out, F.to_json(F.struct(*cols)))
+
+
+def json_decode(df: DataFrame, col: str, shape: str, out: str | None = None) -> DataFrame:
+    """Add (or replace) a typed column decoded from JSON text.
+
+    ``shape`` is one of ``SHAPES`` or any Spark type, such as
+    ``struct<name:string,sex:string>`` for an object or
+    ``array<struct<name:string,sex:string>>`` for a list of objects. Text that does
+    not match gives null.
+    """
+    return df.withColumn(out or col, F.from_json(F.col(col), SHAPES.get(shape, shape)))
+
+
+def json_extract(df: DataFrame, col: str, paths: dict[str, str]) -> DataFrame:
+    """Add one column per path (``$['1108'][0].name``): the string found there, else null."""
+    doc = F.try_parse_json(F.col(col))
+    return df.select("*", *[string_member(doc, path).alias(name) for name, path in paths.items()])

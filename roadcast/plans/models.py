@@ -20,7 +20,8 @@ from roadcast.plans.features import samples, with_split
 from roadcast.plans.store import edges, merged_store, requests
 from roadcast.sources import tables
 from roadcast.sources.sizing import bounded_broadcast
-from roadcast.sources.workspace import materialize_small
+from roadcast.sources.sinks import read_keyed, upsert
+from roadcast.sources.workspace import fresh_path, materialize_small
 
 
 def registry_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,13 +242,35 @@ def predictions(spark: SparkSession, tables_dir: str, models: DataFrame) -> Data
     return SC.score(rows, models)
 
 
-def predict_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next-minute speed class and verdict for every forecast request, from current models."""
+PREDICTIONS_SCHEMA = (
+    "target_id string, request_ts timestamp, forecast_ts timestamp, version string, "
+    "speed_class int, verdict string, day date"
+)
+
+
+def upsert_predictions(spark: SparkSession, forecasts: DataFrame, path: str) -> None:
+    """Store forecasts keyed by (target_id, request_ts); a rerun replaces, never duplicates."""
+    rows = forecasts.withColumn("day", utc_date("request_ts"))
+    upsert(spark, rows, path, ["target_id", "request_ts"], ["day"], PREDICTIONS_SCHEMA)
+
+
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    return read_keyed(spark, path, PREDICTIONS_SCHEMA).drop("day")
+
+
+def predict_congestion(spark: SparkSession, tables_dir: str, predictions_path: str | None = None) -> DataFrame:
+    """Next-minute speed class and verdict for every forecast request, from current models.
+
+    The forecasts are upserted into the predictions table (a fresh one under the work
+    folder unless ``predictions_path`` is given) and the table is returned.
+    """
     registry = registry_table(spark, tables_dir)
     versions = SC.current_versions(registry).select("target_id", F.col("version").alias("reg_version"))
     scored = predictions(spark, tables_dir, current_models(spark, tables_dir)).drop("version")
     scored = scored.join(bounded_broadcast(versions), "target_id", "left").withColumnRenamed("reg_version", "version")
-    return forecast_rows(scored)
+    path = predictions_path or fresh_path(spark, "predictions")
+    upsert_predictions(spark, forecast_rows(scored), path)
+    return read_predictions(spark, path)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names, session time

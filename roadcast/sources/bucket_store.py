@@ -86,3 +86,21 @@ def upsert_buckets(spark: SparkSession, buckets: DataFrame, path: str, source: s
     staging = fresh_path(spark, "bucket-store-staging")
     write_days(merge_rows(old, new), staging)
     write_days(read_store(spark, staging), path)
+
+
+def scan_store(
+    spark: SparkSession, path: str, monitors: DataFrame, start_micros: int, end_micros: int
+) -> DataFrame:
+    """Store rows of the given monitors (``monitor_id``, optional ``pos``) in ``[start, end)``.
+
+    The day range prunes partitions before any file is opened; the time bounds are
+    pushed into the Parquet scan; the monitor list is a size-checked broadcast.
+    """
+    from roadcast.sources.sizing import bounded_broadcast
+
+    lo = F.timestamp_micros(F.lit(start_micros))
+    hi = F.timestamp_micros(F.lit(end_micros))
+    rows = read_store(spark, path).where(
+        (F.col("day") >= utc_date(lo)) & (F.col("day") <= utc_date(hi)) & (F.col("bucket_ts") >= lo) & (F.col("bucket_ts") < hi)
+    )
+    return rows.join(bounded_broadcast(monitors), "monitor_id", "inner")

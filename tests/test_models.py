@@ -26,3 +26,13 @@ CASES = [
 def test_matches_reference_sql(spark, tables, name, job, sql):
     d = data_dir(tables)
     assert_same_rows(job(spark, d), duck(d), sql)
+
+
+def test_prediction_rerun_leaves_one_row_per_key(spark):
+    import tempfile
+
+    d = data_dir("sf0.001")
+    path = tempfile.mkdtemp(prefix="roadcast-pred-") + "/predictions"
+    first = models.predict_congestion(spark, d, path).count()
+    again = models.predict_congestion(spark, d, path)
+    assert again.count() == first == again.select("target_id", "request_ts").distinct().count()
