@@ -23,3 +23,35 @@ CASES = [
 def test_matches_reference_sql(spark, tables, name, job, sql):
     d = data_dir(tables)
     assert_same_rows(job(spark, d), duck(d), sql)
+
+
+def _plain(x: float) -> str:
+    text = repr(float(x))
+    if "e" in text or "E" in text:
+        from decimal import Decimal
+
+        text = format(Decimal(text), "f")
+        if "." not in text:
+            text += ".0"
+    return text
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_export_lines_use_shortest_plain_decimals(spark, tables):
+    d = data_dir(tables)
+    s = features.samples(spark, d)
+    got = {(r.target_id, r.anchor_ts): r.line for r in features.sample_lines(s).collect()}
+    for r in s.collect():
+        want = f"({r.label}.0,[" + ",".join(_plain(v) for v in r.features) + "])"
+        assert got[(r.target_id, r.anchor_ts)] == want
+
+
+def test_plain_double_text_edge_values(spark):
+    from pyspark.sql import functions as F
+
+    from roadcast.functions.numbers import plain_double_text
+
+    values = [0.0, 60.0, 100 / 3, 1e7, 12345678.5, 1e-4, 0.001, 2.5e-7, 1e21, 123456789012.25, 39.5, 2 / 3]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r.t for r in df.select(plain_double_text(F.col("x")).alias("t")).collect()]
+    assert got == [_plain(v) for v in values]
