@@ -91,6 +91,26 @@ def feature_default_share(spark: SparkSession, tables_dir: str, as_of: dt.dateti
     )
 
 
+def target_feature_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per target and UTC hour of the anchors, over the whole history: how much of the
+    feature vectors comes from real buckets rather than the free-flow default.
+
+    A low coverage means the target's forecasts in that hour mostly see empty roads,
+    whatever the model learned.
+    """
+    from roadcast.functions.timecols import floor_ts
+
+    s = FT.training_samples(merged_store(spark, tables_dir), edges(spark, tables_dir), None, with_imputed=True)
+    agg = s.groupBy("target_id", floor_ts("anchor_ts", 3600).alias("hour_ts")).agg(
+        F.count(F.lit(1)).alias("n_samples"),
+        F.sum(F.size("features").cast("long")).alias("n_features"),
+        F.sum("n_imputed").alias("n_imputed"),
+    )
+    return agg.withColumn(
+        "coverage", F.lit(1.0) - F.try_divide(F.col("n_imputed").cast("double"), F.col("n_features").cast("double"))
+    )
+
+
 def sample_lines(samples_df: DataFrame) -> DataFrame:
     """Audit text of each sample: ``(label.0,[f0,f1,...])``."""
     feats = F.array_join(F.transform("features", plain_double_text), ",")
@@ -207,3 +227,25 @@ vals AS (
 SELECT target_id, request_ts, request_minute, list(coalesce(a, 60.0) ORDER BY j, pos) AS features
 FROM vals GROUP BY target_id, request_ts, request_minute
 """
+
+
+def _coverage_sql() -> str:
+    return f"""
+WITH {_store_sql()},
+labels AS (
+  SELECT e.target_id, m.bucket_ts - INTERVAL 1 minute AS anchor_ts
+  FROM m JOIN e ON m.monitor_id = e.monitor_id AND e.monitor_id = e.target_id
+),
+slots AS (SELECT l.*, j, e.pos, e.monitor_id FROM labels l JOIN e ON e.target_id = l.target_id, range(0, 3) t(j)),
+vals AS (
+  SELECT s.*, m.speed_sum AS hit
+  FROM slots s LEFT JOIN m ON m.monitor_id = s.monitor_id AND m.bucket_ts = s.anchor_ts + (s.j - 2) * INTERVAL 1 minute
+)
+SELECT target_id, date_trunc('hour', anchor_ts) AS hour_ts, count(DISTINCT anchor_ts)::BIGINT AS n_samples,
+       count(*)::BIGINT AS n_features, count(*) FILTER (WHERE hit IS NULL)::BIGINT AS n_imputed,
+       1.0 - count(*) FILTER (WHERE hit IS NULL) / count(*) AS coverage
+FROM vals GROUP BY ALL
+"""
+
+
+TARGET_FEATURE_COVERAGE_SQL = _coverage_sql()

@@ -15,6 +15,7 @@ CASES = [
     ("label_distribution", features.label_distribution, features.LABEL_DISTRIBUTION_SQL),
     ("feature_default_share", features.feature_default_share, features.FEATURE_DEFAULT_SHARE_SQL),
     ("request_features", features.request_features, features.REQUEST_FEATURES_SQL),
+    ("target_feature_coverage", features.target_feature_coverage, features.TARGET_FEATURE_COVERAGE_SQL),
 ]
 
 
