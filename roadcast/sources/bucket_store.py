@@ -19,16 +19,18 @@ STORE_SCHEMA = (
 STORE_COLUMNS = ["monitor_id", "bucket_ts", "speed_sum", "vehicle_count", "source", "day"]
 
 
-def write_days(store_rows: DataFrame, path: str) -> None:
+def write_days(store_rows: DataFrame, path: str, balance: bool = True) -> None:
     """Replace the day partitions present in ``store_rows``; other days stay as they are.
 
-    Range partitioning on (day, monitor_id) balances the write tasks and keeps each
-    task's output to a few contiguous files per day, however busy a day is.
+    With ``balance``, range partitioning on (day, monitor_id) balances the write tasks
+    and keeps each task's output to a few contiguous files per day, however busy a day
+    is. Rows read back from a store laid out that way need no second shuffle.
     """
+    rows = store_rows.select(*STORE_COLUMNS)
+    if balance:
+        rows = rows.repartitionByRange("day", "monitor_id")
     (
-        store_rows.select(*STORE_COLUMNS)
-        .repartitionByRange("day", "monitor_id")
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(path)
@@ -78,14 +80,14 @@ def upsert_buckets(spark: SparkSession, buckets: DataFrame, path: str, source: s
     be overwritten while the same job reads it.
     """
     new = buckets.select("monitor_id", "bucket_ts", "speed_sum", "vehicle_count", F.lit(source).alias("source"))
-    if store_exists(spark, path):
-        days = new.select(utc_date("bucket_ts").alias("day")).distinct()
-        old = read_store(spark, path).join(days, "day", "left_semi")
-    else:
-        old = new.limit(0)
+    if not store_exists(spark, path):
+        write_days(merge_rows(new.limit(0), new), path)
+        return
+    days = new.select(utc_date("bucket_ts").alias("day")).distinct()
+    old = read_store(spark, path).join(days, "day", "left_semi")
     staging = fresh_path(spark, "bucket-store-staging")
     write_days(merge_rows(old, new), staging)
-    write_days(read_store(spark, staging), path)
+    write_days(read_store(spark, staging), path, balance=False)
 
 
 def scan_store(

@@ -22,9 +22,13 @@ QUARANTINE_SCHEMA = (
 )
 
 
-def _run(writer, trigger_once: bool, trigger: str):
+def _start(writer, trigger_once: bool, trigger: str):
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime=trigger)
-    query = writer.start()
+    return writer.start()
+
+
+def _run(writer, trigger_once: bool, trigger: str):
+    query = _start(writer, trigger_once, trigger)
     if trigger_once:
         query.awaitTermination()
     return query
@@ -91,7 +95,12 @@ def ingest_buckets(
     )
     bad = distinct_stream_records(parse_stream(messages), watermark).where(F.col("error").isNotNull())
     bad_writer = bad.writeStream.foreachBatch(quarantine_batch).option("checkpointLocation", f"{checkpoint}/quarantine")
-    return _run(bucket_writer, available_now, trigger), _run(bad_writer, available_now, trigger)
+    # Both queries run side by side on the same source; a one-pass run waits for both.
+    queries = (_start(bucket_writer, available_now, trigger), _start(bad_writer, available_now, trigger))
+    if available_now:
+        for query in queries:
+            query.awaitTermination()
+    return queries
 
 
 def final_buckets(
