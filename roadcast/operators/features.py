@@ -198,6 +198,15 @@ def training_samples(
     return out if with_imputed else out.drop("n_imputed")
 
 
+def request_minutes(requests: DataFrame, lags: int = config.LAGS) -> DataFrame:
+    """The bucket minutes (``bucket_ts``) that the vectors of ``requests`` read."""
+    return requests.select(
+        F.explode(
+            F.transform(F.sequence(F.lit(0), F.lit(lags - 1)), lambda j: add_minutes("request_minute", j - (lags - 1)))
+        ).alias("bucket_ts")
+    ).distinct()
+
+
 def request_features(
     store: DataFrame,
     edges: DataFrame,

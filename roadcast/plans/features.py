@@ -135,7 +135,8 @@ def request_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature vector of every error-free request of an accepted target."""
     e = edges(spark, tables_dir)
     reqs = requests(spark, tables_dir, e).where(F.col("error").isNull())
-    return FT.request_features(merged_store(spark, tables_dir), e, reqs)
+    store = merged_store(spark, tables_dir, minutes=FT.request_minutes(reqs))
+    return FT.request_features(store, e, reqs)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names, session time

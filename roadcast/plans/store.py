@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.functions.timecols import ts_literal
+from roadcast.functions.timecols import floor_ts, ts_literal
 from roadcast.operators import legacy as L
 from roadcast.operators import relations as REL
+from roadcast.operators import readings as R
 from roadcast.operators import requests as RQ
 from roadcast.operators.buckets import bucket_speeds as bucket_speeds_op
 from roadcast.plans.traffic import clean
@@ -42,19 +43,31 @@ def merged_store(
     tables_dir: str,
     start: dt.datetime | str | None = None,
     end: dt.datetime | str | None = None,
+    minutes: DataFrame | None = None,
 ) -> DataFrame:
     """The bucket store computed from the inputs (not persisted).
 
     With ``start``/``end`` only buckets in ``[start, end)`` are built: the time filter
-    is applied to the raw records, so it reaches the Parquet scan.
+    is applied to the raw records, so it reaches the Parquet scan. With ``minutes``
+    (a column ``bucket_ts`` of minute starts) only those minutes are built: raw
+    records are semi-joined to the size-checked minute list before any parsing.
     """
     ts_filter = None
     if start is not None and end is not None:
         ts_filter = (F.col("ts") >= ts_literal(start)) & (F.col("ts") < ts_literal(end))
-    stream = bucket_speeds_op(clean(spark, tables_dir, ts_filter), 60)
+    if minutes is not None:
+        wanted = bounded_broadcast(minutes.select("bucket_ts").distinct())
+        messages = tables.read_messages(spark, tables_dir).withColumn("bucket_ts", floor_ts("ts", 60))
+        messages = messages.join(wanted, "bucket_ts", "left_semi").drop("bucket_ts")
+        readings = R.clean_readings(R.parse_readings(messages))
+    else:
+        readings = clean(spark, tables_dir, ts_filter)
+    stream = bucket_speeds_op(readings, 60)
     legacy = import_legacy_buckets(spark, tables_dir)
     if ts_filter is not None:
         legacy = legacy.where((F.col("bucket_ts") >= ts_literal(start)) & (F.col("bucket_ts") < ts_literal(end)))
+    if minutes is not None:
+        legacy = legacy.join(bounded_broadcast(minutes.select("bucket_ts").distinct()), "bucket_ts", "left_semi")
     return L.merge_bucket_history(legacy, stream)
 
 
