@@ -93,24 +93,29 @@ def merge_bucket_history(legacy: DataFrame, stream: DataFrame) -> DataFrame:
     """Union of legacy and stream buckets; the stream row wins whole where both exist.
 
     One shuffle on (monitor_id, bucket_ts): each side is unique per key, and the
-    winner is the max of (is_stream, values), computed with partial aggregation.
+    winner is the row with the greater rank (stream over legacy), picked with
+    partial aggregation.
     """
     tagged = legacy.select(
         "monitor_id", "bucket_ts", "speed_sum", "vehicle_count", F.lit(0).alias("rank")
     ).unionByName(
         stream.select("monitor_id", "bucket_ts", "speed_sum", "vehicle_count", F.lit(1).alias("rank"))
     )
-    best = F.max(F.struct("rank", "speed_sum", "vehicle_count")).alias("best")
+    # max_by over primitive columns keeps this a hash aggregate (a struct max would sort).
     return (
         tagged.groupBy("monitor_id", "bucket_ts")
-        .agg(best)
+        .agg(
+            F.max("rank").alias("rank"),
+            F.max_by("speed_sum", "rank").alias("speed_sum"),
+            F.max_by("vehicle_count", "rank").alias("vehicle_count"),
+        )
         .select(
             "monitor_id",
             "bucket_ts",
             utc_date("bucket_ts").alias("day"),
-            F.col("best.speed_sum").alias("speed_sum"),
-            F.col("best.vehicle_count").alias("vehicle_count"),
-            F.when(F.col("best.rank") == 1, F.lit(SOURCE_STREAM)).otherwise(F.lit(SOURCE_LEGACY)).alias("source"),
+            "speed_sum",
+            "vehicle_count",
+            F.when(F.col("rank") == 1, F.lit(SOURCE_STREAM)).otherwise(F.lit(SOURCE_LEGACY)).alias("source"),
         )
         .where(F.col("vehicle_count") > 0)
     )

@@ -12,7 +12,7 @@ from roadcast.functions.hashing import is_test_sample
 from roadcast.functions.numbers import plain_double_text
 from roadcast.operators import features as FT
 from roadcast.plans.store import edges, merged_store, requests
-from roadcast.sources.workspace import fresh_path
+from roadcast.sources.workspace import fresh_path, materialize_small
 
 
 def lagged_speeds(spark: SparkSession, tables_dir: str, lags: int = config.LAGS) -> DataFrame:
@@ -134,7 +134,8 @@ def export_training_samples(
 def request_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature vector of every error-free request of an accepted target."""
     e = edges(spark, tables_dir)
-    reqs = requests(spark, tables_dir, e).where(F.col("error").isNull())
+    # Requests are small and feed several size checks: materialise them once.
+    reqs = materialize_small(requests(spark, tables_dir, e).where(F.col("error").isNull()))
     store = merged_store(spark, tables_dir, minutes=FT.request_minutes(reqs))
     return FT.request_features(store, e, reqs)
 

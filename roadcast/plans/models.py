@@ -234,9 +234,13 @@ def predictions(spark: SparkSession, tables_dir: str, models: DataFrame) -> Data
     a null class.
     """
     e = edges(spark, tables_dir)
-    reqs = requests(spark, tables_dir, e).where(F.col("error").isNull()).select(
-        "target_id", "request_ts", "request_minute"
-    ).dropDuplicates(["target_id", "request_ts"])
+    # Requests are small and feed several size checks: materialise them once.
+    reqs = materialize_small(
+        requests(spark, tables_dir, e)
+        .where(F.col("error").isNull())
+        .select("target_id", "request_ts", "request_minute")
+        .dropDuplicates(["target_id", "request_ts"])
+    )
     feats = FT.request_features(merged_store(spark, tables_dir, minutes=FT.request_minutes(reqs)), e, reqs)
     rows = reqs.join(feats.select("target_id", "request_ts", "features"), ["target_id", "request_ts"], "left")
     return SC.score(rows, models)

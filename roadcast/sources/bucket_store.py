@@ -51,18 +51,27 @@ def merge_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     Both inputs carry ``source``. One shuffle on the key with a map-side max.
     """
     rank = F.when(F.col("source") == "stream", 2).otherwise(0)
-    tagged = old.select(*STORE_COLUMNS[:5], rank.alias("rank")).unionByName(
-        new.select(*STORE_COLUMNS[:5], (rank + 1).alias("rank"))
+    tagged = old.select(*STORE_COLUMNS[:4], rank.alias("rank")).unionByName(
+        new.select(*STORE_COLUMNS[:4], (rank + 1).alias("rank"))
+    )
+    # max_by over primitive columns keeps this a hash aggregate (a struct max would sort).
+    return (
+        tagged.groupBy("monitor_id", "bucket_ts")
+        .agg(
+            F.max("rank").alias("rank"),
+            F.max_by("speed_sum", "rank").alias("speed_sum"),
+            F.max_by("vehicle_count", "rank").alias("vehicle_count"),
+        )
+        .select(
+            "monitor_id",
+            "bucket_ts",
+            utc_date("bucket_ts").alias("day"),
+            "speed_sum",
+            "vehicle_count",
+            F.when(F.col("rank") >= 2, F.lit("stream")).otherwise(F.lit("legacy")).alias("source"),
+        )
+        .where(F.col("vehicle_count") > 0)
     )
-    best = F.max(F.struct("rank", "speed_sum", "vehicle_count", "source")).alias("best")
-    return tagged.groupBy("monitor_id", "bucket_ts").agg(best).select(
-        "monitor_id",
-        "bucket_ts",
-        utc_date("bucket_ts").alias("day"),
-        F.col("best.speed_sum").alias("speed_sum"),
-        F.col("best.vehicle_count").alias("vehicle_count"),
-        F.col("best.source").alias("source"),
-    ).where(F.col("vehicle_count") > 0)
 
 
 def upsert_buckets(spark: SparkSession, buckets: DataFrame, path: str, source: str = "stream") -> None:
