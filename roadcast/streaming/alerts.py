@@ -4,9 +4,13 @@ Final minute buckets (append mode: a bucket is emitted once, when the watermark
 passes its end) arrive in time order, batch after batch. Each micro-batch finds the
 runs of consecutive congested minutes among its buckets, extends the run that was
 still open at the end of the previous batch, and records which run is open now in a
-small carry table (one row per monitor, versioned by batch id so a replayed batch
-reads the same carry). A run that reaches ``min_minutes`` raises one alert, keyed by
-(monitor_id, start_ts), so a replay or a longer run never raises it twice.
+small carry table (one row per monitor). The carry keeps two versions in two
+alternating slots: a batch reads the newest version written by an earlier batch and
+writes the other slot, so a replayed batch finds its predecessor intact, and the
+table never holds more than two versions. A marker row (null monitor) records a
+version even when no run is open. A run that reaches ``min_minutes`` raises one
+alert, keyed by (monitor_id, start_ts), so a replay or a longer run never raises it
+twice.
 """
 
 from __future__ import annotations
@@ -19,17 +23,19 @@ from roadcast.operators.buckets import with_congestion
 from roadcast.sources.sinks import insert_new, path_exists, read_keyed
 
 ALERT_SCHEMA = "monitor_id string, start_ts timestamp, alert_ts timestamp, day date"
-CARRY_SCHEMA = "monitor_id string, run_start bigint, last_m bigint, length bigint, batch_id bigint"
+CARRY_SCHEMA = "monitor_id string, run_start bigint, last_m bigint, length bigint, batch_id bigint, slot int"
 
 
-def _previous_carry(spark: SparkSession, carry_path: str, batch_id: int) -> DataFrame | None:
+def _previous_carry(spark: SparkSession, carry_path: str, batch_id: int) -> tuple[DataFrame | None, int | None]:
+    """The newest carry version written before ``batch_id`` and the slot holding it."""
     if not path_exists(spark, carry_path):
-        return None
+        return None, None
     carry = read_keyed(spark, carry_path, CARRY_SCHEMA).where(F.col("batch_id") < batch_id)
-    last = carry.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return carry.where(F.col("batch_id") == last).drop("batch_id")
+    meta = carry.agg(F.max("batch_id").alias("last"), F.max_by("slot", "batch_id").alias("slot")).first()
+    if meta["last"] is None:
+        return None, None
+    rows = carry.where((F.col("batch_id") == meta["last"]) & F.col("monitor_id").isNotNull())
+    return rows.select("monitor_id", "run_start", "last_m", "length"), meta["slot"]
 
 
 def alert_batch(
@@ -46,7 +52,7 @@ def alert_batch(
         .agg(F.min("m").alias("first_m"), F.max("m").alias("last_m"), F.count(F.lit(1)).alias("length"))
         .drop("grp")
     )
-    prev = _previous_carry(spark, carry_path, batch_id)
+    prev, prev_slot = _previous_carry(spark, carry_path, batch_id)
     if prev is not None:
         p = prev.select(
             "monitor_id", F.col("run_start").alias("p_start"), F.col("last_m").alias("p_last"), F.col("length").alias("p_len")
@@ -78,9 +84,17 @@ def alert_batch(
     if prev is not None:
         untouched = prev.join(latest.select("monitor_id"), "monitor_id", "left_anti")
         carried = carried.unionByName(untouched.select("monitor_id", "run_start", "last_m", "length"))
-    carried.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("batch_id").parquet(carry_path)
+    marker = spark.createDataFrame([(None, None, None, None)], "monitor_id string, run_start bigint, last_m bigint, length bigint")
+    slot = 0 if prev_slot is None else 1 - prev_slot
+    (
+        carried.unionByName(marker)
+        .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .withColumn("slot", F.lit(slot))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("slot")
+        .parquet(carry_path)
+    )
 
 
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
