@@ -3,6 +3,10 @@
 Writes use dynamic partition overwrite, so a merge rewrites only the days it
 touches and leaves every other day's files alone. Merging the same input twice
 gives the same table, because values are replaced per key and never added.
+
+A store written with ``hourly=True`` is partitioned by day and then UTC hour. Streaming
+ingest uses it: a micro-batch then rewrites only the hours it touched instead of the
+whole current day.
 """
 
 from __future__ import annotations
@@ -10,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.functions.timecols import utc_date
+from roadcast.functions.timecols import utc_date, utc_hour_of_day
 from roadcast.sources.sinks import path_exists
 from roadcast.sources.workspace import fresh_path
 
@@ -20,29 +24,38 @@ STORE_SCHEMA = (
 STORE_COLUMNS = ["monitor_id", "bucket_ts", "speed_sum", "vehicle_count", "source", "day"]
 
 
-def write_days(store_rows: DataFrame, path: str, balance: bool = True) -> None:
-    """Replace the day partitions present in ``store_rows``; other days stay as they are.
+def _partitions(hourly: bool) -> list[str]:
+    return ["day", "hour"] if hourly else ["day"]
+
 
-    With ``balance``, range partitioning on (day, monitor_id) balances the write tasks
-    and keeps each task's output to a few contiguous files per day, however busy a day
-    is. Rows read back from a store laid out that way need no second shuffle.
+def write_days(store_rows: DataFrame, path: str, balance: bool = True, hourly: bool = False) -> None:
+    """Replace the partitions present in ``store_rows``; other days (hours) stay as they are.
+
+    With ``balance``, range partitioning on (partition, monitor_id) balances the write
+    tasks and keeps each task's output to a few contiguous files per partition, however
+    busy a day is. Rows read back from a store laid out that way need no second shuffle.
     """
     rows = store_rows.select(*STORE_COLUMNS)
+    if hourly:
+        rows = rows.withColumn("hour", utc_hour_of_day("bucket_ts"))
+    parts = _partitions(hourly)
     if balance:
-        rows = rows.repartitionByRange("day", "monitor_id")
+        rows = rows.repartitionByRange(*parts, "monitor_id")
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
+        .partitionBy(*parts)
         .parquet(path)
     )
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """Read the store; ``day`` comes back from the partition folders."""
-    return spark.read.schema(STORE_SCHEMA).parquet(path).select(
-        "monitor_id", "bucket_ts", "day", "speed_sum", "vehicle_count", "source"
-    )
+def read_store(spark: SparkSession, path: str, hourly: bool = False, keep_partitions: bool = False) -> DataFrame:
+    """Read the store; ``day`` (and ``hour``) come back from the partition folders."""
+    schema = STORE_SCHEMA + (", hour int" if hourly else "")
+    cols = ["monitor_id", "bucket_ts", "day", "speed_sum", "vehicle_count", "source"]
+    if hourly and keep_partitions:
+        cols.append("hour")
+    return spark.read.schema(schema).parquet(path).select(*cols)
 
 
 def merge_rows(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -74,27 +87,32 @@ def merge_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def upsert_buckets(spark: SparkSession, buckets: DataFrame, path: str, source: str = "stream") -> None:
+def upsert_buckets(
+    spark: SparkSession, buckets: DataFrame, path: str, source: str = "stream", hourly: bool = False
+) -> None:
     """Merge new buckets into the store, replacing values per (monitor_id, bucket_ts).
 
     Stream buckets replace any row of their key; legacy buckets replace legacy rows
-    but never a stream row. Only the touched days are read back and rewritten. The
-    merged days are staged in a fresh folder first, because a Parquet table cannot
-    be overwritten while the same job reads it.
+    but never a stream row. Only the touched days (or hours) are read back and
+    rewritten; the semi-join on partition columns lets Spark prune the rest. The
+    merged partitions are staged in a fresh folder first, because a Parquet table
+    cannot be overwritten while the same job reads it.
     """
     new = buckets.select("monitor_id", "bucket_ts", "speed_sum", "vehicle_count", F.lit(source).alias("source"))
     if not path_exists(spark, path):
-        write_days(merge_rows(new.limit(0), new), path)
+        write_days(merge_rows(new.limit(0), new), path, hourly=hourly)
         return
-    days = new.select(utc_date("bucket_ts").alias("day")).distinct()
-    old = read_store(spark, path).join(days, "day", "left_semi")
+    parts = _partitions(hourly)
+    touched = new.select(utc_date("bucket_ts").alias("day"), utc_hour_of_day("bucket_ts").alias("hour"))
+    touched = touched.select(*parts).distinct()
+    old = read_store(spark, path, hourly, keep_partitions=True).join(touched, parts, "left_semi")
     staging = fresh_path(spark, "bucket-store-staging")
-    write_days(merge_rows(old, new), staging)
-    write_days(read_store(spark, staging), path, balance=False)
+    write_days(merge_rows(old, new), staging, hourly=hourly)
+    write_days(read_store(spark, staging, hourly), path, balance=False, hourly=hourly)
 
 
 def scan_store(
-    spark: SparkSession, path: str, monitors: DataFrame, start_micros: int, end_micros: int
+    spark: SparkSession, path: str, monitors: DataFrame, start_micros: int, end_micros: int, hourly: bool = False
 ) -> DataFrame:
     """Store rows of the given monitors (``monitor_id``, optional ``pos``) in ``[start, end)``.
 
@@ -105,7 +123,7 @@ def scan_store(
 
     lo = F.timestamp_micros(F.lit(start_micros))
     hi = F.timestamp_micros(F.lit(end_micros))
-    rows = read_store(spark, path).where(
+    rows = read_store(spark, path, hourly).where(
         (F.col("day") >= utc_date(lo)) & (F.col("day") <= utc_date(hi)) & (F.col("bucket_ts") >= lo) & (F.col("bucket_ts") < hi)
     )
     return rows.join(bounded_broadcast(monitors), "monitor_id", "inner")

@@ -67,19 +67,21 @@ def ingest_buckets(
     watermark: str = "2 hours",
     available_now: bool = True,
     trigger: str = "5 seconds",
+    hourly: bool = True,
 ):
     """Two streaming queries over the topic: bucket upserts and the quarantine of bad records.
 
     Buckets run in update mode: each micro-batch emits the running totals of the
     windows it touched, and the store replaces the values per key, so totals are never
     added twice. Bad records go to a keyed quarantine table with their error code.
-    Empty micro-batches are skipped.
+    Empty micro-batches are skipped. The store is partitioned by day and hour
+    (``hourly``), so a micro-batch rewrites only the hours it touched.
     """
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        bucket_store.upsert_buckets(spark, batch, store_path, source="stream")
+        bucket_store.upsert_buckets(spark, batch, store_path, source="stream", hourly=hourly)
 
     def quarantine_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():

@@ -94,22 +94,30 @@ def test_class_edges_and_verdict(spark):
     assert got[3][1] == "congested" and got[4][1] == "free" and got[8][1] is None
 
 
-def test_store_upsert_rules_and_scan(spark):
+@pytest.mark.parametrize("hourly", [False, True], ids=["daily", "hourly"])
+def test_store_upsert_rules_and_scan(spark, hourly):
     path = tempfile.mkdtemp(prefix="roadcast-store-") + "/store"
     b = "monitor_id string, bucket_ts timestamp, speed_sum bigint, vehicle_count bigint"
-    bucket_store.upsert_buckets(spark, spark.createDataFrame([("0005", t(13, 28), 75, 2), ("0005", t(13, 29), 10, 1)], b), path, "legacy")
-    bucket_store.upsert_buckets(spark, spark.createDataFrame([("0005", t(13, 28), 90, 3)], b), path, "stream")
-    bucket_store.upsert_buckets(spark, spark.createDataFrame([("0005", t(13, 28), 1, 1), ("0005", t(13, 29), 20, 2)], b), path, "legacy")
-    bucket_store.upsert_buckets(spark, spark.createDataFrame([("0006", t(13, 29), 5, 1)], b), path, "stream")
-    rows = {(r.monitor_id, r.bucket_ts.minute): (r.speed_sum, r.vehicle_count, r.source) for r in bucket_store.read_store(spark, path).collect()}
+    for rows, source in [
+        ([("0005", t(13, 28), 75, 2), ("0005", t(13, 29), 10, 1), ("0005", t(14, 5), 7, 1)], "legacy"),
+        ([("0005", t(13, 28), 90, 3)], "stream"),
+        ([("0005", t(13, 28), 1, 1), ("0005", t(13, 29), 20, 2)], "legacy"),
+        ([("0006", t(13, 29), 5, 1)], "stream"),
+    ]:
+        bucket_store.upsert_buckets(spark, spark.createDataFrame(rows, b), path, source, hourly=hourly)
+    rows = {
+        (r.monitor_id, r.bucket_ts.minute): (r.speed_sum, r.vehicle_count, r.source)
+        for r in bucket_store.read_store(spark, path, hourly).collect()
+    }
     assert rows == {
         ("0005", 28): (90, 3, "stream"),
         ("0005", 29): (20, 2, "legacy"),
         ("0006", 29): (5, 1, "stream"),
+        ("0005", 5): (7, 1, "legacy"),
     }
     monitors = spark.createDataFrame([("0005", 0)], "monitor_id string, pos int")
     micros = lambda d: int(d.timestamp()) * 1_000_000
-    scanned = bucket_store.scan_store(spark, path, monitors, micros(t(13, 29)), micros(t(13, 30))).collect()
+    scanned = bucket_store.scan_store(spark, path, monitors, micros(t(13, 29)), micros(t(13, 30)), hourly).collect()
     assert [(r.monitor_id, r.pos, r.bucket_ts.minute, r.speed_sum) for r in scanned] == [("0005", 0, 29, 20)]
 
 
