@@ -38,6 +38,13 @@ def legacy_import_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.legacy_rejects(legacy_dump(spark, tables_dir))
 
 
+def legacy_empty_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buckets of the old dump whose latest snapshot has no vehicles; the import drops them."""
+    return L.legacy_empty_buckets(legacy_dump(spark, tables_dir)).select(
+        "monitor_id", "bucket_ts", "speed_sum", "vehicle_count", "dumped_at"
+    )
+
+
 def merged_store(
     spark: SparkSession,
     tables_dir: str,
@@ -200,6 +207,21 @@ WITH p AS ({_LEGACY_PARSED_SQL}), ok AS (
 SELECT monitor_id, bucket_ts, speed_sum, vehicle_count FROM ranked WHERE rn = 1 AND vehicle_count > 0
 """
 
+LEGACY_EMPTY_BUCKETS_SQL = f"""
+WITH p AS ({_LEGACY_PARSED_SQL}), ok AS (
+  SELECT monitor_id,
+         timezone('UTC', strptime(substr(key, 1, 8) || field, '%Y%m%d%H%M')) AS bucket_ts,
+         speed_sum, vehicle_count, dumped_at
+  FROM p WHERE reason IS NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY monitor_id, bucket_ts
+                               ORDER BY dumped_at DESC, vehicle_count DESC, speed_sum DESC) AS rn
+  FROM ok
+)
+SELECT monitor_id, bucket_ts, speed_sum, vehicle_count, dumped_at FROM ranked WHERE rn = 1 AND vehicle_count = 0
+"""
+
+
 def _stream_buckets_sql() -> str:
     from roadcast.plans.traffic import BUCKET_SPEEDS_SQL
 

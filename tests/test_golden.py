@@ -141,3 +141,14 @@ def test_stamp_arrival_time(spark):
     df = spark.createDataFrame([("x", dt.datetime(2018, 4, 13, 13, 28, tzinfo=UTC))], "value string, timestamp timestamp")
     assert stamp_arrival_time(df, "timestamp").first().ts.minute == 28
     assert stamp_arrival_time(df.drop("timestamp")).first().ts is not None
+
+
+def test_command_line_runs_a_job(spark):
+    import os
+
+    from roadcast.__main__ import main
+    from tests.conftest import data_dir
+
+    out = tempfile.mkdtemp(prefix="roadcast-cli-") + "/out"
+    main(["traffic.hourly_congestion", data_dir("sf0.001"), out])
+    assert spark.read.parquet(out).count() > 0 and os.path.isdir(out)

@@ -10,6 +10,7 @@ from tests.conftest import assert_same_rows, data_dir, duck
 CASES = [
     ("import_legacy_buckets", store.import_legacy_buckets, store.IMPORT_LEGACY_BUCKETS_SQL),
     ("legacy_import_rejects", store.legacy_import_rejects, store.LEGACY_IMPORT_REJECTS_SQL),
+    ("legacy_empty_buckets", store.legacy_empty_buckets, store.LEGACY_EMPTY_BUCKETS_SQL),
     ("merge_bucket_history", store.merge_bucket_history, store.MERGE_BUCKET_HISTORY_SQL),
     ("export_kv_layout", store.export_kv_layout, store.EXPORT_KV_LAYOUT_SQL),
     ("relation_edges", store.relation_edges, store.RELATION_EDGES_SQL),
