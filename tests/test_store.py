@@ -30,3 +30,17 @@ CASES = [
 def test_matches_reference_sql(spark, tables, name, job, sql):
     d = data_dir(tables)
     assert_same_rows(job(spark, d), duck(d), sql)
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_kv_export_round_trips_through_import(spark, tables):
+    from pyspark.sql import functions as F
+
+    from roadcast.operators import legacy as L
+    from tests.conftest import rows_of_spark
+
+    d = data_dir(tables)
+    merged = store.merged_store(spark, d).where(~F.col("monitor_id").rlike(r"\s"))
+    dump = L.to_kv_layout(merged).withColumn("dumped_at", F.current_timestamp())
+    back = L.import_legacy_buckets(dump)
+    assert rows_of_spark(back) == rows_of_spark(merged.select("monitor_id", "bucket_ts", "speed_sum", "vehicle_count"))
