@@ -7,7 +7,6 @@ Each job takes ``(spark, tables_dir)``, reads the tables it needs from
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadcast.operators import buckets as B
 from roadcast.operators import readings as R
