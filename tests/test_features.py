@@ -56,3 +56,20 @@ def test_plain_double_text_edge_values(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r.t for r in df.select(plain_double_text(F.col("x")).alias("t")).collect()]
     assert got == [_plain(v) for v in values]
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_request_vectors_equal_training_vectors(spark, tables):
+    from pyspark.sql import functions as F
+
+    from roadcast.operators import features as FT
+    from roadcast.plans import store
+
+    d = data_dir(tables)
+    st, e = store.merged_store(spark, d), store.edges(spark, d)
+    samples = FT.training_samples(st, e, "2026-03-04 18:00")
+    reqs = samples.select("target_id", F.col("anchor_ts").alias("request_ts"), F.col("anchor_ts").alias("request_minute"))
+    vectors = FT.request_features(st, e, reqs)
+    got = {(r.target_id, r.request_ts): r.features for r in vectors.collect()}
+    want = {(r.target_id, r.anchor_ts): r.features for r in samples.collect()}
+    assert want and got == want
