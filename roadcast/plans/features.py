@@ -251,3 +251,10 @@ FROM vals GROUP BY ALL
 
 
 TARGET_FEATURE_COVERAGE_SQL = _coverage_sql()
+
+
+EXPORT_TRAINING_SAMPLES_SQL = f"""
+SELECT target_id, anchor_ts,
+       '(' || label::VARCHAR || '.0,[' || array_to_string(list_transform(features, lambda x: x::VARCHAR), ',') || '])' AS line
+FROM ({TRAINING_SAMPLES_SQL})
+"""

@@ -16,6 +16,7 @@ CASES = [
     ("feature_default_share", features.feature_default_share, features.FEATURE_DEFAULT_SHARE_SQL),
     ("request_features", features.request_features, features.REQUEST_FEATURES_SQL),
     ("target_feature_coverage", features.target_feature_coverage, features.TARGET_FEATURE_COVERAGE_SQL),
+    ("export_training_samples", features.export_training_samples, features.EXPORT_TRAINING_SAMPLES_SQL),
 ]
 
 
