@@ -296,7 +296,7 @@ SELECT w.target_id, w.version, w.class_id, w.coef FROM model_weights w JOIN cur
 """
 
 
-def _scores_sql(samples_sql: str, features_col: str = "features") -> str:
+def scores_sql(samples_sql: str, features_col: str = "features") -> str:
     """Per sample: the argmax class of rounded linear scores under the current weights, or null."""
     return f"""
 samples AS ({samples_sql}),
@@ -333,7 +333,7 @@ FROM ({TRAINING_SAMPLES_SQL})
 
 
 SCORE_SAMPLES_FIXED_WEIGHTS_SQL = f"""
-WITH {_scores_sql(_samples_with_split_sql())}
+WITH {scores_sql(_samples_with_split_sql())}
 SELECT target_id, anchor_ts, label, is_test, prediction FROM pred
 """
 
@@ -378,7 +378,7 @@ SELECT target_id, anchor_ts, list(coalesce(a, 60.0) ORDER BY j, pos) AS features
 
 
 BACKTEST_FIXED_WEIGHTS_SQL = f"""
-WITH {_scores_sql(_all_samples_sql())}
+WITH {scores_sql(_all_samples_sql())}
 SELECT target_id, CAST(timezone('UTC', anchor_ts) AS DATE) AS day, count(*)::BIGINT AS n_samples,
        count(*) FILTER (WHERE prediction = label)::BIGINT AS n_correct,
        count(*) FILTER (WHERE prediction = label) / count(*) AS accuracy
@@ -464,7 +464,7 @@ FROM (SELECT DISTINCT target_id, request_ts FROM ({PARSE_PREDICTION_REQUESTS_SQL
 LEFT JOIN ({REQUEST_FEATURES_SQL}) f USING (target_id, request_ts)
 """
     return f"""
-WITH {_scores_sql(samples)},
+WITH {scores_sql(samples)},
 cur AS (SELECT target_id, max(version) AS version FROM model_registry GROUP BY target_id)
 SELECT p.target_id, p.request_ts, date_trunc('minute', p.request_ts) + INTERVAL 1 minute AS forecast_ts,
        cur.version, p.prediction AS speed_class,

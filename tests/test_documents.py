@@ -109,7 +109,7 @@ def _rows(df):
 SOURCES = ["handmade", "odd", "sf0.01"]
 
 
-def _source(spark, name, monkeypatch=None):
+def _source(spark, name):
     from roadcast.operators import nested_json as NJ
 
     docs = HANDMADE if name == "handmade" else _table_docs(name)
@@ -117,20 +117,20 @@ def _source(spark, name, monkeypatch=None):
 
 
 @pytest.mark.parametrize("source", SOURCES)
-def test_decode(spark, source, monkeypatch):
-    docs, df, NJ = _source(spark, source, monkeypatch)
+def test_decode(spark, source):
+    docs, df, NJ = _source(spark, source)
     assert _rows(NJ.decode_documents(df)) == decode_reference(docs)
 
 
 @pytest.mark.parametrize("source", SOURCES)
-def test_extract_paths(spark, source, monkeypatch):
-    docs, df, NJ = _source(spark, source, monkeypatch)
+def test_extract_paths(spark, source):
+    docs, df, NJ = _source(spark, source)
     assert _rows(NJ.extract_paths(df)) == extract_reference(docs)
 
 
 @pytest.mark.parametrize("source", SOURCES)
-def test_encode_people(spark, source, monkeypatch):
-    docs, df, NJ = _source(spark, source, monkeypatch)
+def test_encode_people(spark, source):
+    docs, df, NJ = _source(spark, source)
     got = _rows(NJ.encode_people(df))
     assert got == encode_reference(docs)
     # Round trip: decoding the encoded documents gives back the same people.
@@ -141,8 +141,8 @@ def test_encode_people(spark, source, monkeypatch):
 
 
 @pytest.mark.parametrize("source", SOURCES)
-def test_member_texts(spark, source, monkeypatch):
-    docs, df, NJ = _source(spark, source, monkeypatch)
+def test_member_texts(spark, source):
+    docs, df, NJ = _source(spark, source)
     assert _rows(NJ.member_texts(df)) == member_reference(docs)
 
 
