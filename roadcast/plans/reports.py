@@ -50,6 +50,26 @@ def speed_percentiles_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def monitor_speed_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per monitor and UTC week (Monday start): readings, exact median speed, and the change
+    against the monitor's previous week with readings, to spot drifting radars."""
+    from pyspark.sql import Window
+
+    day = utc_date("ts")
+    week = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
+    rows = clean(spark, tables_dir).select("monitor_id", week.alias("week_start"), "speed")
+    med = PR.nearest_rank_percentiles(rows, ["monitor_id", "week_start"], {"p50": 0.5})
+    w = Window.partitionBy("monitor_id").orderBy("week_start")
+    return med.select(
+        "monitor_id",
+        "week_start",
+        "n_readings",
+        "p50",
+        F.lag("week_start").over(w).alias("prev_week_start"),
+        F.lag("p50").over(w).alias("prev_p50"),
+    ).withColumn("p50_change", F.col("p50") - F.col("prev_p50"))
+
+
 def approx_speed_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based hourly median and 85th percentile speed per monitor."""
     rows = clean(spark, tables_dir).select("monitor_id", floor_ts("ts", 3600).alias("hour_ts"), "speed")
@@ -279,3 +299,17 @@ SELECT a.monitor_id, a.speed_class AS from_class, b.speed_class AS to_class, cou
 FROM c a JOIN c b ON a.monitor_id = b.monitor_id AND b.bucket_ts = a.bucket_ts + INTERVAL 1 minute
 GROUP BY ALL
 """
+
+MONITOR_SPEED_DRIFT_SQL = f"""
+WITH {_CLEAN},
+r AS (SELECT monitor_id, date_trunc('week', {_DAY.format('ts')}) AS week_start, speed,
+             row_number() OVER (PARTITION BY monitor_id, date_trunc('week', {_DAY.format('ts')}) ORDER BY speed) AS k,
+             count(*) OVER (PARTITION BY monitor_id, date_trunc('week', {_DAY.format('ts')})) AS n FROM clean),
+m AS (SELECT monitor_id, CAST(week_start AS DATE) AS week_start, max(n)::BIGINT AS n_readings,
+             min(speed) FILTER (WHERE k = ceil(0.5 * n)) AS p50 FROM r GROUP BY ALL)
+SELECT monitor_id, week_start, n_readings, p50,
+       lag(week_start) OVER (PARTITION BY monitor_id ORDER BY week_start) AS prev_week_start,
+       lag(p50) OVER (PARTITION BY monitor_id ORDER BY week_start) AS prev_p50,
+       p50 - lag(p50) OVER (PARTITION BY monitor_id ORDER BY week_start) AS p50_change
+FROM m
+"""

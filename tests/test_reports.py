@@ -25,6 +25,7 @@ CASES = [
     ("network_congestion_timeline", reports.network_congestion_timeline, reports.NETWORK_CONGESTION_TIMELINE_SQL),
     ("top_congested_monitors", reports.top_congested_monitors, reports.TOP_CONGESTED_MONITORS_SQL),
     ("speed_class_transitions", reports.speed_class_transitions, reports.SPEED_CLASS_TRANSITIONS_SQL),
+    ("monitor_speed_drift", reports.monitor_speed_drift, reports.MONITOR_SPEED_DRIFT_SQL),
 ]
 
 
