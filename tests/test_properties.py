@@ -20,6 +20,7 @@ JOBS = [
     reports.monitor_daily_profile,
     reports.time_of_day_profile,
     reports.peak_hour_by_monitor,
+    reports.monitor_speed_drift,
 ]
 
 
