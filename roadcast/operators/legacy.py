@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from roadcast.functions.timecols import utc_date, utc_minute_of_day
 
+# Reasons a dump row cannot be read as a bucket, in the order they are checked.
 BAD_KEY = "bad_key"
 BAD_FIELD = "bad_field"
 BAD_VALUE = "bad_value"
 
+# Where a store row's values come from.
 SOURCE_LEGACY = "legacy"
 SOURCE_STREAM = "stream"
 
