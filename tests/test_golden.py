@@ -152,3 +152,27 @@ def test_command_line_runs_a_job(spark):
     out = tempfile.mkdtemp(prefix="roadcast-cli-") + "/out"
     main(["traffic.hourly_congestion", data_dir("sf0.001"), out])
     assert spark.read.parquet(out).count() > 0 and os.path.isdir(out)
+
+
+def test_json_decode_five_shapes(spark):
+    # Made-up documents for the test.
+    docs = spark.createDataFrame(
+        [
+            ('{"name":"Riven","sex":"female"}', '[{"name":"A","sex":"male"},{"name":"B"}]', '{"a":"x","b":[1,2]}', '[{"k":1},{"k":"v"}]'),
+        ],
+        "obj string, lst string, flat string, maps string",
+    )
+    out = NJ.json_decode(docs, "obj", "struct<name:string,sex:string>")
+    out = NJ.json_decode(out, "lst", "array<struct<name:string,sex:string>>")
+    out = NJ.json_decode(out, "flat", "string_map", "flat_text")
+    out = NJ.json_decode(out, "flat", "value_map", "flat_values")
+    out = NJ.json_decode(out, "maps", "map_list")
+    row = out.select(
+        "obj.name",
+        F.col("lst")[1]["name"].alias("second"),
+        F.col("lst")[1]["sex"].alias("second_sex"),
+        F.col("flat_text")["b"].alias("b_text"),
+        F.to_json(F.col("flat_values")["b"]).alias("b_json"),
+        F.to_json(F.col("maps")[1]["k"]).alias("k_json"),
+    ).first()
+    assert tuple(row) == ("Riven", "B", None, "[1,2]", "[1,2]", '"v"')
