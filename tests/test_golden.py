@@ -176,3 +176,20 @@ def test_json_decode_five_shapes(spark):
         F.to_json(F.col("maps")[1]["k"]).alias("k_json"),
     ).first()
     assert tuple(row) == ("Riven", "B", None, "[1,2]", "[1,2]", '"v"')
+
+
+def test_bounded_broadcast_falls_back_above_the_bound(spark):
+    from roadcast.sources.sizing import bounded_broadcast, is_bounded
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small, big = spark.range(5), spark.range(50)
+        assert is_bounded(small, 5) and not is_bounded(big, 5)
+        joined_small = spark.range(100).join(bounded_broadcast(small, 5), "id")
+        joined_big = spark.range(100).join(bounded_broadcast(big, 5), "id")
+        plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan(joined_small)
+        assert "BroadcastHashJoin" not in plan(joined_big)
+        assert joined_small.count() == 5 and joined_big.count() == 50
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
