@@ -193,3 +193,28 @@ def test_bounded_broadcast_falls_back_above_the_bound(spark):
         assert joined_small.count() == 5 and joined_big.count() == 50
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_blocked_scans_cross_block_boundaries(spark):
+    from roadcast import config
+    from roadcast.operators import quality as QA
+
+    # Made-up records: offsets straddle blocks of 65,536 and skip a whole block.
+    offsets = [65530, 65534, 65535, 65540, 131071, 131072, 262150, 262151, 262155]
+    base = dt.datetime(2026, 3, 2, 8, 0, tzinfo=UTC)
+    times = [0, 600, 100, 700, 50, 800, 10, 900, 30]
+    rows = [("t", 1, o, base + dt.timedelta(seconds=s), "x") for o, s in zip(offsets, times)]
+    rows.append(rows[3])  # an exact repeat
+    msgs = spark.createDataFrame(rows, config.MESSAGE_SCHEMA)
+
+    gaps = sorted((r.gap_start, r.gap_end, r.n_missing) for r in QA.offset_gaps(msgs).collect())
+    want_gaps = [(a + 1, b - 1, b - a - 1) for a, b in zip(offsets, offsets[1:]) if b - a > 1]
+    assert gaps == want_gaps
+
+    late = sorted((r.msg_offset, r.lateness_seconds) for r in QA.late_records(msgs, 60).collect())
+    want_late = []
+    for i, (o, s) in enumerate(zip(offsets, times)):
+        high = max(times[:i], default=None)
+        if high is not None and high - s > 60:
+            want_late.append((o, float(high - s)))
+    assert late == want_late
