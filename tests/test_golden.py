@@ -218,3 +218,19 @@ def test_blocked_scans_cross_block_boundaries(spark):
         if high is not None and high - s > 60:
             want_late.append((o, float(high - s)))
     assert late == want_late
+
+
+def test_activity_gaps_cross_empty_hours(spark):
+    from roadcast.operators import quality as QA
+
+    # Made-up readings of one monitor: a silence spans two empty hours.
+    base = dt.datetime(2026, 3, 2, 8, 0, tzinfo=UTC)
+    minutes = [0, 10, 55, 70, 250, 251, 300]
+    rows = [("0008", base + dt.timedelta(minutes=m), 50) for m in minutes] + [("0009", base, 40)]
+    clean = spark.createDataFrame(rows, "monitor_id string, ts timestamp, speed int")
+    got = sorted(
+        (r.monitor_id, r.gap_minutes)
+        for r in QA.activity_gaps(clean, "2026-03-02 00:00", "2026-03-05 00:00", 30.0).collect()
+    )
+    want = sorted(("0008", float(b - a)) for a, b in zip(minutes, minutes[1:]) if b - a > 30)
+    assert got == want
