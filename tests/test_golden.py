@@ -234,3 +234,30 @@ def test_activity_gaps_cross_empty_hours(spark):
     )
     want = sorted(("0008", float(b - a)) for a, b in zip(minutes, minutes[1:]) if b - a > 30)
     assert got == want
+
+
+def test_stale_model_reasons(spark):
+    from roadcast import config
+    from roadcast.plans.models import stale_targets
+
+    # Made-up registry and weights: one target per reason, plus one healthy target.
+    edges = spark.createDataFrame(
+        [(t, t, 0, 1) for t in ["A", "B", "C", "D", "E", "F"]], "target_id string, monitor_id string, pos int, n_neighbours int"
+    )
+    reg = spark.createDataFrame(
+        [(t, v, f"p/{t}", DAY) for t, v in [("B", "20260304000000"), ("C", "20260304000000"), ("D", "20260304000000"),
+                                             ("E", "20260101000000"), ("F", "20260301000000"), ("F", "20260101000000")]],
+        config.REGISTRY_SCHEMA,
+    )
+    w = [("C", "20260304000000", k, [1.0, 2.0, 3.0]) for k in range(10)]
+    w += [("D", "20260304000000", k, [1.0, 2.0] if k == 4 else [1.0, 2.0, 3.0]) for k in range(11)]
+    w += [(t, v, k, [1.0, 2.0, 3.0]) for t, v in [("E", "20260101000000"), ("F", "20260301000000")] for k in range(11)]
+    weights = spark.createDataFrame(w, config.WEIGHTS_SCHEMA)
+    got = {r.target_id: (r.current_version, r.reason) for r in stale_targets(edges, reg, weights, "2026-03-04 18:00").collect()}
+    assert got == {
+        "A": (None, "no_model"),
+        "B": ("20260304000000", "missing_weights"),
+        "C": ("20260304000000", "shape_mismatch"),
+        "D": ("20260304000000", "shape_mismatch"),
+        "E": ("20260101000000", "stale"),
+    }
