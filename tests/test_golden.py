@@ -261,3 +261,24 @@ def test_stale_model_reasons(spark):
         "D": ("20260304000000", "shape_mismatch"),
         "E": ("20260101000000", "stale"),
     }
+
+
+def test_relation_reasons(spark):
+    from roadcast.operators import relations as REL
+
+    # Made-up neighbour configurations, one target per case.
+    old, new = dt.datetime(2026, 1, 1, tzinfo=UTC), dt.datetime(2026, 2, 1, tzinfo=UTC)
+    rows = [
+        ("OK", ["X", "OK"], new), ("OK", ["X", "OK"], new), ("OK", None, old),
+        ("AMB", ["AMB", "X"], new), ("AMB", ["X", "AMB"], new),
+        ("NUL", None, new), ("EMP", [], new), ("NEL", ["NEL", None], new),
+        ("REP", ["REP", "X", "X"], new), ("MIS", [" MIS", "X"], new),
+    ]
+    rel = spark.createDataFrame(rows, "target_id string, neighbours array<string>, updated_at timestamp")
+    rejected = {r.target_id: (r.reason, r.n_rows) for r in REL.rejected_relations(rel).collect()}
+    assert rejected == {
+        "AMB": ("ambiguous", 2), "NUL": ("null_list", 1), "EMP": ("empty_list", 1),
+        "NEL": ("null_element", 1), "REP": ("repeated_monitor", 1), "MIS": ("target_missing", 1),
+    }
+    edges = sorted((r.target_id, r.monitor_id, r.pos, r.n_neighbours) for r in REL.relation_edges(rel).collect())
+    assert edges == [("OK", "OK", 1, 2), ("OK", "X", 0, 2)]
