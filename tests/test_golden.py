@@ -282,3 +282,33 @@ def test_relation_reasons(spark):
     }
     edges = sorted((r.target_id, r.monitor_id, r.pos, r.n_neighbours) for r in REL.relation_edges(rel).collect())
     assert edges == [("OK", "OK", 1, 2), ("OK", "X", 0, 2)]
+
+
+def test_messages_to_buckets_and_kv(spark):
+    from roadcast import config
+    from roadcast.operators import buckets as BK
+    from roadcast.operators import legacy as L
+    from roadcast.operators import readings as RD
+
+    # Made-up messages around a minute boundary, with odd and bad ones.
+    msgs = [
+        (t(13, 28, 5), '{"monitor_id":"0005","speed":"030"}'),
+        (t(13, 28, 59) + dt.timedelta(milliseconds=999), '{"speed":"045","monitor_id":"0005"}'),
+        (t(13, 29), '{"monitor_id":"0005","speed":"050"}'),
+        (t(13, 29, 10), '{"monitor_id":"0007","speed":"000"}'),
+        (t(13, 29, 20), '{"monitor_id":"0007","speed":15,"lane":"2"}'),
+        (t(13, 29, 30), '{"monitor_id":"0007"}'),
+        (t(13, 29, 31), '{"speed":"040"}'),
+        (t(13, 29, 32), '{"monitor_id":"0007","speed":"4.5"}'),
+        (t(13, 29, 33), "oops"),
+    ]
+    df = spark.createDataFrame([("t", 0, i, ts, v) for i, (ts, v) in enumerate(msgs)], config.MESSAGE_SCHEMA)
+    parsed = {r.msg_offset: (r.monitor_id, r.speed, r.error) for r in RD.parse_readings(df).collect()}
+    assert [parsed[i] for i in range(9)] == [
+        ("0005", 30, None), ("0005", 45, None), ("0005", 50, None), ("0007", 0, None), ("0007", 15, None),
+        ("0007", None, "missing_speed"), (None, None, "missing_monitor_id"), ("0007", None, "bad_speed"),
+        (None, None, "malformed_json"),
+    ]
+    buckets = BK.bucket_speeds(RD.clean_readings(RD.parse_readings(df)))
+    kv = sorted(tuple(r) for r in L.to_kv_layout(buckets).collect())
+    assert kv == [("20180413_0005", "1328", "75_2"), ("20180413_0005", "1329", "50_1"), ("20180413_0007", "1329", "15_2")]
