@@ -312,3 +312,23 @@ def test_messages_to_buckets_and_kv(spark):
     buckets = BK.bucket_speeds(RD.clean_readings(RD.parse_readings(df)))
     kv = sorted(tuple(r) for r in L.to_kv_layout(buckets).collect())
     assert kv == [("20180413_0005", "1328", "75_2"), ("20180413_0005", "1329", "50_1"), ("20180413_0007", "1329", "15_2")]
+
+
+def test_registry_current_version_and_weights(spark):
+    from roadcast import config
+    from roadcast.operators import scoring as SC
+
+    # Made-up registry: a repeated row, and a newest version whose weights were lost.
+    reg = spark.createDataFrame(
+        [("A", "20260101000000", "p/A/1", DAY), ("A", "20260101000000", "p/A/1", DAY), ("A", "20260201000000", "p/A/2", DAY),
+         ("B", "20260101000000", "p/B/1", DAY)],
+        config.REGISTRY_SCHEMA,
+    )
+    weights = spark.createDataFrame(
+        [("A", "20260101000000", k, [1.0]) for k in range(11)] + [("B", "20260101000000", k, [1.0]) for k in range(11)],
+        config.WEIGHTS_SCHEMA,
+    )
+    cur = {r.target_id: (r.current_version, r.path, r.n_versions, r.has_weights) for r in SC.current_model_registry(reg, weights).collect()}
+    assert cur == {"A": ("20260201000000", "p/A/2", 2, False), "B": ("20260101000000", "p/B/1", 1, True)}
+    loaded = {r.target_id for r in SC.load_current_weights(reg, weights).collect()}
+    assert loaded == {"B"}
