@@ -2,11 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roadcast.llm import bpe
+from roadcast.llm.decontamination import benchmark_matches
 from roadcast.llm.ngram_join import similar_documents
+from roadcast.llm.toxicity import learn_insults, score_toxicity
 from roadcast.sources.tables import read_table
 
+#: Documents whose labels are kept for testing have this remainder of crc32(doc_id) by 4.
+HELD_OUT = 2
+#: Texts count as toxic from this score on.
+TOXIC_FROM = 0.3
+
+
+def tokenizer_path() -> str:
+    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def is_held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document's label must not be learned from."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == HELD_OUT, F.lit(False))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, with the share of the item that it holds."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = benchmark_matches(docs, read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.inline("matches"))
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document, and digests of its ids and of the text decoded from them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    decoded = bpe.decode(bpe.encode(docs, tokenizer_path()), tokenizer_path())
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labels is held out for testing."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    insults = learn_insults(docs, read_table(spark, tables_dir, "labels").where(~is_held_out()))
+    scored = score_toxicity(docs, insults, "score")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
 
 def ngram_jaccard_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set size and group of similar documents of every document."""
