@@ -11,6 +11,7 @@ import json
 import re
 import sys
 import unicodedata
+from array import array
 from collections import Counter
 from heapq import heapify, heappop, heappush
 
@@ -25,7 +26,7 @@ from roadcast.llm.transducer import LONGEST_WORD, Lexicon, compile_lexicon
 #: Words in the lexicon, at most.
 LEXICON_WORDS = 200_000
 #: Words whose ids a task keeps at hand, and counts before it passes them on.
-WORDS_AT_HAND = 300_000
+WORDS_AT_HAND = 600_000
 
 #: Letters and numbers of Unicode 16, which the tokenizers know and older Python tables lack.
 LETTERS_16 = (
@@ -80,6 +81,7 @@ class Tokenizer:
         self.first = [vocabulary[c] for c, _ in sorted(byte_of.items(), key=lambda x: x[1])]
         merges = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self.merges = {vocabulary[a] << 32 | vocabulary[b]: (rank << 32 | vocabulary[a + b]) for rank, (a, b) in enumerate(merges)}
+        self.first_pairs = [self.merges.get(a << 32 | b, sys.maxsize) for a in self.first for b in self.first]
         self.special = {x["content"]: x["id"] for x in content["added_tokens"]}
         if any(x["single_word"] or x["lstrip"] or x["rstrip"] for x in content["added_tokens"]):
             raise ValueError(f"{path}: special strings that take in their surroundings aren't supported")
@@ -88,19 +90,22 @@ class Tokenizer:
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a piece: the lowest-ranked pair of neighbours is joined until none is left."""
-        ids, get = [self.first[b] for b in piece], self.merges.get
-        none = sys.maxsize
+        first, first_pairs, get, none = self.first, self.first_pairs, self.merges.get, sys.maxsize
+        ids = [first[b] for b in piece]
         if len(ids) > 400:
             return self._merge_long(ids)
-        pairs = [get(a << 32 | b, none) for a, b in zip(ids, ids[1:], strict=False)]
-        while pairs and (best := min(pairs)) != none:
+        pairs = [first_pairs[a << 8 | b] for a, b in zip(piece, piece[1:], strict=False)]
+        while pairs:
+            best = min(pairs)
+            if best == none:
+                break
             k = pairs.index(best)
-            ids[k : k + 2] = [best & 0xFFFFFFFF]
-            del pairs[k]
+            merged = ids[k] = best & 0xFFFFFFFF
+            del ids[k + 1], pairs[k]
             if k:
-                pairs[k - 1] = get(ids[k - 1] << 32 | ids[k], none)
+                pairs[k - 1] = get(ids[k - 1] << 32 | merged, none)
             if k < len(pairs):
-                pairs[k] = get(ids[k] << 32 | ids[k + 1], none)
+                pairs[k] = get(merged << 32 | ids[k + 1], none)
         return ids
 
     def _merge_long(self, ids: list[int]) -> list[int]:
@@ -135,19 +140,24 @@ class Encoder(dict):
         super().__init__()
         self.tokenizer, self.lexicon = tokenizer, lexicon
         self.split = re.compile(tokenizer.pattern).findall
+        self.marks = {mark: self.pieces(mark) for mark in ",."}
         self.apart = re.compile("(" + "|".join(map(re.escape, sorted(tokenizer.special, key=len, reverse=True))) + ")")
 
     def pieces(self, text: str) -> bytes:
         ids: list[int] = []
         for piece in self.split(text):
             ids += self.tokenizer.merge(piece.encode())
-        return np.array(ids, dtype=np.int32).tobytes()
+        return array("i", ids).tobytes()
 
     def __missing__(self, word: str) -> bytes | None:
         if not word or word[0].isspace() or word[-1].isspace():
             return None
         ids = self.lexicon.get(word.encode()) if self.lexicon else None
-        if ids is None:
+        if ids is None and word.isalpha() and word.isascii():  # one piece
+            ids = array("i", self.tokenizer.merge(b" " + word.encode())).tobytes()
+        elif ids is None and word[-1] in ",." and word[:-1].isalpha():  # the mark is a piece of its own
+            ids = self[word[:-1]] + self.marks[word[-1]]
+        elif ids is None:
             ids = self.pieces(" " + word)
         if len(self) >= WORDS_AT_HAND:
             self.clear()

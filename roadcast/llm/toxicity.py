@@ -69,13 +69,17 @@ class Transducer:
 def clause_grammar() -> Transducer:
     """The composition of the five transducers."""
     insult = Transducer({(0, INSULT): (1, 0.95), (1, INSULT): (1, 1.0)})  # another insult in the clause weighs fully
-    threat = Transducer({(0, THREAT): (1, 0.3), (1, TARGET): (0, 1.0), (1, THREAT): (1, 0.3)})
-    target = Transducer({(0, TARGET): (1, 1.0), (0, INSULT): (0, 0.95), (0, THREAT): (0, 0.5), (1, THREAT): (1, 2.0)})
+    # A threat counts in full at the target that follows it; a target without a threat counts for nothing.
+    threat = Transducer({(0, THREAT): (1, 0.15), (0, TARGET): (0, 0.0), (1, THREAT): (1, 0.15), (1, TARGET): (0, 1.0)})
+    target = Transducer({(0, TARGET): (1, 1.0), (0, INSULT): (0, 0.95)})
+    # Negation reaches the next two words, and from a threat on to its target.
     negation = Transducer(
-        {(0, NEGATION): (2, 1.0), (1, NEGATION): (2, 1.0), (2, INSULT): (0, 0.4), (2, THREAT): (0, 0.4), (2, OTHER): (1, 1.0)}
-        | {(1, INSULT): (0, 0.4), (1, THREAT): (0, 0.4), (1, OTHER): (0, 1.0), (1, TARGET): (0, 1.0), (2, TARGET): (1, 1.0)}
+        {(s, NEGATION): (2, 1.0) for s in range(4)}
+        | {(s, INSULT): (0, 0.4) for s in (1, 2)}
+        | {(s, THREAT): (3, 0.4) for s in (1, 2)}
+        | {(2, OTHER): (1, 1.0), (1, OTHER): (0, 1.0), (2, TARGET): (1, 1.0), (1, TARGET): (0, 1.0), (3, TARGET): (0, 0.4)}
     )
-    reported = Transducer({(0, REPORT): (1, 1.0), (1, INSULT): (1, 0.5), (1, THREAT): (1, 0.5)})
+    reported = Transducer({(0, REPORT): (1, 1.0)} | {(1, x): (1, 0.5) for x in (INSULT, THREAT, TARGET)})
     return reduce(Transducer.compose, (insult, threat, target, negation, reported))
 
 
@@ -98,8 +102,8 @@ class Scorer:
         for word in WORD.findall(text):
             symbol = self.symbols.get(word, OTHER)
             state, factor = self.arcs[state, symbol]
-            if symbol in (INSULT, THREAT):
-                clean *= 1 - min(0.99, factor * self.weights[word])
+            if symbol in (INSULT, THREAT, TARGET):
+                clean *= 1 - min(0.99, factor * self.weights.get(word, 0.9))
         return clean
 
     def score(self, text: str) -> float:

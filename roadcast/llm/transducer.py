@@ -18,11 +18,11 @@ LONGEST_WORD = 64
 def compile_lexicon(ids_of: dict[bytes, bytes]) -> bytes:
     """Pack words with their ids (each word's ids as 4-byte integers in one string)."""
     words = sorted(w for w in ids_of if len(w) <= LONGEST_WORD)
-    numbers: dict[tuple, int] = {}
-    states: list[tuple] = []
+    packed_states: dict[tuple, int] = {}
+    labels, targets, skips = bytearray(), array("q"), array("i")
 
     def state(low: int, high: int, depth: int) -> int:
-        """Number of the state reached by the first ``depth`` bytes of words low to high."""
+        """The state reached by the first ``depth`` bytes of words low to high: its first arc, their number and whether a word ends."""
         final = low < high and len(words[low]) == depth
         start, arcs = low, []
         low += final
@@ -33,25 +33,20 @@ def compile_lexicon(ids_of: dict[bytes, bytes]) -> bytes:
             arcs.append((label, state(low, end, depth + 1), low - start))
             low = end
         key = final, tuple(arcs)
-        if key not in numbers:
-            numbers[key] = len(states)
-            states.append(key)
-        return numbers[key]
+        if key not in packed_states:
+            packed_states[key] = len(labels) << 10 | len(arcs) << 1 | final
+            for label, target, skip in arcs:
+                labels.append(label)
+                targets.append(target)
+                skips.append(skip)
+        return packed_states[key]
 
-    root = state(0, len(words), 0)
-    first, labels, targets, skips = array("i", [0]), bytearray(), array("i"), array("i")
-    for _, arcs in states:
-        for label, target, skip in arcs:
-            labels.append(label)
-            targets.append(target)
-            skips.append(skip)
-        first.append(len(labels))
+    root = array("q", [state(0, len(words), 0)])
     ends = array("i", [0])
     for word in words:
         ends.append(ends[-1] + len(ids_of[word]))
-    finals = bytes(final for final, _ in states)
-    parts = [first.tobytes(), targets.tobytes(), skips.tobytes(), ends.tobytes(), b"".join(ids_of[w] for w in words), finals, bytes(labels)]
-    return array("i", [root, *map(len, parts)]).tobytes() + b"".join(parts)
+    parts = [root.tobytes(), targets.tobytes(), skips.tobytes(), ends.tobytes(), b"".join(ids_of[w] for w in words), bytes(labels)]
+    return array("q", map(len, parts)).tobytes() + b"".join(parts)
 
 
 class Lexicon:
@@ -63,22 +58,22 @@ class Lexicon:
             file.flush()
             self._map = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
         view = memoryview(self._map)
-        self._root, *sizes = view[:32].cast("i")
-        at, parts = 32, []
-        for size in sizes:
+        at, parts = 48, []
+        for size in view[:48].cast("q"):
             parts.append(view[at : at + size])
             at += size
-        self._first, self._targets, self._skips, self._ends = (p.cast("i") for p in parts[:4])
-        self._ids, self._finals = parts[4:6]
-        self._labels = at - sizes[-1]
+        self._root, self._targets, self._skips, self._ends = (p.cast(k) for p, k in zip(parts, "qqii", strict=False))
+        self._ids, self._labels = parts[4], at - len(parts[5])
 
     def get(self, word: bytes) -> bytes | None:
         """The packed ids of a word, or None if the lexicon lacks it."""
-        state, number, find, labels = self._root, 0, self._map.find, self._labels
+        state, number = self._root[0], 0
+        find, labels, targets, skips = self._map.find, self._labels, self._targets, self._skips
         for k in range(len(word)):
-            arc = find(word[k : k + 1], labels + self._first[state], labels + self._first[state + 1]) - labels
+            first = labels + (state >> 10)
+            arc = find(word[k : k + 1], first, first + (state >> 1 & 511))
             if arc < 0:
                 return None
-            number += self._skips[arc]
-            state = self._targets[arc]
-        return bytes(self._ids[self._ends[number] : self._ends[number + 1]]) if self._finals[state] else None
+            number += skips[arc - labels]
+            state = targets[arc - labels]
+        return bytes(self._ids[self._ends[number] : self._ends[number + 1]]) if state & 1 else None
