@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A small table of links is read by few tasks, which saves most of a pass.
+LINKS_PER_TASK = 500_000
+
 
 def _smallest_neighbour(links: DataFrame) -> DataFrame:
     """(node, root): the smallest of a node and its neighbours."""
@@ -25,6 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     links = links.where("a > b").distinct().checkpoint()
+    links = links.coalesce(1 + links.count() // LINKS_PER_TASK)
     seen = None
     while True:
         both = links.union(links.select("b", "a"))
@@ -34,6 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(low, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
         links = small.union(low.select("a", "root")).where("a > b").distinct().checkpoint()
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        links = links.coalesce(1 + state[0] // LINKS_PER_TASK)
         if state == seen:
             break
         seen = state

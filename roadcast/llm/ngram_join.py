@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcast.llm.components import connected_components
-from roadcast.llm.shingles import distinct, mix, shingle_sets
+from roadcast.llm.frequent import most_frequent
+from roadcast.llm.shingles import mix, shingle_sets
 from roadcast.sources.workspace import fresh_path
 
 #: Shingles of this many occurrences are counted together to find the common ones.
@@ -37,10 +38,12 @@ KNOWN_COMMON = 500_000
 MOST_LIGHT = 14
 #: Cost of comparing two sets, in written keys.
 COMPARE_COST = 40
-#: Groups of lists are thinned out by comparing with one member each until all remaining
-#: pairs are at most so many times the list entries.
-PAIRS_PER_ENTRY = 20
-#: Members compared with one centre in a task.
+#: The sets of longer lists are compared as a crowd.
+LONG_LIST = 50
+#: For each so many shingles of a set, one more goes into the lists than a single meeting needs.
+#: Linked sets then meet that much more often, and chance meetings drop out uncompared.
+SPARE = 25
+#: Sets of one group that are sent to a task together.
 MEMBERS = 500
 
 
@@ -62,8 +65,8 @@ class Threshold:
         return range(-(-self.part * n // self.whole), self.whole * n // self.part + 1)
 
     def prefix(self, n: int) -> int:
-        """Elements of a set of size ``n``, in any common order, of which a linked set holds one."""
-        return n - -(-self.part * n // self.whole) + 1
+        """Elements of a set of size ``n``, in any common order, of which linked sets share 1 + (smaller size // SPARE)."""
+        return min(n, n - -(-self.part * n // self.whole) + 1 + n // SPARE)
 
     def subsets(self, n: int) -> int:
         return sum(comb(n, self.shared(n, m)) for m in self.partners(n))
@@ -192,13 +195,13 @@ def _subset_links(keys: DataFrame) -> DataFrame:
     return members.join(ends.select("key", "b"), "key").select(F.col("set_id").alias("a"), "b")
 
 
-def compare_sets(pairs: DataFrame, texts: DataFrame, threshold: Threshold) -> DataFrame:
-    """``pairs`` (a, b) with ``linked``: whether the sets of the two texts reach the threshold.
+def _compare_pairs(pairs: DataFrame, texts: DataFrame, threshold: Threshold) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets reach the threshold.
 
-    Every ``b`` is sent to the tasks that hold its ``a``s, at most ``MEMBERS`` of them together.
+    Every ``b`` is sent to the tasks that hold its ``a``s, some ``MEMBERS`` of them together.
     """
-    crowd = F.ceil(F.count("*").over(Window.partitionBy("b")) / MEMBERS)
-    dealt = pairs.select("a", "b", F.pmod(F.xxhash64("a"), crowd).alias("part"))
+    sizes = pairs.groupBy("b").agg(F.ceil(F.count("*") / MEMBERS).alias("parts"))
+    dealt = pairs.join(sizes, "b").select("b", F.pmod(F.xxhash64("a"), "parts").alias("part"), "a")
     wanted = dealt.select("b", "part", F.col("a").alias("set_id"), F.lit(1).alias("turn")).union(
         dealt.select("b", "part", "b", F.lit(0)).distinct()
     )
@@ -213,18 +216,65 @@ def compare_sets(pairs: DataFrame, texts: DataFrame, threshold: Threshold) -> Da
             for k, values in enumerate(shingle_sets(batch.column(4))):
                 if turn[k] == 0:
                     centre = values
-                else:
-                    shared = len(np.intersect1d(centre, values, assume_unique=True))
-                    out.append((a[k], b[k], threshold.linked(shared, len(centre), len(values))))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([x[k] for x in out], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.bool_()))], ["a", "b", "linked"]
-            )
+                elif threshold.linked(len(np.intersect1d(centre, values, assume_unique=True)), len(centre), len(values)):
+                    out.append((a[k], b[k]))
+            yield _links(out)
+
+    return rows.mapInArrow(compare, "a long, b long")
 
-    return rows.mapInArrow(compare, "a long, b long, linked boolean")
 
+def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-def _named_texts(texts: DataFrame) -> DataFrame:
-    """(set_id, text) of every text with words; repeats in a batch are left out."""
+
+def _compare_crowds(crowds: DataFrame, texts: DataFrame, threshold: Threshold) -> DataFrame:
+    """Links between the sets of each crowd (set_id, crowd), as many as connect them.
+
+    A crowd is dealt into parts of some ``MEMBERS`` sets; every two parts meet in one group.
+    """
+    sizes = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("parts"))
+    dealt = crowds.join(sizes, "crowd").withColumn("own", F.pmod(F.xxhash64("set_id"), "parts").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dealt = dealt.select("crowd", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id")
+    rows = dealt.join(texts, "set_id").select("crowd", "i", "j", "set_id", "text").repartition("crowd", "i", "j").sortWithinPartitions("crowd", "i", "j")
+
+    def compare(batches):
+        group, names, sets = None, [], []
+        for batch in batches:
+            keys = zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True)
+            for key, name, values in zip(keys, batch.column(3).to_pylist(), shingle_sets(batch.column(4)), strict=True):
+                if key != group:
+                    yield _links(connecting_links(names, sets, threshold))
+                    group, names, sets = key, [], []
+                names.append(name)
+                sets.append(values)
+        yield _links(connecting_links(names, sets, threshold))
+
+    return rows.mapInArrow(compare, "a long, b long")
+
+
+def connecting_links(names: list[int], sets: list[np.ndarray], threshold: Threshold) -> list[tuple[int, int]]:
+    """Links among ``sets``, compared all with all, that suffice to connect what is linked."""
+    if len(sets) < 2:
+        return []
+    sizes = np.array([len(s) for s in sets])
+    values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(values, kind="stable")
+    values, owners, label, links = values[order], owners[order], np.arange(len(sets)), []
+    for k, own in enumerate(sets):
+        start, end = np.searchsorted(values, own), np.searchsorted(values, own, side="right")
+        count = end - start
+        at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+        shared = np.bincount(owners[at], minlength=len(sets))
+        linked = np.flatnonzero((threshold.whole * shared >= threshold.part * (sizes + len(own) - shared)) & (label != label[k]))
+        found, first = np.unique(label[linked], return_index=True)
+        links += [(names[k], names[x]) for x in linked[first]]
+        label[np.isin(label, found)] = label[k]
+    return links
+
+
+def _named_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(set_id, text), one text for each of the ``wanted`` sets."""
 
     def rows(batches):
         for batch in batches:
@@ -234,10 +284,14 @@ def _named_texts(texts: DataFrame) -> DataFrame:
                 [pa.array(list(first), pa.int64()), batch.column(0).take(pa.array(list(first.values()), pa.int64())).cast(pa.string())], ["set_id", "text"]
             )
 
-    return texts.mapInArrow(rows, "set_id long, text string")
+    few = wanted.count() <= MOST_SENT
+    named = texts.mapInArrow(rows, "set_id long, text string").join(F.broadcast(wanted) if few else wanted, "set_id", "left_semi")
+    path = fresh_path(texts.sparkSession, "compared-texts")
+    named.dropDuplicates(["set_id"]).write.parquet(path)
+    return texts.sparkSession.read.parquet(path)
 
 
-#: Sets to compare are sent to all tasks up to this number (8 bytes each).
+#: Sets to compare are named to all tasks up to this number (8 bytes each); more are joined by a shuffle.
 MOST_SENT = 1_000_000
 
 
@@ -255,12 +309,12 @@ def similar_documents(docs: DataFrame, part: int = 4, whole: int = 5) -> DataFra
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     survey = docs.select("text").mapInArrow(_survey, "size long, shingle long, sets long, met long")
     survey = survey.groupBy("size", "shingle").agg(F.sum("sets").alias("sets"), F.sum("met").alias("met"))
-    survey = survey.orderBy(F.col("size").desc(), F.col("sets").desc()).limit(KNOWN_COMMON).toArrow()
-    is_size = np.asarray(survey["size"]) > 0
-    known, counts = np.asarray(survey["shingle"])[~is_size].view(np.uint64), np.asarray(survey["sets"])[~is_size]
+    survey = survey.checkpoint()
+    shingles = most_frequent(survey.where("size = 0"), "sets", KNOWN_COMMON).select("shingle", "sets").toArrow()
+    known, counts = np.asarray(shingles["shingle"]).view(np.uint64), np.asarray(shingles["sets"])
     order = np.argsort(known)
     common = spark.sparkContext.broadcast((known[order], counts[order]))
-    sizes = {r["size"]: (r["sets"], r["met"]) for r in survey.filter(pa.array(is_size)).to_pylist()}
+    sizes = {r["size"]: (r["sets"], r["met"]) for r in survey.where("size > 0").collect()}
     boundary = light_boundary(sizes, threshold)
 
     path = fresh_path(spark, "shingle-keys")
@@ -269,11 +323,9 @@ def similar_documents(docs: DataFrame, part: int = 4, whole: int = 5) -> DataFra
 
     by_key = Window.partitionBy("token")
     entries = keys.select(F.explode("tokens").alias("token"), "set_id", "n_shingles")
-    entries = entries.withColumn("low", F.min("set_id").over(by_key)).withColumn("high", F.max("set_id").over(by_key))
-    entries = entries.where("low < high").select("token", "set_id", "n_shingles").distinct().checkpoint()
+    entries = entries.withColumn("length", F.count("*").over(by_key)).where("length > 1").distinct().checkpoint()
 
-    links = _subset_links(keys).checkpoint()
-    links = _list_links(entries, links, docs.select("text"), threshold)
+    links = _subset_links(keys).union(_list_links(entries, docs.select("text"), threshold))
     roots = connected_components(links).withColumnRenamed("node", "set_id")
 
     named = keys.select("id", "set_id", "n_shingles")
@@ -285,42 +337,26 @@ def similar_documents(docs: DataFrame, part: int = 4, whole: int = 5) -> DataFra
     )
 
 
-def _list_links(entries: DataFrame, links: DataFrame, texts: DataFrame, threshold: Threshold) -> DataFrame:
-    """``links`` and those between sets that meet in an inverted list, up to connection.
+def _list_links(entries: DataFrame, texts: DataFrame, threshold: Threshold) -> DataFrame:
+    """Links between the sets that meet in inverted lists, up to connection.
 
-    Where a list holds many sets, all are first compared with one of them, which joins large
-    groups of near copies. Then only sets of a list that are still in different groups are
-    compared. Pairs within a group aren't: they cannot change it.
+    Sets of short lists are paired off, and compared if they meet in as many lists as linked
+    sets must. The sets of long lists are near copies for the most part, in about the same
+    company in list after list: those that such lists connect form a crowd, which is compared
+    once as a whole instead of list by list.
     """
-    spark = entries.sparkSession
-    wanted = entries.select("set_id").distinct()
-    named = _named_texts(texts)
-    few = wanted.count() <= MOST_SENT
-    path = fresh_path(spark, "listed-texts")
-    named.join(F.broadcast(wanted) if few else wanted, "set_id", "left_semi").dropDuplicates(["set_id"]).write.parquet(path)
-    texts = spark.read.parquet(path)
-    size, tested, turn = entries.count(), None, 0
-    while True:
-        roots = connected_components(links)
-        lists = entries.join(roots, F.col("set_id") == F.col("node"), "left").select("token", "set_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
-        open_lists = lists.groupBy("token", "root").count().groupBy("token").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("inside"))
-        open_lists = open_lists.where("n * n > inside").checkpoint()
-        pairs_left = open_lists.agg(F.sum(F.expr("(n * n - inside) / 2"))).first()[0] or 0
-        last = pairs_left <= PAIRS_PER_ENTRY * size or turn == 6
-        lists = lists.join(open_lists.select("token"), "token", "left_semi")
-        if last:
-            other = lists.select("token", F.col("set_id").alias("b"), F.col("n_shingles").alias("m"), F.col("root").alias("other"))
-            pairs = lists.join(other, "token").where("root < other")
-        else:
-            centre = lists.groupBy("token").agg(F.min_by(F.struct(F.col("set_id").alias("b"), F.col("n_shingles").alias("m"), F.col("root").alias("other")), F.xxhash64("set_id", F.lit(turn))).alias("c"))
-            pairs = lists.join(centre.select("token", "c.*"), "token").where("root != other")
-        near = f"{threshold.whole} * least(n_shingles, m) >= {threshold.part} * greatest(n_shingles, m)"
-        pairs = pairs.where(near).select(F.col("set_id").alias("a"), "b").distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        found = compare_sets(pairs, texts, threshold).checkpoint()
-        links = links.union(found.where("linked").select("a", "b"))
-        if last:
-            return links
-        tested = found.select("a", "b") if tested is None else tested.union(found.select("a", "b"))
-        turn += 1
+    long_lists = entries.where(F.col("length") > LONG_LIST)
+    lowest = long_lists.groupBy("token").agg(F.min("set_id").alias("b"))
+    crowds = connected_components(long_lists.join(lowest, "token").select(F.col("set_id").alias("a"), "b"))
+    crowds = crowds.select(F.col("node").alias("set_id"), F.col("root").alias("crowd"))
+
+    short = entries.where(F.col("length") <= LONG_LIST).join(crowds, "set_id", "left").select("token", "set_id", "n_shingles", "crowd")
+    other = short.select("token", F.col("set_id").alias("b"), F.col("n_shingles").alias("m"), F.col("crowd").alias("other"))
+    pairs = short.join(other, "token").where("set_id > b and not coalesce(crowd = other, false)")
+    pairs = pairs.where(f"{threshold.whole} * least(n_shingles, m) >= {threshold.part} * greatest(n_shingles, m)")
+    pairs = pairs.groupBy(F.col("set_id").alias("a"), "b").agg(F.count("*").alias("met"), F.min(F.least("n_shingles", "m")).alias("least"))
+    pairs = pairs.where(f"met >= 1 + least div {SPARE}").select("a", "b").checkpoint()
+
+    wanted = crowds.select("set_id").union(pairs.select("a")).union(pairs.select("b")).distinct()
+    texts = _named_texts(texts, wanted)
+    return _compare_pairs(pairs, texts, threshold).union(_compare_crowds(crowds, texts, threshold))

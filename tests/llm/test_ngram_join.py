@@ -49,8 +49,8 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     check(spark, made_up_rows(1))
 
 
-def test_groups_with_lists_thinned_and_every_boundary(spark, monkeypatch):
-    monkeypatch.setattr(ngram_join, "PAIRS_PER_ENTRY", 0)
+def test_groups_with_crowds_in_parts_and_a_fixed_boundary(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "LONG_LIST", 4)
     monkeypatch.setattr(ngram_join, "MEMBERS", 7)
     monkeypatch.setattr(ngram_join, "light_boundary", lambda *_: 10)
     check(spark, made_up_rows(2))
