@@ -8,15 +8,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.llm import bpe
+from roadcast.llm.chat_format import format_conversations, parse_turns, unescape
 from roadcast.llm.decontamination import benchmark_matches
 from roadcast.llm.ngram_join import similar_documents
+from roadcast.llm.page_text import extract_pages
+from roadcast.llm.secret_scan import FORMS, find_secrets
+from roadcast.llm.sharding import assign_shards
 from roadcast.llm.toxicity import learn_insults, score_toxicity
+from roadcast.llm.url_filter import Rules, judge_urls
+from roadcast.llm.vector_search import top_matches
 from roadcast.sources.tables import read_table
+from roadcast.sources.workspace import fresh_path
 
 #: Documents whose labels are kept for testing have this remainder of crc32(doc_id) by 4.
 HELD_OUT = 2
 #: Texts count as toxic from this score on.
 TOXIC_FROM = 0.3
+SHARDS = 24
+URL_RULES: Rules = [
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+]
 
 
 def tokenizer_path() -> str:
@@ -59,3 +74,70 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ngram_jaccard_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set size and group of similar documents of every document."""
     return similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, rule and verdict of every page's url; page titles tell which words hosts are made of."""
+    pages = read_table(spark, tables_dir, "pages")
+    titles = pages.select(F.regexp_extract("html", "<title>([^<]*)", 1))
+    return judge_urls(pages, titles, URL_RULES).drop("tokens")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and place of every document, shards being near equal in bytes."""
+    placed = assign_shards(read_table(spark, tables_dir, "documents"), fresh_path(spark, "slot-map"), SHARDS)
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("place").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+        "map_version",
+    )
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page and its length in code points."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return extract_pages(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return top_matches(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the known forms, a digest of their spans, and all spans."""
+    found = find_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "secrets")
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("secrets", _is_kind(kind))).cast("long").alias(f"n_{kind}") for kind in FORMS]
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select("doc_id", *counts, F.sha2(written(known), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
+
+
+def _is_kind(kind: str):
+    return lambda span: span["kind"] == kind
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of every conversation as read back from its formatted text, and of what a model learns from it."""
+    formatted = format_conversations(conversations).withColumn("turns", parse_turns(F.col("formatted")))
+    learned = F.transform("loss_spans", lambda s: unescape(F.substring("formatted", s["start"] + 1, s["end"] - s["start"])))
+    formatted = formatted.withColumn("learned", F.array_join(learned, ""))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return formatted.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(turns, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
