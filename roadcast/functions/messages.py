@@ -35,12 +35,17 @@ def parse_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     text inside every branch of the error cascade.
     """
     value = F.col(value_col)
-    staged = messages.withColumn("_doc", F.try_parse_json(value)).withColumn(
-        "_is_obj", F.col("_doc").isNotNull() & value.rlike(r"^[ \t\r\n]*\{")
+    # The last of repeated member names counts.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # As the first of two elements, so that text after the object isn't overlooked.
+    staged = messages.withColumn("_pair", F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]"))))
+    staged = staged.withColumn("_doc", F.try_variant_get("_pair", "$[0]", "variant")).withColumn(
+        "_is_obj",
+        F.col("_doc").isNotNull() & F.try_variant_get("_pair", "$[2]", "variant").isNull() & value.rlike(r"^[ \t\r\n]*\{"),
     )
     staged = staged.withColumn("_mid", F.try_variant_get("_doc", "$.monitor_id", "variant")).withColumn(
         "_spd", F.try_variant_get("_doc", "$.speed", "variant")
-    ).drop("_doc")
+    ).drop("_doc", "_pair")
     staged = staged.select(
         "*",
         F.schema_of_variant("_mid").alias("_mid_type"),
@@ -48,7 +53,7 @@ def parse_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
         F.try_variant_get("_spd", "$", "string").alias("_spd_text"),
         F.try_variant_get("_spd", "$", "long").alias("_spd_long"),
     )
-    from_string = F.when(F.col("_spd_text").rlike(r"^[0-9]+$"), F.col("_spd_text").try_cast("int"))
+    from_string = F.when(F.col("_spd_text").rlike(r"^[0-9]+\z"), F.col("_spd_text").try_cast("int"))
     from_number = F.when((F.col("_spd_long") >= 0) & (F.col("_spd_long") <= INT_MAX), F.col("_spd_long").cast("int"))
     staged = staged.withColumn(
         "_speed",

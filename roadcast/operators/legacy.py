@@ -26,8 +26,8 @@ def _parsed_kv(kv: DataFrame) -> DataFrame:
     day = F.try_to_date(F.substring("key", 1, 8), "yyyyMMdd")
     hh = F.substring("field", 1, 2).try_cast("int")
     mm = F.substring("field", 3, 2).try_cast("int")
-    field_ok = F.col("field").rlike(r"^[0-9]{4}$") & (hh <= 23) & (mm <= 59)
-    value_ok = F.col("value").rlike(r"^[0-9]+_[0-9]+$")
+    field_ok = F.col("field").rlike(r"^[0-9]{4}\z") & (hh <= 23) & (mm <= 59)
+    value_ok = F.col("value").rlike(r"^[0-9]+_[0-9]+\z")
     speed_sum = F.split("value", "_").getItem(0).try_cast("long")
     vehicle_count = F.split("value", "_").getItem(1).try_cast("long")
     reason: Column = (

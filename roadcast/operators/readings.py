@@ -64,7 +64,7 @@ def events_as_readings(events: DataFrame, session_time_zone: str) -> DataFrame:
     )
     return (
         events.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull() & F.col("value").isNotNull())
-        .where(F.col("user_id") >= 0)
+        .where((F.col("user_id") >= 0) & ~F.isnan("value"))
         .select(
             ts.alias("ts"),
             F.format_string("%04d", F.pmod(F.col("user_id"), F.lit(20)) + 1).alias("monitor_id"),

@@ -262,15 +262,22 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     return read_keyed(spark, path, PREDICTIONS_SCHEMA).drop("day")
 
 
-def predict_congestion(spark: SparkSession, tables_dir: str, predictions_path: str | None = None) -> DataFrame:
+def predict_congestion(
+    spark: SparkSession, tables_dir: str, predictions_path: str | None = None, model_root: str | None = None
+) -> DataFrame:
     """Next-minute speed class and verdict for every forecast request, from current models.
 
     The forecasts are upserted into the predictions table (a fresh one under the work
-    folder unless ``predictions_path`` is given) and the table is returned.
+    folder unless ``predictions_path`` is given) and the table is returned. Models come from
+    the input tables, or from the ``model_root`` that a training job wrote.
     """
-    registry = registry_table(spark, tables_dir)
+    registry, models = registry_table(spark, tables_dir), None
+    if model_root:
+        registry = spark.read.schema(config.REGISTRY_SCHEMA).parquet(f"{model_root}/model_registry")
+        weights = spark.read.schema(config.WEIGHTS_SCHEMA).parquet(f"{model_root}/model_weights")
+        models = materialize_small(SC.packed_models(SC.load_current_weights(registry, weights)))
     versions = SC.current_versions(registry).select("target_id", F.col("version").alias("reg_version"))
-    scored = predictions(spark, tables_dir, current_models(spark, tables_dir)).drop("version")
+    scored = predictions(spark, tables_dir, models or current_models(spark, tables_dir)).drop("version")
     scored = scored.join(bounded_broadcast(versions), "target_id", "left").withColumnRenamed("reg_version", "version")
     path = predictions_path or fresh_path(spark, "predictions")
     upsert_predictions(spark, forecast_rows(scored), path)

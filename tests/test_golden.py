@@ -332,3 +332,20 @@ def test_registry_current_version_and_weights(spark):
     assert cur == {"A": ("20260201000000", "p/A/2", 2, False), "B": ("20260101000000", "p/B/1", 1, True)}
     loaded = {r.target_id for r in SC.load_current_weights(reg, weights).collect()}
     assert loaded == {"B"}
+
+
+def test_messages_follow_json_strictly(spark):
+    """Made-up messages on the edges of the format."""
+    from roadcast.functions.messages import parse_messages
+
+    cases = [
+        ('{"monitor_id":"0005","speed":"050"}', "0005", 50, None),
+        ('{"monitor_id":"0005","speed":"050","lane":1,"lane":2}', "0005", 50, None),
+        ('{"monitor_id":"0001","monitor_id":"0005","speed":"050"}', "0005", 50, None),
+        ('{"monitor_id":"0005","speed":"050"} x', None, None, "malformed_json"),
+        ('{"monitor_id":"0005","speed":"050"},{}', None, None, "malformed_json"),
+        ('{"monitor_id":"0005","speed":"050\\n"}', "0005", None, "bad_speed"),
+        ("", None, None, "malformed_json"),
+    ]
+    rows = parse_messages(spark.createDataFrame([(k, c[0]) for k, c in enumerate(cases)], "k int, value string")).collect()
+    assert [(r.monitor_id, r.speed, r.error) for r in sorted(rows, key=lambda r: r.k)] == [c[1:] for c in cases]
