@@ -26,7 +26,7 @@ from roadcast.llm.transducer import LONGEST_WORD, Lexicon, compile_lexicon
 #: Words in the lexicon, at most.
 LEXICON_WORDS = 200_000
 #: Words whose ids a task keeps at hand, and counts before it passes them on.
-WORDS_AT_HAND = 600_000
+WORDS_AT_HAND = 400_000
 
 #: Letters and numbers of Unicode 16, which the tokenizers know and older Python tables lack.
 LETTERS_16 = (

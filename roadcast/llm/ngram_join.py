@@ -30,7 +30,7 @@ from roadcast.llm.shingles import mix, shingle_sets
 from roadcast.sources.workspace import fresh_path
 
 #: Shingles of this many occurrences are counted together to find the common ones.
-BLOCK = 4_000_000
+BLOCK = 2_000_000
 #: So many of the most common shingles are known to all tasks. The number only shapes the
 #: order in which shingles enter the lists, never the result.
 KNOWN_COMMON = 500_000
@@ -97,8 +97,10 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that repeat in a block of different texts, and what small sets would scan."""
 
     def rows(block: list[np.ndarray]) -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(block), return_counts=True)
-        values, counts = values[counts > 1], counts[counts > 1]
+        values = np.concatenate(block)
+        values.sort()
+        values, counts = np.unique(values[1:][values[1:] == values[:-1]], return_counts=True)
+        counts += 1
         small = [x for x in block if 0 < len(x) <= MOST_LIGHT]
         sizes = np.array([len(x) for x in small], dtype=np.int64)
         met = np.array([np.isin(x, values).sum() for x in small], dtype=np.int64)
