@@ -21,6 +21,12 @@ from roadcast.sources.workspace import fresh_path
 
 #: Ids told to all tasks at most (8 bytes each); more are joined by a shuffle.
 MOST_SENT = 2_000_000
+#: Documents handed to Python at a time; they can be long, so fewer than Spark's usual 10,000.
+BATCH_ROWS = "2000"
+
+
+def _batch_rows(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 
 def _small(ids: DataFrame) -> DataFrame:
@@ -29,6 +35,7 @@ def _small(ids: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the limit."""
+    _batch_rows(spark)
     insults = learn_insults(docs, read_table(spark, tables_dir, "labels").where(~is_held_out()))
     return score_toxicity(docs, insults, "_toxicity").where(F.col("_toxicity") < TOXIC_FROM).drop("_toxicity")
 
@@ -39,6 +46,7 @@ def drop_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     Repeated rows of one id and text become one. Rows without an id can't be told apart by it
     and stay, one for each text.
     """
+    _batch_rows(spark)
     groups = similar_documents(docs).checkpoint()
     gone = groups.where("doc_id != component_id").select("doc_id").distinct()
     repeated = groups.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id")
@@ -50,6 +58,7 @@ def drop_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
+    _batch_rows(spark)
     found = benchmark_matches(docs, read_table(spark, tables_dir, "benchmark"), matches="_matches")
     return found.where(F.size("_matches") == 0).drop("_matches")
 
@@ -63,6 +72,7 @@ def mask_document_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, their number, and the digest of the text that they decode to."""
+    _batch_rows(spark)
     encoded = bpe.decode(bpe.encode(docs, tokenizer_path()), tokenizer_path())
     return encoded.withColumn("n_tokens", F.size("ids")).withColumn("text_sha256", F.sha2("text", 256)).drop("text")
 
