@@ -134,15 +134,23 @@ class Encoder(dict):
     A space stands alone or before other white space only where a word is empty or has white
     space at an end. Such a word has no ids of its own: the piece at that place reaches
     beyond it, and the text is split as a whole.
+
+    An encoder is sent to tasks without its words; a worker process keeps them from task to
+    task. When there are too many, those not used again since the last such time are dropped.
     """
 
-    def __init__(self, tokenizer: Tokenizer, lexicon: Lexicon | None):
+    def __init__(self, tokenizer: Tokenizer, lexicon: bytes | None):
         super().__init__()
-        self.tokenizer, self.lexicon = tokenizer, lexicon
+        self.tokenizer, self.packed = tokenizer, lexicon
+        self.lexicon = Lexicon(lexicon) if lexicon else None
+        self.older: dict[str, bytes] = {}
         self.split = re.compile(tokenizer.pattern).findall
         self.marks = {mark: self.pieces(mark) for mark in ",."}
         self.apart = re.compile("(" + "|".join(map(re.escape, sorted(tokenizer.special, key=len, reverse=True))) + ")")
 
+    def __reduce__(self):
+        return Encoder, (self.tokenizer, self.packed)
+
     def pieces(self, text: str) -> bytes:
         ids: list[int] = []
         for piece in self.split(text):
@@ -152,14 +160,17 @@ class Encoder(dict):
     def __missing__(self, word: str) -> bytes | None:
         if not word or word[0].isspace() or word[-1].isspace():
             return None
-        ids = self.lexicon.get(word.encode()) if self.lexicon else None
+        ids = self.older.get(word)
+        if ids is None and word[-1] in ",." and word[:-1].isalpha():  # the mark is a piece of its own
+            ids = self[word[:-1]] + self.marks[word[-1]]
+        if ids is None and self.lexicon:
+            ids = self.lexicon.get(word.encode())
         if ids is None and word.isalpha() and word.isascii():  # one piece
             ids = array("i", self.tokenizer.merge(b" " + word.encode())).tobytes()
-        elif ids is None and word[-1] in ",." and word[:-1].isalpha():  # the mark is a piece of its own
-            ids = self[word[:-1]] + self.marks[word[-1]]
         elif ids is None:
             ids = self.pieces(" " + word)
-        if len(self) >= WORDS_AT_HAND:
+        if len(self) >= WORDS_AT_HAND // 2:
+            self.older = dict(self)
             self.clear()
         if len(word) <= LONGEST_WORD:
             self[word] = ids
@@ -215,11 +226,11 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", ids: str =
     """
     tokenizer = Tokenizer(tokenizer_path)
     lexicon = build_lexicon(docs.select(F.col(text).cast("string")), tokenizer)
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, lexicon))
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer, lexicon))
     kept = [c for c in docs.columns if c not in (text, ids)]
 
     def rows(batches):
-        encoder = Encoder(shared.value[0], Lexicon(shared.value[1]))
+        encoder = shared.value
         for batch in batches:
             packed = [encoder.encode(t.as_py() or "") for t in batch.column(0)]
             ends = np.concatenate(([0], np.cumsum([len(p) // 4 for p in packed]))).astype(np.int32)
