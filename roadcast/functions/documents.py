@@ -13,12 +13,19 @@ from pyspark.sql import functions as F
 
 MEMBER_MAP = "map<string,variant>"
 TEXT_MAP = "map<string,string>"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_json_object_text(body: Column) -> Column:
     return body.rlike(r"^[ \t\r\n]*\{")
 
 
+def is_whole_value(body: Column) -> Column:
+    """Whether the text is one JSON value and nothing else: as the first of two elements, no more than one follows."""
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit(",0]")), "array<string>", STRICT)
+    return F.coalesce(F.size(pair) == 2, F.lit(False))
+
+
 def last_wins(entries: Column) -> Column:
     """Entries (array of struct<key, value>) without those overridden by a later repeat."""
     n = F.size(entries)
@@ -36,10 +43,11 @@ def last_wins(entries: Column) -> Column:
 def members(body: Column, value_type: str = MEMBER_MAP) -> Column:
     """Members of a JSON object body as array<struct<key, value>>, last repeat winning.
 
-    Null for a null, malformed or non-object body.
+    Null for a null, malformed or non-object body; single-quoted names, ``NaN`` and text
+    after the object are malformed.
     """
-    parsed = F.from_json(body, value_type)
-    return F.when(is_json_object_text(body) & parsed.isNotNull(), last_wins(F.map_entries(parsed)))
+    parsed = F.from_json(body, value_type, STRICT)
+    return F.when(is_json_object_text(body) & is_whole_value(body) & parsed.isNotNull(), last_wins(F.map_entries(parsed)))
 
 
 def variant_type(v: Column) -> Column:

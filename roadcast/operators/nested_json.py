@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 from roadcast.functions.documents import TEXT_MAP, as_array, members, string_member, variant_type
 
 
+def last_repeat_counts(docs: DataFrame) -> None:
+    """Let the last of repeated names inside a value count, instead of losing the document."""
+    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def decode_documents(docs: DataFrame) -> DataFrame:
     """One row per element of every array member: group_code, item_index, kind, code, name, sex."""
+    last_repeat_counts(docs)
     member_rows = docs.select("doc_id", F.explode(members(F.col("body"))).alias("m"))
     elements = member_rows.select(
         "doc_id",
@@ -40,6 +46,7 @@ def decode_documents(docs: DataFrame) -> DataFrame:
 
 def extract_paths(docs: DataFrame, group: str = "3310", person_index: int = 0, code_index: int = 3) -> DataFrame:
     """Per document: the string at ``$[group][person_index].name`` and at ``$[group][code_index]``."""
+    last_repeat_counts(docs)
     entries = members(F.col("body"))
     hit = F.filter(entries, lambda e: e["key"] == F.lit(group))
     value = F.element_at(hit, -1)["value"]
@@ -56,6 +63,7 @@ def encode_people(docs: DataFrame) -> DataFrame:
 
     Each person is ``{"name":...,"sex":...}`` with null members omitted.
     """
+    last_repeat_counts(docs)
     groups = F.transform(
         members(F.col("body")),
         lambda m: F.struct(
@@ -78,7 +86,7 @@ def member_texts(docs: DataFrame) -> DataFrame:
     """One row per member of every object body: its name and its value as compact JSON text.
 
     String values come back decoded, JSON null as null; other values as compact JSON
-    with members in document order.
+    with members in document order, names repeated inside a value included.
     """
     return docs.select("doc_id", F.explode(members(F.col("body"), TEXT_MAP)).alias("m")).select(
         "doc_id", F.col("m.key").alias("member"), F.col("m.value").alias("value_text")

@@ -7,6 +7,7 @@ import json
 import duckdb
 import pytest
 
+from roadcast.operators import nested_json as NJ
 from roadcast.plans import documents
 from tests.conftest import data_dir
 
@@ -22,14 +23,22 @@ HANDMADE = [
     (8, None),
     (9, '{"9999":[{"name":"澈砚","sex":"unknown"}],"0001":[{"name":"a\\"b","sex":"c\\\\d"}]}'),
     (10, '"just text"'),
+    (12, "{'3310':[\"F\"]}"),
+    (13, '{"3310":[NaN]}'),
+    (14, '{"3310":["F"]} x'),
+    (15, '{"3310":["F"]},{"3310":["G"]}'),
 ]
 
 
+def _refuse(constant):
+    raise ValueError(constant)
+
+
 def _load(body):
     if body is None:
         return None
     try:
-        obj = json.loads(body, object_pairs_hook=dict)
+        obj = json.loads(body, object_pairs_hook=dict, parse_constant=_refuse)
     except ValueError:
         return None
     return obj if isinstance(obj, dict) else None
@@ -110,8 +119,6 @@ SOURCES = ["handmade", "odd", "sf0.01"]
 
 
 def _source(spark, name):
-    from roadcast.operators import nested_json as NJ
-
     docs = HANDMADE if name == "handmade" else _table_docs(name)
     return docs, _docs_df(spark, docs), NJ
 
@@ -146,6 +153,16 @@ def test_member_texts(spark, source):
     assert _rows(NJ.member_texts(df)) == member_reference(docs)
 
 
+def test_repeated_name_inside_a_person(spark):
+    # Made up for the test. The last name counts; a member's text stays as written.
+    people = '[{"name":"Ada","name":"Bea","sex":"female"}]'
+    df = _docs_df(spark, [(1, f'{{"3310":{people}}}')])
+    assert _rows(NJ.decode_documents(df)) == [(1, "3310", 0, "person", None, "Bea", "female")]
+    assert _rows(NJ.extract_paths(df)) == [(1, "Bea", None)]
+    assert _rows(NJ.encode_people(df)) == [(1, '{"3310":[{"name":"Bea","sex":"female"}]}')]
+    assert _rows(NJ.member_texts(df)) == [(1, "3310", people)]
+
+
 def test_jobs_read_the_table(spark):
     d = data_dir("sf0.001")
     assert documents.decode_nested_json(spark, d).count() > 0
