@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roadcast.functions.timecols import utc_date, utc_hour_of_day
 from roadcast.sources.sinks import path_exists
-from roadcast.sources.workspace import fresh_path
+from roadcast.sources.workspace import staging_folder
 
 STORE_SCHEMA = (
     "monitor_id string, bucket_ts timestamp, speed_sum bigint, vehicle_count bigint, source string, day date"
@@ -106,9 +106,9 @@ def upsert_buckets(
     touched = new.select(utc_date("bucket_ts").alias("day"), utc_hour_of_day("bucket_ts").alias("hour"))
     touched = touched.select(*parts).distinct()
     old = read_store(spark, path, hourly, keep_partitions=True).join(touched, parts, "left_semi")
-    staging = fresh_path(spark, "bucket-store-staging")
-    write_days(merge_rows(old, new), staging, hourly=hourly)
-    write_days(read_store(spark, staging, hourly), path, balance=False, hourly=hourly)
+    with staging_folder(spark, "bucket-store-staging") as staging:
+        write_days(merge_rows(old, new), staging, hourly=hourly)
+        write_days(read_store(spark, staging, hourly), path, balance=False, hourly=hourly)
 
 
 def scan_store(

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +53,15 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder name under the work root for one run of a job."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder name for a copy that is deleted once the block has succeeded.
+
+    After an error the copy stays, since the table written from it may be incomplete.
+    """
+    path = fresh_path(spark, name)
+    yield path
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
