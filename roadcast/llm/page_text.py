@@ -1,9 +1,9 @@
 """Main text of web pages, without what a site repeats on its pages.
 
 Elements are hashed with all that they hold, and counted by host over distinct pages. Those
-that recur on many pages of a host are its template and go. Elements that are no article text
-by name go too: menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-and reader comments. Paragraphs and headings of a marked article always stay.
+that recur on a large share of a host's pages are its template and go. Elements that are no
+article text by name go too: menus, headers, footers, sidebars, notices, adverts, forms, scripts,
+styles and reader comments. Paragraphs, headings, lists and tables of a marked article always stay.
 """
 
 from __future__ import annotations
@@ -17,16 +17,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Distinct pages of a host from which on an element counts as template.
-MANY_PAGES = 10
+#: An element counts as template when it is on so many distinct pages of its host, and on this share of them.
+MANY_PAGES, TEMPLATE_SHARE = 10, 0.2
+#: Blocks that the template candidates of a host are dealt over when its page count is looked up.
+HOST_BLOCKS = 32
 #: Template elements told to all tasks in one pass over the pages (8 bytes each).
 TEMPLATES_PER_PASS = 1_000_000
 
 DROPPED = {"script", "style", "noscript", "template", "head", "nav", "footer", "aside", "form", "iframe", "svg", "button", "select", "textarea", "dialog", "object", "menu"}
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "ul", "ol", "li", "dl", "dt", "dd", "figcaption"}
-BLOCKS = PROSE | DROPPED | {
-    "html", "body", "main", "article", "section", "header", "div", "figure", "address", "hr", "details", "summary", "fieldset",
-    "table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption", "center",
+TABLES = {"table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption"}
+#: In an article these stay, however often they recur.
+STAYING = PROSE | TABLES
+BLOCKS = PROSE | DROPPED | TABLES | {
+    "html", "body", "main", "article", "section", "header", "div", "figure", "address", "hr", "details", "summary", "fieldset", "center",
 }
 #: Words in an element's class, id or role that mark it as no article text.
 MARKS = re.compile(
@@ -103,7 +107,17 @@ def articles(root: Element) -> list[Element]:
 
 
 def _may_go(element: Element, in_article: bool) -> bool:
-    return not in_article or element.name not in PROSE | {"article", "main", "section"} and not any(e.name in PROSE for e in element.elements())
+    return not in_article or element.name not in STAYING | {"article", "main", "section"} and not any(e.name in STAYING for e in element.elements())
+
+
+def _candidates(element: Element, in_article: bool) -> Iterator[Element]:
+    """Elements that go if they are template; in an article, none from within its prose and tables."""
+    for part in element.parts:
+        if isinstance(part, Element):
+            if not part.marked and part.parts and _may_go(part, in_article):
+                yield part
+            if not in_article or part.name not in STAYING:
+                yield from _candidates(part, in_article)
 
 
 def blocks(element: Element, template: frozenset[int] | set[int], in_article: bool) -> Iterator[str]:
@@ -117,7 +131,7 @@ def blocks(element: Element, template: frozenset[int] | set[int], in_article: bo
         text = []
         gone = part.marked or part.name == "header" and not in_article
         if not gone and not (template and _may_go(part, in_article) and part.digest() in template):
-            yield from blocks(part, template, in_article)
+            yield from blocks(part, frozenset() if in_article and part.name in STAYING else template, in_article)
     yield "".join(text)
 
 
@@ -133,7 +147,7 @@ def url_host(url: Column) -> Column:
 
 
 def _site_elements(batches):
-    """(host, digest, page) of every element that could be template, once a page."""
+    """(host, digest, page) of every element that could be template, once a page, and of every page with a null digest."""
     for batch in batches:
         rows = []
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
@@ -141,8 +155,8 @@ def _site_elements(batches):
             found = articles(root)
             top = found or [root]
             own = int.from_bytes(blake2b((page or "").encode(), digest_size=8).digest(), "little", signed=True)
-            digests = {e.digest() for t in top for e in t.elements() if not e.marked and _may_go(e, bool(found)) and e.parts}
-            rows += [(host, d, own) for d in digests]
+            digests = {e.digest() for t in top for e in _candidates(t, bool(found))}
+            rows += [(host, d, own) for d in (None, *digests)]
         columns = list(zip(*rows, strict=True)) or [(), (), ()]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.int64(), pa.int64()), strict=True)], ["host", "digest", "page"])
 
@@ -157,7 +171,11 @@ def extract_pages(pages: DataFrame, text: str = "text") -> DataFrame:
     spark = pages.sparkSession
     host = url_host(F.col("url").cast("string"))
     elements = pages.select(host, F.col("html").cast("string")).mapInArrow(_site_elements, "host string, digest long, page long")
-    template = elements.distinct().groupBy("host", "digest").count().where(F.col("count") >= MANY_PAGES).select("host", "digest").checkpoint()
+    counts = elements.distinct().groupBy("host", "digest").count().where(F.col("count") >= MANY_PAGES).checkpoint()
+    blocks_of_host = F.explode(F.sequence(F.lit(0), F.lit(HOST_BLOCKS - 1))).alias("block")
+    hosts = counts.where("digest is null").select("host", F.col("count").alias("pages"), blocks_of_host)
+    found = counts.where("digest is not null").withColumn("block", F.pmod("digest", F.lit(HOST_BLOCKS)).cast("int")).join(hosts, ["host", "block"])
+    template = found.where(F.col("count") >= F.col("pages") * TEMPLATE_SHARE).select("host", "digest").checkpoint()
     passes = -(-template.count() // (TEMPLATES_PER_PASS // 2)) or 1
     kept = [c for c in pages.columns if c not in ("html", text)]
     out = pages.select(*(f"`{c}`" for c in kept), F.lit("").alias(text)).schema

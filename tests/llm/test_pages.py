@@ -51,3 +51,14 @@ def test_recurring_elements_go_and_article_text_stays(spark):
         got = {r.page_id: r.text for r in page_text.extract_pages(pages).collect()}
         page_text.TEMPLATES_PER_PASS = before
         assert got == {**{k: f"Text {k}" for k in range(30)}, **{100 + k: f"Motto\nBody {k}" for k in range(30)}, **{200 + k: "A copied page" for k in range(30)}, 300: "", 301: "", 302: "Welcome to us"}
+
+
+def test_common_cells_and_lines_of_articles_stay_on_large_hosts(spark):
+    rows = []
+    for k in range(100):
+        line = "<div>Sold out</div>" if k % 8 == 0 else ""
+        table = "<div><table><tr><td>Total</td><td><div>Yes</div></td></tr></table></div>"
+        rows.append((k, "https://a.example/x", f"<article><div>Print</div><p>Body {k}</p>{line}{table}<blockquote><div>Quote</div></blockquote></article>"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract_pages(pages).collect()}
+    assert got == {k: f"Body {k}\n" + "Sold out\n" * (k % 8 == 0) + "Total\nYes\nQuote" for k in range(100)}
