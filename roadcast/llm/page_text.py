@@ -32,12 +32,15 @@ STAYING = PROSE | TABLES
 BLOCKS = PROSE | DROPPED | TABLES | {
     "html", "body", "main", "article", "section", "header", "div", "figure", "address", "hr", "details", "summary", "fieldset", "center",
 }
-#: Words in an element's class, id or role that mark it as no article text.
+#: Whole names in an element's class, id or role that mark it as no article text.
 MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|sidebar|menu|nav(?:igation|bar)?|breadcrumbs?|footer|cookies?|consent"
-    r"|notices?|popup|modal|newsletter|subscribe|share|social|related|comments?|replies|disqus|search|complementary|contentinfo)(?:$|[\s_-])",
+    r"(?:(?:site|page|main|post|entry|article)[_-])?(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|sidebar|menu|nav(?:igation|bar)?|breadcrumbs?|footer|cookies?|consent"
+    r"|notices?|popup|modal|newsletter|subscribe|share|social|related|comments?|replies|disqus|search|complementary|contentinfo)"
+    r"(?:[_-](?:area|banner|bar|body|box|buttons|form|icons|links|list|menu|notice|popup|posts|thread|\d+))*",
     re.I,
 )
+#: A form that holds one of these is laid around a page, not part of it.
+PAGE_PARTS = {"article", "main", "nav", "header", "footer", "h1"}
 PART = re.compile(r"<!--.*?(?:-->|$)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 EMPTY = {"hr"}
@@ -50,7 +53,7 @@ class Element:
 
     def __init__(self, name: str, attributes: str = ""):
         self.name, self.parts = name, []
-        self.marked = name in DROPPED or any(MARKS.search(" ".join(m)) for m in NAMED.findall(attributes))
+        self.marked = name in DROPPED or name not in ("html", "body", "main") and any(MARKS.fullmatch(n) for m in NAMED.findall(attributes) for n in " ".join(m).split())
 
     def digest(self) -> int:
         held = blake2b(self.name.encode(), digest_size=8)
@@ -90,9 +93,36 @@ def parse(page: str) -> Element:
             open_elements.append(element)
     rest = page[at:]
     open_elements[-1].parts.append(rest[: rest.find("<")] if re.search(r"<[/!a-zA-Z][^>]*$", rest) else rest)  # a tag cut short
+    _free_wrappers(root)
     return root
 
 
+def _free_wrappers(root: Element) -> None:
+    """Takes the mark off forms around a page, and off what holds its articles unless others are free of marks.
+
+    So a marked layout element doesn't take the page's text along, while comments and teasers that are
+    articles of their own still go from a page with an article.
+    """
+    for element in root.elements():
+        if element.name == "form" and any(e.name in PAGE_PARTS for e in element.elements()):
+            element.marked = False
+    while True:
+        todo, holders = [root], []
+        while todo:
+            element = todo.pop()
+            if element.marked:
+                if element.name not in DROPPED and (element.name == "article" or any(e.name in ("article", "main") for e in element.elements())):
+                    holders.append(element)
+            elif element.name == "article":
+                return
+            else:
+                todo += [p for p in element.parts if isinstance(p, Element)]
+        if not holders:
+            return
+        for element in holders:
+            element.marked = False
+
+
 def articles(root: Element) -> list[Element]:
     """The outermost article or main elements that aren't marked as something else."""
     found, todo = [], [root]

@@ -62,3 +62,16 @@ def test_common_cells_and_lines_of_articles_stay_on_large_hosts(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: r.text for r in page_text.extract_pages(pages).collect()}
     assert got == {k: f"Body {k}\n" + "Sold out\n" * (k % 8 == 0) + "Total\nYes\nQuote" for k in range(100)}
+
+
+def test_marked_wrappers_keep_the_article():
+    article = "<article><h1>A</h1><p>Text</p></article>"
+    wrappers = ["<body class='no-sidebar'>{}</body>", "<body class='sidebar'>{}</body>", "<div class='content with-sidebar'>{}</div>", "<form id='page'>{}</form>"]
+    wrappers += ["<main class='search'>{}</main>", "<main><div class='banner'><div id='share'>{}</div></div></main>", "<form><div class='modal'>{}</div></form>"]
+    for wrapper in wrappers:
+        assert page_text.main_text(wrapper.format(article)) == "A\nText", wrapper
+    assert page_text.main_text("<article class='post share'><p>Text</p></article>") == "Text"
+    assert page_text.main_text("<form><header>Site</header><h1>A</h1><p>Text</p></form>") == "A\nText"
+    comments = "<div id='comments' class='comments-area'><article class='comment'><p>Nice!</p></article></div>"
+    for page in (f"<main>{article}{comments}</main>", f"<div class='no-menu'>{article}</div>{comments}", f"{article}<form><h2>Find</h2></form><aside><article>Ad</article></aside>"):
+        assert page_text.main_text(page) == "A\nText", page
