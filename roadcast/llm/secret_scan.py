@@ -1,9 +1,9 @@
 """Finds credentials in texts: by known forms, and by how random a string is.
 
-Known forms are password-like assignments, cloud access keys and hex runs. Other long strings
-with letters and digits go through a battery of tests for the encoding they seem to be in:
-an even use of its alphabet (chi-squared), the number of runs above and below its middle, and
-the correlation of neighbours. Strings that depart from randomness are sorted out at a
+Known forms are password-like assignments, cloud access keys and hex runs. All other long
+strings go through a battery of tests for the encoding they seem to be in:
+an even use of its alphabet (chi-squared), the number of runs above and below its middle, the
+correlation of neighbours, and in one case of letters how likely it is to have no digit. Strings that depart from randomness are sorted out at a
 controlled rate of false discoveries, separately by length, since short strings depart less
 clearly; those that remain are reported. All of it is made of column expressions.
 """
@@ -27,8 +27,8 @@ FORMS = {
 KINDS = [*FORMS, "random"]
 
 _RUN = "A-Za-z0-9+/_-"
-#: Whole runs of 20 characters or more that hold both letters and digits.
-CANDIDATE = rf"(?<![{_RUN}])(?=[A-Za-z+/_-]{{0,40}}[0-9])(?=[0-9+/_-]{{0,40}}[A-Za-z])[{_RUN}]{{20,}}"
+#: Whole runs of 20 characters or more.
+CANDIDATE = rf"(?<![{_RUN}])[{_RUN}]{{20,}}"
 #: Encodings by the characters they use, the first that fits a string: pattern and alphabet in order of value.
 ENCODINGS = [
     (r"^[0-9a-f]+$", "0123456789abcdef"),
@@ -83,7 +83,11 @@ def _departure(found: Column) -> Column:
     serial = F.aggregate(neighbours, F.lit(0.0), lambda s, p: s + p["a"] * p["b"]) / (variance * F.sqrt(n - 1))
 
     z = F.greatest(F.abs(even), F.abs(runs), F.abs(serial))
-    return F.least(F.lit(1.0), 3 * F.exp(-0.717 * z - 0.416 * z * z))  # both tails of the normal distribution, for three tests
+    digits = F.length(F.regexp_replace(alphabet, "[^0-9]", ""))
+    # Letters of both cases are random enough for keys of letters alone; in one case they are mostly words.
+    no_digit = F.when(found.rlike("[0-9]") | (size > 36), 1.0).otherwise(F.pow(1 - digits / size, n))
+    # Both tails of the normal distribution for three of the four tests.
+    return F.least(F.lit(1.0), 4 * F.exp(-0.717 * z - 0.416 * z * z), 4 * no_digit)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", spans: str = "secrets") -> DataFrame:
