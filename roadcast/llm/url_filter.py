@@ -2,7 +2,7 @@
 
 Host names run words together. They are split by the most probable sequence of words (Viterbi
 over word frequencies), and a multinomial naive Bayes classifier scores the words of host and
-path.
+path. Frequencies and weights stay in tables; every slice of the urls is joined to those it needs.
 """
 
 from __future__ import annotations
@@ -14,13 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadcast.llm.frequent import most_frequent
-
-#: Words known to the segmentation, and tokens known to the classifier, at most.
-KNOWN_WORDS = 200_000
+#: Urls that are split and judged together, at most.
+URLS_PER_SLICE = 20_000
 #: Longest word that a host is split into.
 LONGEST_WORD = 24
 SPLIT_AT_HAND = 100_000
+PIECE = re.compile(r"[^\W\d_]+|\d+")
 
 Rules = list[tuple[str, str]]
 """Verdict (``allow`` or ``block``) and rule: a host, a slash, and the start of a path."""
@@ -46,10 +45,9 @@ def matching_rule(host: Column, path: Column, rules: Rules) -> tuple[Column, Col
 
 
 class Segmenter:
-    """Splits run-together words by the frequencies of single ones."""
+    """Splits run-together words by the frequencies of single ones, out of ``total`` words."""
 
-    def __init__(self, counts: dict[str, int]):
-        total = sum(counts.values()) + 1
+    def __init__(self, counts: dict[str, int], total: int):
         self.cost = {word: log(total / n) for word, n in counts.items()}
         # An unknown string costs as much as a word of one occurrence, and more with each character.
         self.unknown, self.per_character = log(total), log(27)
@@ -81,12 +79,21 @@ class Segmenter:
     def tokens(self, host: str, path: str) -> list[str]:
         """Words of the host's labels, its last label whole, and words of the path; numbers count as one token."""
         *labels, top = host.split(".")
-        words = [w for label in labels for part in re.findall(r"[^\W\d_]+|\d+", label) for w in self.split(part)]
+        words = [w for label in labels for part in PIECE.findall(label) for w in self.split(part)]
         found = [f"host:{w}" for w in words] + [f"top:{top}"] * bool(top)
-        found += [f"path:{w}" for part in re.findall(r"[^\W\d_]+|\d+", path.lower()) for w in self.split(part)]
+        found += [f"path:{w}" for part in PIECE.findall(path.lower()) for w in self.split(part)]
         return [re.sub(r":\d+$", ":0", t) for t in found]
 
 
+def _possible_words(batches):
+    """(slice, word) of every string that a host or path could be split into, once for each slice of a batch."""
+    for batch in batches:
+        pieces = {(k, p) for k, host, path in zip(*(c.to_pylist() for c in batch.columns), strict=True) for p in PIECE.findall(f"{host} {path.lower()}")}
+        found = {(k, p[a:b]) for k, p in pieces if not p.isdigit() for a in range(len(p)) for b in range(a + 1, min(len(p), a + LONGEST_WORD) + 1)}
+        slices, words = zip(*found, strict=True) if found else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(slices, pa.int64()), pa.array(words, pa.string())], ["slice", "word"])
+
+
 def judge_urls(pages: DataFrame, words: DataFrame, rules: Rules) -> DataFrame:
     """Every row's ``page_id`` with ``host``, ``path``, ``rule``, ``verdict`` and ``tokens``.
 
@@ -95,47 +102,40 @@ def judge_urls(pages: DataFrame, words: DataFrame, rules: Rules) -> DataFrame:
     and blocked where ``block`` is likelier; without a rule's verdict to learn from, and for a
     null url or one without ``://``, whose host and path are empty, the prior decides, or ``allow``.
     """
-    spark = pages.sparkSession
     counts = words.select(F.explode(F.regexp_extract_all(F.lower(words[0]), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
     counts = counts.where(F.length("word") <= LONGEST_WORD).groupBy("word").count().checkpoint()
-    known = {r["word"]: r["count"] for r in most_frequent(counts, "count", KNOWN_WORDS).toLocalIterator()}
-    shared = spark.sparkContext.broadcast(known)
+    total = (counts.agg(F.sum("count")).first()[0] or 0) + 1
 
     host, path = host_and_path(F.col("url").cast("string"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     parts = parts.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"))
-
     columns = [*parts.columns, "tokens"]
+    # Numbers begin anew with each partition, so slices are even whatever the urls are.
+    parts = parts.withColumn("slice", F.floor(F.monotonically_increasing_id() / URLS_PER_SLICE)).checkpoint()
 
-    def split(batches):
-        segmenter = Segmenter(shared.value)
-        for batch in batches:
-            pairs = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)
-            tokens = pa.array([segmenter.tokens(host, path) for host, path in pairs], pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, tokens], columns)
+    def split(urls: pa.Table, known: pa.Table) -> pa.Table:
+        segmenter = Segmenter(dict(zip(known["word"].to_pylist(), known["count"].to_pylist(), strict=True)), total)
+        tokens = [segmenter.tokens(host, path) for host, path in zip(urls["host"].to_pylist(), urls["path"].to_pylist(), strict=True)]
+        return urls.append_column("tokens", pa.array(tokens, pa.list_(pa.string())))
 
-    tokens = parts.mapInArrow(split, parts.withColumn("tokens", F.array().cast("array<string>")).schema).checkpoint()
+    known = parts.select("slice", "host", "path").mapInArrow(_possible_words, "slice long, word string").distinct().join(counts, "word")
+    with_tokens = parts.withColumn("tokens", F.array().cast("array<string>")).schema
+    tokens = parts.groupBy("slice").cogroup(known.groupBy("slice")).applyInArrow(split, with_tokens).checkpoint()
 
-    judged = tokens.where("verdict is not null")
+    judged, others = tokens.where("verdict is not null"), tokens.where("verdict is null")
     urls = {r["verdict"]: r["count"] for r in judged.groupBy("verdict").count().collect()}
     by_token = judged.select(F.explode("tokens").alias("token"), "verdict").groupBy("token")
-    by_token = by_token.agg(*(F.count(F.when(F.col("verdict") == v, 1)).alias(v) for v in ("allow", "block")), F.count("*").alias("n")).checkpoint()
-    size = by_token.agg(F.sum("allow"), F.sum("block"), F.count("*")).first()
-    allow, block, kinds = (x or 0 for x in size)
-    kept = most_frequent(by_token, "n", KNOWN_WORDS).toLocalIterator()
-    weights = {r["token"]: log((r["block"] + 1) / (block + kinds + 1)) - log((r["allow"] + 1) / (allow + kinds + 1)) for r in kept}
+    by_token = by_token.agg(*(F.count(F.when(F.col("verdict") == v, 1)).alias(v) for v in ("allow", "block"))).checkpoint()
+    allow, block, kinds = (x or 0 for x in by_token.agg(F.sum("allow"), F.sum("block"), F.count("*")).first())
+    weight = F.log((F.col("block") + 1) / (block + kinds + 1)) - F.log((F.col("allow") + 1) / (allow + kinds + 1))
     prior = log((urls.get("block", 0) + 1) / (urls.get("allow", 0) + 1)) if urls else -1.0
-    model = spark.sparkContext.broadcast((prior, weights))
-    at = columns.index("verdict")
-
-    def judge(batches):
-        prior, weights = model.value
-        for batch in batches:
-            arrays = list(batch.columns)
-            rows = zip(arrays[at].to_pylist(), batch.column(batch.num_columns - 1).to_pylist(), strict=True)
-            found = [v or ("block" if prior + sum(weights.get(t, 0.0) for t in words) > 0 else "allow") for v, words in rows]
-            arrays[at] = pa.array(found, pa.string())
-            yield pa.RecordBatch.from_arrays(arrays, columns)
-
-    return tokens.mapInArrow(judge, tokens.schema)
+
+    def judge(urls: pa.Table, known: pa.Table) -> pa.Table:
+        weights = dict(zip(known["token"].to_pylist(), known["weight"].to_pylist(), strict=True))
+        found = ["block" if prior + sum(weights.get(t, 0.0) for t in words) > 0 else "allow" for words in urls["tokens"].to_pylist()]
+        return urls.set_column(urls.column_names.index("verdict"), "verdict", pa.array(found, pa.string()))
+
+    weights = others.select(F.col("slice").alias("of"), F.explode("tokens").alias("token")).distinct().join(by_token.select("token", weight.alias("weight")), "token")
+    others = others.groupBy("slice").cogroup(weights.groupBy("of")).applyInArrow(judge, tokens.schema)
+    return judged.union(others).select(columns)

@@ -28,6 +28,20 @@ def test_rules_win_and_the_rest_is_learned(spark):
     assert url_filter.judge_urls(pages.where("false"), words, RULES).count() == 0
 
 
+def test_rare_words_count_among_very_many(spark):
+    def letters(k):
+        return "".join("abcdefghij"[int(d)] for d in f"{k:06}")
+
+    # Every word occurs once in the texts, and every token once in the judged urls.
+    words = spark.createDataFrame([(" ".join(letters(k) for k in range(n, n + 1000)),) for n in range(0, 210_000, 1000)] + [("zorky vlumpf",)], "title string")
+    urls = [f"https://x.com/de/{' '.join(letters(k) for k in range(n, n + 1000))}" for n in range(0, 210_000, 1000)]
+    urls += ["https://x.org/zorky"] + [f"https://x.org/{k}" for k in range(99)] + ["https://zorkyvlumpf.net/zorky", "https://x.net/other"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = {r.page_id: r for r in url_filter.judge_urls(pages, words, RULES).where("page_id >= 310").collect()}
+    assert rows[len(urls) - 2].tokens == ["host:zorky", "host:vlumpf", "top:net", "path:zorky"]
+    assert rows[len(urls) - 2].verdict == "allow" and rows[len(urls) - 1].verdict == "block"
+
+
 def test_article_without_its_surroundings():
     page = """<!DOCTYPE html><html><head><title>t</title><style>p{}</style></head><body><header>Site</header><nav><ul><li>Menu</ul></nav>
     <!-- <p>no</p> --><div class="ad">Buy</div><article class="post"><h1>A &amp; B</h1><p><b>One<br>two <a href="x>y">three</a>
