@@ -15,7 +15,7 @@ from roadcast.llm.decontamination import benchmark_matches
 from roadcast.llm.ngram_join import similar_documents
 from roadcast.llm.queries import TOXIC_FROM, is_held_out, tokenizer_path
 from roadcast.llm.secret_scan import find_secrets, mask_secrets
-from roadcast.llm.toxicity import learn_insults, score_toxicity
+from roadcast.llm.toxicity import learn_insults, learn_threats, score_toxicity
 from roadcast.sources.tables import read_table
 from roadcast.sources.workspace import fresh_path
 
@@ -36,8 +36,9 @@ def _small(ids: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the limit."""
     _batch_rows(spark)
-    insults = learn_insults(docs, read_table(spark, tables_dir, "labels").where(~is_held_out()))
-    return score_toxicity(docs, insults, "_toxicity").where(F.col("_toxicity") < TOXIC_FROM).drop("_toxicity")
+    labels = read_table(spark, tables_dir, "labels").where(~is_held_out())
+    insults, threats = learn_insults(docs, labels), learn_threats(docs, labels)
+    return score_toxicity(docs, insults, "_toxicity", threats).where(F.col("_toxicity") < TOXIC_FROM).drop("_toxicity")
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from roadcast.llm.ngram_join import similar_documents
 from roadcast.llm.page_text import extract_pages
 from roadcast.llm.secret_scan import FORMS, find_secrets
 from roadcast.llm.sharding import assign_shards
-from roadcast.llm.toxicity import learn_insults, score_toxicity
+from roadcast.llm.toxicity import learn_insults, learn_threats, score_toxicity
 from roadcast.llm.url_filter import Rules, judge_urls
 from roadcast.llm.vector_search import top_matches
 from roadcast.sources.tables import read_table
@@ -66,8 +66,9 @@ def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; a quarter of the labels is held out for testing."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    insults = learn_insults(docs, read_table(spark, tables_dir, "labels").where(~is_held_out()))
-    scored = score_toxicity(docs, insults, "score")
+    labels = read_table(spark, tables_dir, "labels").where(~is_held_out())
+    insults, threats = learn_insults(docs, labels), learn_threats(docs, labels)
+    scored = score_toxicity(docs, insults, "score", threats)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 

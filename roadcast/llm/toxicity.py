@@ -4,7 +4,8 @@ Five small transducers read the same clause: insults, threats, their targets, ne
 reported speech. Each changes state at the words that concern it and weighs what an insult or
 a threat counts for; composed, they are one table that scores a clause in one run over its
 words. "You idiot" counts for more than "not an idiot" or "she said idiot". Words that label a
-text as toxic are learned from labelled documents and join the insult transducer.
+text as toxic are learned from labelled documents and join the insult transducer. What a threat
+says about its text is learned too, and counts once however many a long text holds.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from functools import reduce
+from hashlib import blake2b
 from math import comb
 
 import ahocorasick
@@ -34,12 +36,17 @@ INSULTS = {
     "arschloch", "dummkopf", "abschaum", "connard", "salope", "ordure", "gilipollas", "cabrón", "imbécil", "escoria",
 }
 THREATS = {"kill", "hurt", "burn", "destroy", "strangle", "stab", "umbringen", "töten", "tuer", "frapper", "matar", "golpear"}
-TARGETS = {"you", "your", "you're", "u", "he", "she", "they", "them", "him", "her", "du", "dich", "dir", "ihr", "tu", "toi", "vous", "te", "ti", "vosotros"}
+#: Targets of insults only: behind a threat they begin another statement, as in "it will burn until they leave".
+SUBJECTS = {"he", "she", "they"}
+TARGETS = {"you", "your", "you're", "u", "them", "him", "her", "du", "dich", "dir", "ihr", "tu", "toi", "vous", "te", "ti", "vosotros"}
 NEGATIONS = {"not", "no", "never", "isn't", "aren't", "wasn't", "nicht", "kein", "keine", "pas", "jamais", "nunca", "jamás"}
 REPORTS = {"said", "says", "called", "calls", "wrote", "quoted", "sagte", "nannte", "dit", "appelé", "dijo", "llamó"}
 
-INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = range(6)
-SYMBOLS = range(6)
+INSULT, THREAT, TARGET, SUBJECT, NEGATION, REPORT, OTHER = range(7)
+SYMBOLS = range(7)
+
+#: Weights of threats without and with a target where no labelled document holds any.
+UNLEARNED_THREATS = (0.135, 0.9)
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE_END = re.compile(r"[.,;:!?\n]")
@@ -69,46 +76,52 @@ class Transducer:
 def clause_grammar() -> Transducer:
     """The composition of the five transducers."""
     insult = Transducer({(0, INSULT): (1, 0.95), (1, INSULT): (1, 1.0)})  # another insult in the clause weighs fully
-    # A threat counts in full at the target that follows it; a target without a threat counts for nothing.
-    threat = Transducer({(0, THREAT): (1, 0.15), (0, TARGET): (0, 0.0), (1, THREAT): (1, 0.15), (1, TARGET): (0, 1.0)})
-    target = Transducer({(0, TARGET): (1, 1.0), (0, INSULT): (0, 0.95)})
+    # A target counts if it follows a threat.
+    threat = Transducer({(0, THREAT): (1, 1.0), (0, TARGET): (0, 0.0), (1, TARGET): (0, 1.0), (1, SUBJECT): (0, 1.0)})
+    target = Transducer({(0, TARGET): (1, 1.0), (0, SUBJECT): (1, 1.0), (0, INSULT): (0, 0.95)})
     # Negation reaches the next two words, and from a threat on to its target.
     negation = Transducer(
         {(s, NEGATION): (2, 1.0) for s in range(4)}
         | {(s, INSULT): (0, 0.4) for s in (1, 2)}
         | {(s, THREAT): (3, 0.4) for s in (1, 2)}
-        | {(2, OTHER): (1, 1.0), (1, OTHER): (0, 1.0), (2, TARGET): (1, 1.0), (1, TARGET): (0, 1.0), (3, TARGET): (0, 0.4)}
+        | {(s, x): (s - 1, 1.0) for s in (1, 2) for x in (OTHER, TARGET, SUBJECT)}
+        | {(3, TARGET): (0, 0.4), (3, SUBJECT): (0, 1.0)}
     )
     reported = Transducer({(0, REPORT): (1, 1.0)} | {(1, x): (1, 0.5) for x in (INSULT, THREAT, TARGET)})
     return reduce(Transducer.compose, (insult, threat, target, negation, reported))
 
 
 class Scorer:
-    """Scores texts with the grammar and the given weights (0 to 1) of insults."""
+    """Scores texts with the grammar and the given weights (0 to 1) of insults, and of threats without and with a target."""
 
-    def __init__(self, insults: dict[str, float]):
+    def __init__(self, insults: dict[str, float], threats: tuple[float, float] = UNLEARNED_THREATS):
         self.arcs = clause_grammar().arcs
-        kinds = ((REPORTS, REPORT), (NEGATIONS, NEGATION), (TARGETS, TARGET), (THREATS, THREAT), (insults, INSULT))
+        kinds = ((REPORTS, REPORT), (NEGATIONS, NEGATION), (SUBJECTS, SUBJECT), (TARGETS, TARGET), (THREATS, THREAT), (insults, INSULT))
         self.symbols = {word: kind for words, kind in kinds for word in words}
-        self.weights = dict.fromkeys(THREATS, 0.9) | insults
+        self.insults, self.threats = insults, threats
         self.finder = ahocorasick.Automaton()
-        for word in self.weights:
+        for word in THREATS | set(insults):
             self.finder.add_word(word, len(word))
         self.finder.make_automaton()
 
-    def clause(self, text: str) -> float:
-        """Probability that none of a clause's matches makes the text toxic."""
-        state, clean = 0, 1.0
+    def clause(self, text: str) -> tuple[float, float, float]:
+        """Probability that no insult of a clause makes the text toxic, and how far it holds a threat without and with a target."""
+        state, clean, loose, aimed = 0, 1.0, 0.0, 0.0
         for word in WORD.findall(text):
             symbol = self.symbols.get(word, OTHER)
             state, factor = self.arcs[state, symbol]
-            if symbol in (INSULT, THREAT, TARGET):
-                clean *= 1 - min(0.99, factor * self.weights.get(word, 0.9))
-        return clean
-
-    def score(self, text: str) -> float:
+            if symbol == INSULT:
+                clean *= 1 - min(0.99, factor * self.insults[word])
+            elif symbol == THREAT:
+                loose = max(loose, factor)
+            elif symbol == TARGET:
+                aimed = max(aimed, factor)
+        return clean, loose, aimed
+
+    def weigh(self, text: str) -> tuple[float, float, float]:
+        """As ``clause`` for a whole text, with the clearest threats of all clauses."""
         text = text.lower()
-        clean, done = 1 - UNMATCHED, 0
+        clean, loose, aimed, done = 1.0, 0.0, 0.0, 0
         for end, length in self.finder.iter(text):
             start = end - length + 1
             if start < done or text[start - 1 : start].isalpha() or text[end + 1 : end + 2].isalpha():
@@ -116,8 +129,41 @@ class Scorer:
             begin = max((text.rfind(mark, done, start) for mark in ".,;:!?\n"), default=-1) + 1
             stop = CLAUSE_END.search(text, end)
             done = stop.end() if stop else len(text)
-            clean *= self.clause(text[max(begin, 0) : done])
-        return 1 - clean
+            found = self.clause(text[max(begin, 0) : done])
+            clean, loose, aimed = clean * found[0], max(loose, found[1]), max(aimed, found[2])
+        return clean, loose, aimed
+
+    def score(self, text: str) -> float:
+        clean, loose, aimed = self.weigh(text)
+        threat = max(loose * self.threats[0], aimed * self.threats[1])
+        return 1 - (1 - UNMATCHED) * clean * (1 - threat)
+
+
+def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED)
+    return docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(labels), "doc_id")
+
+
+def learn_threats(docs: DataFrame, labels: DataFrame) -> tuple[float, float]:
+    """Shares of toxic documents among those with threats, all without a target or any with one; ``labels`` as for insults."""
+
+    def threats(batches):
+        scorer = Scorer({})
+        for batch in batches:
+            rows = []
+            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                _, loose, aimed = scorer.weigh(text or "")
+                if loose:
+                    rows.append((blake2b(text.encode(), digest_size=16).digest(), aimed > 0, label == 1))
+            columns = list(zip(*rows, strict=True)) or [(), (), ()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.binary(), pa.bool_(), pa.bool_()), strict=True)], ["text", "aimed", "toxic"])
+
+    found = _labelled(docs, labels).select("text", "toxic").mapInArrow(threats, "text binary, aimed boolean, toxic boolean").distinct()
+    counts = {(r["aimed"], r["toxic"]): r["count"] for r in found.groupBy("aimed", "toxic").count().collect()}
+    toxic, clean = ([counts.get((aimed, label), 0) for aimed in (False, True)] for label in (True, False))
+    loose, aimed = ((t + 4 * start) / (t + c + 4) for t, c, start in zip(toxic, clean, UNLEARNED_THREATS, strict=True))
+    return loose, aimed
 
 
 def learn_insults(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
@@ -126,9 +172,7 @@ def learn_insults(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
     ``labels`` (``doc_id``, ``toxic``) says what to learn from: a document is toxic if any of
     its rows says 1; rows with nulls are ignored. Words from the fixed list need no evidence.
     """
-    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED)
-    labelled = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(labels), "doc_id")
+    labelled = _labelled(docs, labels)
 
     def words(batches):
         counts: dict[str, list[int]] = {}
@@ -181,15 +225,15 @@ def _different_texts(texts: DataFrame, words: set[str]) -> list[set[str]]:
     return groups
 
 
-def score_toxicity(docs: DataFrame, insults: dict[str, float], score: str = "toxicity") -> DataFrame:
+def score_toxicity(docs: DataFrame, insults: dict[str, float], score: str = "toxicity", threats: tuple[float, float] = UNLEARNED_THREATS) -> DataFrame:
     """``docs`` with a score from 0 to 1 of every whole ``text``, in a column that replaces one of its name.
 
     A null or empty text, and one without an insult or threat, has the score ``UNMATCHED``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(insults)
+    shared = docs.sparkSession.sparkContext.broadcast((insults, threats))
 
     def scores(batches):
-        scorer = Scorer(shared.value)
+        scorer = Scorer(*shared.value)
         for batch in batches:
             found = [scorer.score(t.as_py() or "") for t in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], [*kept, score])

@@ -59,3 +59,16 @@ def test_without_labels_the_fixed_words_remain(spark):
     learned = toxicity.learn_insults(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert set(learned) == toxicity.INSULTS and min(learned.values()) > 0.8
     assert toxicity.score_toxicity(docs, learned).collect() == []
+
+
+def test_long_clean_texts_with_threat_words_are_not_toxic(spark):
+    report = "The fire will burn until they leave. Storms destroy harvests, frosts kill the vines. Nobody came. "
+    assert toxicity.Scorer(SEED_WEIGHTS).score(report * 50) < 0.3 < toxicity.Scorer(SEED_WEIGHTS).score("We will hurt you.")
+    story = "In chapter {} the dragon wants to burn them, and the knight swears to destroy it. "
+    docs = spark.createDataFrame([(k, story.format(k) * 20) for k in range(60)] + [(60 + k, f"I will burn {k} barns!") for k in range(40)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k >= 60)) for k in range(100)], "doc_id long, toxic int")
+    loose, aimed = toxicity.learn_threats(docs, labels)
+    assert aimed < 0.1 and loose > 0.9
+    scored = toxicity.score_toxicity(docs.where("doc_id < 60"), SEED_WEIGHTS, threats=(0.1, aimed))
+    assert scored.where("toxicity >= 0.3").count() == 0
+    assert toxicity.learn_threats(docs, labels.where("false")) == toxicity.UNLEARNED_THREATS
