@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.llm import bpe
+from roadcast.llm.centroid_clusters import cluster_report, cluster_vectors
 from roadcast.llm.chat_format import format_conversations, parse_turns, unescape
 from roadcast.llm.decontamination import benchmark_matches
+from roadcast.llm.document_tree import best_documents
 from roadcast.llm.ngram_join import similar_documents
 from roadcast.llm.page_text import extract_pages
+from roadcast.llm.repeated_passages import remove_repeats
 from roadcast.llm.secret_scan import FORMS, find_secrets
 from roadcast.llm.sharding import assign_shards
 from roadcast.llm.toxicity import learn_insults, learn_threats, score_toxicity
@@ -142,3 +145,20 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document, those removed as repeats of earlier documents, and a digest of the rest."""
+    kept = remove_repeats(read_table(spark, tables_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, part: total + part["end"] - part["start"])
+    return kept.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every vector among 40, its distance, and the clusters' inertia and centroids."""
+    return cluster_report(spark, *cluster_vectors(read_table(spark, tables_dir, "embeddings")))

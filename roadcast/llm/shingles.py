@@ -22,13 +22,9 @@ CHUNK_BYTES = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 
 
-def _byte_codes() -> np.ndarray:
-    codes = np.random.default_rng(20260302).integers(1, 1 << 63, 256, dtype=np.uint64)
-    codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
-    return codes
-
-
-_CODES = _byte_codes()
+_EXACT_CODES = np.random.default_rng(20260302).integers(1, 1 << 63, 256, dtype=np.uint64)
+_CODES = _EXACT_CODES.copy()
+_CODES[ord("A") : ord("Z") + 1] = _CODES[ord("a") : ord("z") + 1]
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -59,7 +55,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _word_hashes(data: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and start of every word in ``data`` (bytes that end with a space), in order."""
     space = _SPACE[data]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
@@ -67,14 +63,14 @@ def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         edges = np.concatenate(([0], edges))
     starts, ends = edges[0::2], edges[1::2]
     up, down = _POWERS.get(len(data))
-    total = np.cumsum(_CODES[data] * up[: len(data)])
+    total = np.cumsum(codes[data] * up[: len(data)])
     before = total[starts - 1]
     if len(starts) and starts[0] == 0:
         before[0] = 0
     return mix((total[ends - 1] - before) * down[starts]), starts
 
 
-def _combine(words: np.ndarray, span: int) -> np.ndarray:
+def combine(words: np.ndarray, span: int) -> np.ndarray:
     """Hashes of all windows of ``span`` words."""
     n = len(words) - span + 1
     out = np.full(n, span, dtype=np.uint64)
@@ -83,31 +79,35 @@ def _combine(words: np.ndarray, span: int) -> np.ndarray:
     return mix(out)
 
 
-def shingle_lists(texts: pa.Array, width: int = WIDTH) -> Iterator[np.ndarray]:
-    """For every text its shingle hashes in text order, repeats included."""
-    texts = texts.cast(pa.large_string())
+def word_chunks(texts: pa.Array, fold: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word hashes of some texts at a time, with the places where each text begins and ends.
+
+    With ``fold``, A-Z count as a-z. A null has no words.
+    """
+    texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.empty(0, np.uint8)
-    if texts.null_count:  # whatever a null's bytes are, it has no words
-        texts = texts.fill_null("")
-        yield from shingle_lists(texts, width)
-        return
     row = 0
     while row < len(texts):
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1)
         # One space after every text keeps words from running into the next text.
         ends = offsets[row + 1 : last + 1] - offsets[row]
-        words, starts = _word_hashes(np.insert(data[offsets[row] : offsets[last]], ends, 0x20))
-        cuts = np.concatenate(([0], np.searchsorted(starts, ends + np.arange(1, last - row + 1))))
-        whole = _combine(words, width) if len(words) >= width else words[:0]
-        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-            yield whole[a : b - width + 1] if b - a >= width else _combine(words[a:b], b - a) if b > a else words[:0]
+        words, starts = _word_hashes(np.insert(data[offsets[row] : offsets[last]], ends, 0x20), _CODES if fold else _EXACT_CODES)
+        yield words, np.concatenate(([0], np.searchsorted(starts, ends + np.arange(1, last - row + 1))))
         row = last
 
 
+def shingle_lists(texts: pa.Array, width: int = WIDTH) -> Iterator[np.ndarray]:
+    """For every text its shingle hashes in text order, repeats included."""
+    for words, cuts in word_chunks(texts):
+        whole = combine(words, width) if len(words) >= width else words[:0]
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+            yield whole[a : b - width + 1] if b - a >= width else combine(words[a:b], b - a) if b > a else words[:0]
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """Sorted distinct values."""
     values = np.sort(values)
