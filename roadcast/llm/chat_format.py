@@ -1,8 +1,9 @@
 """Conversations as training text that can be read back turn by turn.
 
-A turn is written as ``### role: text</turn>`` and a new line. A parser reads the result; where
-it would not give back a turn as it was, because the text holds control strings or
-backslashes, the turn is escaped, which always reads back.
+A turn is written as ``### role: text</turn>`` and a new line. A turn that holds a control string
+or a backslash is escaped, and so is any other that a parser of the result would not give
+back as it was. Escaping always reads back, and leaves no control string in a text that a model
+could take for the start or end of a turn.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, MIDDLE, END = "### ", ": ", "</turn>\n"
+#: What marks turns, wherever it stands, and what marks escapes.
+CONTROLS = (START.strip(), END.strip(), "\\")
 
 
 def _replace(text: Column, old: str, new: str) -> Column:
@@ -58,7 +61,8 @@ def format_conversations(rows: DataFrame) -> DataFrame:
 
     back = parse_turns(render(F.col("role"), F.col("text")))
     rows = rows.withColumn("same", (F.size(back) == 1) & (back[0]["role"] == F.col("role")) & (back[0]["text"] == F.col("text")))
-    is_plain = F.coalesce("same", F.lit(False))
+    held = [F.contains(F.col(column), F.lit(control)) for column in ("role", "text") for control in CONTROLS]
+    is_plain = F.coalesce("same", F.lit(False)) & ~F.greatest(*held)
     for column in ("role", "text"):
         rows = rows.withColumn(f"{column}_out", F.when(is_plain, F.col(column)).otherwise(escape(F.col(column))))
     rows = rows.withColumn("out", render(F.col("role_out"), F.col("text_out")))

@@ -103,7 +103,8 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts += 1
         small = [x for x in block if 0 < len(x) <= MOST_LIGHT]
         sizes = np.array([len(x) for x in small], dtype=np.int64)
-        met = np.array([np.isin(x, values).sum() for x in small], dtype=np.int64)
+        repeated = np.isin(np.concatenate(small), values) if small else np.empty(0, bool)
+        met = np.add.reduceat(repeated.astype(np.int64), np.cumsum(sizes) - sizes) if small else sizes
         held = np.unique(sizes)
         return pa.RecordBatch.from_pydict(
             {

@@ -116,7 +116,8 @@ def _repeats(docs: DataFrame, span: int) -> DataFrame:
     met = _stored(met, "repeated-pieces")
 
     edges = _stored(_opened(docs, met.where("doc = source_doc"), span), "opened-edges")
-    repeated = edges.groupBy("seed", "edge").agg(*source).where("last > source_doc").drop("last")
+    # Stored, so that both sides of the join are dealt anew and Spark can split a common edge.
+    repeated = _stored(edges.groupBy("seed", "edge").agg(*source).where("last > source_doc").drop("last"), "repeated-edges")
     single = edges.join(repeated, ["seed", "edge"]).where("doc > source_doc").withColumn("edges", F.lit(1))
     columns = ["doc", "text_key", "start", "edges", "source_doc", "source_start"]
     return met.where("doc > source_doc").select(columns).union(single.select(columns))

@@ -146,12 +146,27 @@ def _limits(candidates: DataFrame) -> dict[int, float]:
 
 
 def mask_secrets(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """``text`` with every span replaced; spans that overlap become one mask or meet in two."""
+    """``text`` with every span replaced; spans that overlap become one mask.
 
-    def put(state: Column, span: Column) -> Column:
-        end = F.least(span["end"], state["start"])
-        masked = F.concat(F.substring(state["text"], F.lit(1), span["start"]), F.lit(mask), F.substring(state["text"], end + 1, F.length(state["text"])))
-        return F.struct(masked.alias("text"), span["start"].alias("start"))
+    The text is cut into characters once and joined again from what lies between the spans, so
+    the work doesn't grow with spans times text.
+    """
+
+    def grow(merged: Column, span: Column) -> Column:
+        last = F.element_at(merged, -1)
+        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
+        apart = F.concat(merged, F.array(F.struct(span["start"].alias("start"), span["end"].alias("end"))))
+        return F.when(span["start"] < last["end"], F.concat(F.slice(merged, 1, F.size(merged) - 1), F.array(joined))).otherwise(apart)
+
+    # A span of nothing before the text and one behind it bound the first and the last gap.
+    edge = F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end")))
+    merged = F.aggregate(spans, edge, grow)
+
+    def put(parts: Column) -> Column:
+        characters, merged = parts["characters"], parts["merged"]
+        behind = F.concat(F.slice(F.transform(merged, lambda s: s["start"]), 2, F.size(merged)), F.array(F.size(characters)))
+        gaps = F.zip_with(merged, behind, lambda s, end: F.array_join(F.slice(characters, s["end"] + 1, end - s["end"]), ""))
+        return F.array_join(gaps, mask)
 
-    first = F.struct(text.alias("text"), F.lit(2**31 - 1).alias("start"))
-    return F.when(F.size(spans) > 0, F.aggregate(F.reverse(spans), first, put)["text"]).otherwise(text)
+    parts = F.array(F.struct(F.split(text, "").alias("characters"), merged.alias("merged")))
+    return F.when(F.size(spans) > 0, F.transform(parts, put)[0]).otherwise(text)
