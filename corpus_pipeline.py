@@ -21,12 +21,13 @@ from roadcast.sources.workspace import fresh_path
 
 #: Ids told to all tasks at most (8 bytes each); more are joined by a shuffle.
 MOST_SENT = 2_000_000
-#: Documents handed to Python at a time; they can be long, so fewer than Spark's usual 10,000.
-BATCH_ROWS = "2000"
+#: Documents and bytes handed to Python at a time; documents can be long, so fewer than Spark's usual 10,000.
+BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def _batch_rows(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    for name, value in BATCHES.items():
+        spark.conf.set(name, value)
 
 
 def _small(ids: DataFrame) -> DataFrame:
@@ -89,9 +90,12 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The token table of the documents in ``tables_dir`` that all stages keep."""
+    before = {name: spark.conf.get(name) for name in BATCHES}
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         path = fresh_path(spark, f"corpus-{name.replace(' ', '-')}")
         stage(spark, docs, tables_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+    for name, value in before.items():
+        spark.conf.set(name, value)
     return docs
