@@ -27,7 +27,7 @@ def parse_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     * ``missing_monitor_id`` when ``monitor_id`` is absent, null or not a JSON string;
     * ``missing_speed`` when ``speed`` is absent or null;
     * ``bad_speed`` unless ``speed`` is a JSON string of ASCII digits or a JSON
-      integer, with a value from 0 to 2147483647 ('050' is 50).
+      integer without a sign, with a value from 0 to 2147483647 ('050' is 50).
 
     The rules are evaluated in stages: the text is
     parsed once, the two members are extracted once, and only the small extracted
@@ -54,7 +54,9 @@ def parse_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
         F.try_variant_get("_spd", "$", "long").alias("_spd_long"),
     )
     from_string = F.when(F.col("_spd_text").rlike(r"^[0-9]+\z"), F.col("_spd_text").try_cast("int"))
-    from_number = F.when((F.col("_spd_long") >= 0) & (F.col("_spd_long") <= INT_MAX), F.col("_spd_long").cast("int"))
+    # A parsed -0 has lost its sign, which only the text still shows.
+    signed = (F.col("_spd_long") == 0) & value.rlike(r'"speed"[ \t\r\n]*:[ \t\r\n]*-')
+    from_number = F.when((F.col("_spd_long") >= 0) & (F.col("_spd_long") <= INT_MAX) & ~signed, F.col("_spd_long").cast("int"))
     staged = staged.withColumn(
         "_speed",
         F.when(F.col("_spd_type") == "STRING", from_string).when(

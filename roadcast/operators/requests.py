@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.functions.timecols import floor_ts, parse_utc_text
+from roadcast.sources.sizing import bounded_broadcast
 
 BAD_TIME = "bad_time"
 REQUEST_PATTERN = "yyyy-MM-dd HH:mm:ss"
+TARGETS_PER_BLOCK = 1_000
 
 
 def parse_prediction_requests(requests: DataFrame, edges: DataFrame) -> DataFrame:
@@ -30,21 +32,17 @@ def parse_prediction_requests(requests: DataFrame, edges: DataFrame) -> DataFram
         F.col("target_id").alias("given_target"),
         parsed.alias("request_ts"),
     )
-    # All accepted targets as one array: one row, joined on a constant key.
-    all_targets = (
-        edges.select("target_id").distinct()
-        .agg(F.sort_array(F.collect_list("target_id")).alias("all_targets"))
-        .withColumn("one", F.lit(1))
-    )
-    expanded = reqs.withColumn("one", F.lit(1)).join(F.broadcast(all_targets), "one", "left")
-    targets = (
-        F.when(F.col("given_target").isNotNull(), F.array(F.col("given_target")))
-        .when(F.col("request_ts").isNull(), F.array(F.lit(None).cast("string")))
-        .otherwise(F.coalesce(F.col("all_targets"), F.array().cast("array<string>")))
-    )
+    # Requests for every target meet the targets block by block.
+    targets = edges.select("target_id").distinct()
+    blocks = 1 + targets.count() // TARGETS_PER_BLOCK
+    targets = targets.withColumn("block", F.pmod(F.xxhash64("target_id"), F.lit(blocks)))
+    is_open = F.col("given_target").isNull() & F.col("request_ts").isNotNull()
+    every = reqs.where(is_open).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>")))
+    every = every.join(bounded_broadcast(targets), "block").select("request_id", "target_id", "request_ts")
+    expanded = reqs.where(~is_open).select("request_id", F.col("given_target").alias("target_id"), "request_ts").union(every)
     return expanded.select(
         "request_id",
-        F.explode(targets).alias("target_id"),
+        "target_id",
         "request_ts",
         floor_ts("request_ts", 60).alias("request_minute"),
         F.when(F.col("request_ts").isNull(), F.lit(BAD_TIME)).alias("error"),

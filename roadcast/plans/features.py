@@ -15,14 +15,16 @@ from roadcast.plans.store import edges, merged_store, requests
 from roadcast.sources.workspace import fresh_path, materialize_small
 
 
-def lagged_speeds(spark: SparkSession, tables_dir: str, lags: int = config.LAGS) -> DataFrame:
+def lagged_speeds(spark: SparkSession, tables_dir: str, lags: int = config.LAGS, store_path: str | None = None) -> DataFrame:
     """Every store bucket of a related monitor spread onto the anchors it feeds."""
-    return FT.lagged_speeds(merged_store(spark, tables_dir), edges(spark, tables_dir), lags)
+    return FT.lagged_speeds(merged_store(spark, tables_dir, store_path=store_path), edges(spark, tables_dir), lags)
 
 
-def next_minute_labels(spark: SparkSession, tables_dir: str, horizon: int = config.HORIZON_MINUTES) -> DataFrame:
+def next_minute_labels(
+    spark: SparkSession, tables_dir: str, horizon: int = config.HORIZON_MINUTES, store_path: str | None = None
+) -> DataFrame:
     """Speed class of each target's own bucket one minute after every anchor."""
-    return FT.next_minute_labels(merged_store(spark, tables_dir), edges(spark, tables_dir), horizon)
+    return FT.next_minute_labels(merged_store(spark, tables_dir, store_path=store_path), edges(spark, tables_dir), horizon)
 
 
 def samples(
@@ -91,7 +93,7 @@ def feature_default_share(spark: SparkSession, tables_dir: str, as_of: dt.dateti
     )
 
 
-def target_feature_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def target_feature_coverage(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Per target and UTC hour of the anchors, over the whole history: how much of the
     feature vectors comes from real buckets rather than the free-flow default.
 
@@ -100,7 +102,7 @@ def target_feature_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from roadcast.functions.timecols import floor_ts
 
-    s = FT.training_samples(merged_store(spark, tables_dir), edges(spark, tables_dir), None, with_imputed=True)
+    s = FT.training_samples(merged_store(spark, tables_dir, store_path=store_path), edges(spark, tables_dir), None, with_imputed=True)
     agg = s.groupBy("target_id", floor_ts("anchor_ts", 3600).alias("hour_ts")).agg(
         F.count(F.lit(1)).alias("n_samples"),
         F.sum(F.size("features").cast("long")).alias("n_features"),
@@ -131,12 +133,12 @@ def export_training_samples(
     return lines
 
 
-def request_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def request_features(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Feature vector of every error-free request of an accepted target."""
     e = edges(spark, tables_dir)
     # Requests are small and feed several size checks: materialise them once.
     reqs = materialize_small(requests(spark, tables_dir, e).where(F.col("error").isNull()))
-    store = merged_store(spark, tables_dir, minutes=FT.request_minutes(reqs))
+    store = merged_store(spark, tables_dir, minutes=FT.request_minutes(reqs), store_path=store_path)
     return FT.request_features(store, e, reqs)
 
 

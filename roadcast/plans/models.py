@@ -104,20 +104,20 @@ def daily_accuracy(rows: DataFrame, predicted: str) -> DataFrame:
     ).withColumn("accuracy", F.col("n_correct").cast("double") / F.col("n_samples"))
 
 
-def backtest_fixed_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backtest_fixed_weights(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Daily next-minute accuracy of each target's current model over the whole history."""
-    s = FT.training_samples(merged_store(spark, tables_dir), edges(spark, tables_dir), None)
+    s = FT.training_samples(merged_store(spark, tables_dir, store_path=store_path), edges(spark, tables_dir), None)
     scored = SC.score(s, current_models(spark, tables_dir)).where(F.col("prediction").isNotNull())
     return daily_accuracy(scored, "prediction")
 
 
-def persistence_baseline_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+def persistence_baseline_accuracy(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Daily accuracy of 'next minute's class equals this minute's class' per target.
 
     Labels and the target's own bucket at the anchor minute meet in one shuffle on
     (target, anchor); a minute without a bucket counts as class 6 (60 km/h).
     """
-    store = merged_store(spark, tables_dir)
+    store = merged_store(spark, tables_dir, store_path=store_path)
     e = edges(spark, tables_dir)
     labels = FT.next_minute_labels(store, e).select(
         "target_id", "anchor_ts", F.col("label"), F.lit(None).cast("int").alias("now_class")
@@ -137,9 +137,9 @@ def persistence_baseline_accuracy(spark: SparkSession, tables_dir: str) -> DataF
     return daily_accuracy(paired, "baseline")
 
 
-def neighbour_speed_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def neighbour_speed_correlation(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Pearson correlation between the target's speed at t and each monitor's at t-1-lag."""
-    store = merged_store(spark, tables_dir).select("monitor_id", "bucket_ts", average_speed().alias("avg"))
+    store = merged_store(spark, tables_dir, store_path=store_path).select("monitor_id", "bucket_ts", average_speed().alias("avg"))
     e = edges(spark, tables_dir)
     side = store.join(bounded_broadcast(e.select("target_id", "monitor_id", "pos")), "monitor_id", "inner").select(
         "target_id",
@@ -227,21 +227,33 @@ def forecast_rows(scored: DataFrame) -> DataFrame:
     )
 
 
-def predictions(spark: SparkSession, tables_dir: str, models: DataFrame) -> DataFrame:
+QUARANTINE_SCHEMA = "request_id bigint, target_id string, error string, bucket bigint"
+
+
+def quarantine_requests(spark: SparkSession, parsed: DataFrame, path: str) -> None:
+    """Keep requests that can't be forecast, keyed by ``request_id``, with the reason."""
+    rows = parsed.where(F.col("error").isNotNull()).select("request_id", "target_id", "error", F.floor(F.col("request_id") / 1_000_000).alias("bucket"))
+    upsert(spark, rows, path, ["request_id"], ["bucket"], QUARANTINE_SCHEMA)
+
+
+def predictions(
+    spark: SparkSession, tables_dir: str, models: DataFrame, store_path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
     """Score every error-free request with ``models`` (one packed row per target).
 
     Requests of targets that are not accepted, or that have no model, keep a row with
-    a null class.
+    a null class. Requests whose time does not parse go to the quarantine table.
     """
     e = edges(spark, tables_dir)
     # Requests are small and feed several size checks: materialise them once.
+    parsed = materialize_small(requests(spark, tables_dir, e))
+    quarantine_requests(spark, parsed, quarantine_path or fresh_path(spark, "rejected-requests"))
     reqs = materialize_small(
-        requests(spark, tables_dir, e)
-        .where(F.col("error").isNull())
+        parsed.where(F.col("error").isNull())
         .select("target_id", "request_ts", "request_minute")
         .dropDuplicates(["target_id", "request_ts"])
     )
-    feats = FT.request_features(merged_store(spark, tables_dir, minutes=FT.request_minutes(reqs)), e, reqs)
+    feats = FT.request_features(merged_store(spark, tables_dir, minutes=FT.request_minutes(reqs), store_path=store_path), e, reqs)
     rows = reqs.join(feats.select("target_id", "request_ts", "features"), ["target_id", "request_ts"], "left")
     return SC.score(rows, models)
 
@@ -263,13 +275,20 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def predict_congestion(
-    spark: SparkSession, tables_dir: str, predictions_path: str | None = None, model_root: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    predictions_path: str | None = None,
+    model_root: str | None = None,
+    store_path: str | None = None,
+    quarantine_path: str | None = None,
 ) -> DataFrame:
     """Next-minute speed class and verdict for every forecast request, from current models.
 
     The forecasts are upserted into the predictions table (a fresh one under the work
     folder unless ``predictions_path`` is given) and the table is returned. Models come from
-    the input tables, or from the ``model_root`` that a training job wrote.
+    the input tables, or from the ``model_root`` that a training job wrote, and speeds from the
+    stored bucket table at ``store_path`` if it is given. Requests with an unreadable time are
+    kept at ``quarantine_path``.
     """
     registry, models = registry_table(spark, tables_dir), None
     if model_root:
@@ -277,7 +296,7 @@ def predict_congestion(
         weights = spark.read.schema(config.WEIGHTS_SCHEMA).parquet(f"{model_root}/model_weights")
         models = materialize_small(SC.packed_models(SC.load_current_weights(registry, weights)))
     versions = SC.current_versions(registry).select("target_id", F.col("version").alias("reg_version"))
-    scored = predictions(spark, tables_dir, models or current_models(spark, tables_dir)).drop("version")
+    scored = predictions(spark, tables_dir, models or current_models(spark, tables_dir), store_path, quarantine_path).drop("version")
     scored = scored.join(bounded_broadcast(versions), "target_id", "left").withColumnRenamed("reg_version", "version")
     path = predictions_path or fresh_path(spark, "predictions")
     upsert_predictions(spark, forecast_rows(scored), path)

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.functions.timecols import floor_ts, ts_literal
+from roadcast.functions.timecols import floor_ts, ts_literal, utc_date
 from roadcast.operators import legacy as L
 from roadcast.operators import relations as REL
 from roadcast.operators import readings as R
@@ -51,14 +51,18 @@ def merged_store(
     start: dt.datetime | str | None = None,
     end: dt.datetime | str | None = None,
     minutes: DataFrame | None = None,
+    store_path: str | None = None,
 ) -> DataFrame:
-    """The bucket store computed from the inputs (not persisted).
+    """The bucket store: that at ``store_path``, or else computed from the inputs (not persisted).
 
     With ``start``/``end`` only buckets in ``[start, end)`` are built: the time filter
     is applied to the raw records, so it reaches the Parquet scan. With ``minutes``
     (a column ``bucket_ts`` of minute starts) only those minutes are built: raw
-    records are semi-joined to the size-checked minute list before any parsing.
+    records are semi-joined to the size-checked minute list before any parsing. Of a stored
+    table only the days needed are read.
     """
+    if store_path:
+        return _stored_range(bucket_store.read_store(spark, store_path), start, end, minutes)
     ts_filter = None
     if start is not None and end is not None:
         ts_filter = (F.col("ts") >= ts_literal(start)) & (F.col("ts") < ts_literal(end))
@@ -78,6 +82,29 @@ def merged_store(
     return L.merge_bucket_history(legacy, stream)
 
 
+def _stored_range(
+    store: DataFrame, start: dt.datetime | str | None, end: dt.datetime | str | None, minutes: DataFrame | None
+) -> DataFrame:
+    """Rows of a stored table in ``[start, end)`` or in ``minutes``; the filter on ``day`` prunes its folders."""
+    if start is not None and end is not None:
+        lo, hi = ts_literal(start), ts_literal(end)
+        return store.where((F.col("day") >= utc_date(lo)) & (F.col("day") <= utc_date(hi)) & (F.col("bucket_ts") >= lo) & (F.col("bucket_ts") < hi))
+    if minutes is not None:
+        minutes = minutes.select("bucket_ts").distinct()
+        days = [r["day"] for r in minutes.select(utc_date("bucket_ts").alias("day")).distinct().orderBy("day").collect()]
+        if not days:
+            return store.limit(0)
+        # Many days are read as one range, so that the filter stays short.
+        wanted = F.col("day").isin(days) if len(days) <= 100 else F.col("day").between(days[0], days[-1])
+        return store.where(wanted).join(bounded_broadcast(minutes), "bucket_ts", "left_semi")
+    return store
+
+
+def stored_buckets(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """A stored bucket table, for jobs that read it more than once: that at ``store_path``, or a new one."""
+    return bucket_store.read_store(spark, store_path) if store_path else merge_bucket_history(spark, tables_dir)
+
+
 def merge_bucket_history(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Build the bucket store and write it partitioned by day; returns the written table.
 
@@ -90,9 +117,9 @@ def merge_bucket_history(spark: SparkSession, tables_dir: str, store_path: str |
     return bucket_store.read_store(spark, path)
 
 
-def export_kv_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_kv_layout(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """The bucket store in the old key/field/value layout."""
-    return L.to_kv_layout(merged_store(spark, tables_dir))
+    return L.to_kv_layout(merged_store(spark, tables_dir, store_path=store_path))
 
 
 def relations_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,10 +161,11 @@ def scan_buckets(
     target_id: str = "0008",
     start: dt.datetime | str = "2026-03-01 00:00",
     end: dt.datetime | str = "2026-03-03 00:00",
+    store_path: str | None = None,
 ) -> DataFrame:
     """Store rows of one target's related monitors in ``[start, end)``, with list position."""
     target_edges = edges(spark, tables_dir).where(F.col("target_id") == F.lit(target_id)).select("monitor_id", "pos")
-    store = merged_store(spark, tables_dir, start, end)
+    store = merged_store(spark, tables_dir, start, end, store_path=store_path)
     return store.join(bounded_broadcast(target_edges), "monitor_id", "inner").select(
         "monitor_id", "pos", "bucket_ts", "speed_sum", "vehicle_count"
     )
