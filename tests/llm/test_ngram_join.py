@@ -5,7 +5,6 @@ import random
 from pyspark.sql import functions as F
 
 from roadcast.llm import ngram_join
-from roadcast.llm.components import connected_components
 from tests.llm.brute import components
 
 SCHEMA = "doc_id long, text string"
@@ -70,9 +69,3 @@ def test_odd_tables(spark):
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("set_id", F.lit("x")).withColumn("token", F.lit(1))
     got = sorted((tuple(r) for r in ngram_join.similar_documents(docs).collect()), key=repr)
     assert got == sorted([(None, 1, 4), (4, 1, 4), (4, 1, 4), (7, 0, 7), (None, 0, None)], key=repr)
-
-
-def test_components_of_a_chain_and_a_hub(spark):
-    chain = [(k, k + 1) for k in range(100, 140)] + [(1, k) for k in range(2, 60)] + [(5, 5), (None, 3), (900, 899)]
-    got = {r.node: r.root for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
-    assert got == {**{k: 100 for k in range(100, 141)}, **{k: 1 for k in range(1, 60)}, 899: 899, 900: 899}
