@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.functions.timecols import utc_date, utc_hour_of_day
-from roadcast.operators.buckets import bucket_speeds
 from roadcast.operators.readings import RECORD_KEY
 from roadcast.sources import bucket_store
 from roadcast.sources.sinks import insert_new, offset_block, read_keyed
 from roadcast.streaming.buckets import parse_stream, stream_bucket_speeds
+from roadcast.streaming.live import LiveTables, add_readings, hour_part
 
 MESSAGE_TABLE_SCHEMA = (
     "topic string, msg_offset bigint, ts timestamp, value string, partition_no int, offset_block bigint"
@@ -23,10 +22,6 @@ QUARANTINE_SCHEMA = (
     "topic string, msg_offset bigint, ts timestamp, monitor_id string, error string, partition_no int, offset_block bigint"
 )
 
-READINGS_SCHEMA = (
-    "topic string, partition_no int, msg_offset bigint, ts timestamp, monitor_id string, speed int, day date, hour int"
-)
-
 
 def _start(writer, trigger_once: bool, trigger: str):
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime=trigger)
@@ -73,34 +68,32 @@ def ingest_buckets(
     available_now: bool = True,
     trigger: str = "5 seconds",
     hourly: bool = True,
-    readings_path: str | None = None,
+    live_path: str | None = None,
 ):
     """A streaming query over the topic that keeps the bucket store and the quarantine of bad records.
 
-    Every micro-batch adds its clean records to a table of distinct readings
-    (``readings_path``, beside the store by default) and recomputes the buckets it touched
-    from that table. No record is too late, and a clock that runs days ahead affects only its
-    own buckets; a replayed batch changes nothing. Both tables are partitioned by day and
-    hour, so a batch reads and rewrites only the hours it touched. Bad records go to a keyed
-    quarantine table with their error code.
+    Every micro-batch adds its new records' sums to a table of changes (``live_path``, beside the
+    store by default) and puts the buckets that it touched into the store with their new totals.
+    It reads sums, never earlier readings again. No record is too late, and a clock that runs
+    days ahead affects only its own buckets; a replayed batch changes nothing. The store is
+    partitioned by day and hour, so a batch rewrites only the hours it touched. Bad records go
+    to a keyed quarantine table with their error code.
     """
-    readings_path = readings_path or f"{store_path.rstrip('/')}-readings"
+    tables = LiveTables(spark, live_path or f"{store_path.rstrip('/')}-live")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        if batch.isEmpty():
+            return
         bad = batch.where(F.col("error").isNotNull()).select(*RECORD_KEY, "ts", "monitor_id", "error")
         if not bad.isEmpty():
             bad = bad.withColumn("offset_block", offset_block())
             insert_new(spark, bad, quarantine_path, RECORD_KEY, ["partition_no", "offset_block"], QUARANTINE_SCHEMA)
-        clean = batch.where(F.col("error").isNull()).withColumns({"day": utc_date("ts"), "hour": utc_hour_of_day("ts")})
-        if not clean.isEmpty():
-            clean = clean.select(*RECORD_KEY, "ts", "monitor_id", "speed", "day", "hour")
-            insert_new(spark, clean, readings_path, RECORD_KEY, ["day", "hour"], READINGS_SCHEMA)
-            stored = read_keyed(spark, readings_path, READINGS_SCHEMA)
-            stored = stored.join(clean.select("day", "hour").distinct(), ["day", "hour"], "left_semi")
-            touched = bucket_speeds(clean).select("monitor_id", "bucket_ts")
-            buckets = bucket_speeds(stored).join(touched, ["monitor_id", "bucket_ts"], "left_semi")
-            bucket_store.upsert_buckets(spark, buckets, store_path, source="stream", hourly=hourly)
+        changed = add_readings(tables, batch, batch_id)
+        if not changed.isEmpty():
+            parts = changed.select(hour_part("bucket_ts").alias("part"))
+            totals = tables.buckets.read(parts).drop("part").join(changed, ["monitor_id", "bucket_ts"], "left_semi")
+            bucket_store.upsert_buckets(spark, totals, store_path, source="stream", hourly=hourly)
         batch.unpersist()
 
     writer = parse_stream(messages).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
