@@ -39,11 +39,27 @@ MARKS = re.compile(
     r"(?:[_-](?:area|banner|bar|body|box|buttons|form|icons|links|list|menu|notice|popup|posts|thread|\d+))*",
     re.I,
 )
+#: What marks prose and sections within an article. Their other names, such as ids made from headings, say nothing.
+CLEAR_MARKS = re.compile(r"(?:ads?|adverts?|advertisement|sponsored|comments?|replies|disqus|share|social|newsletter|cookies?)(?:[_-](?:area|box|buttons|form|icons|links|list|posts|thread|\d+))*", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: What can stand in a head; anything else ends one that isn't closed.
+IN_HEAD = {"script", "style", "noscript", "template"}
 #: A form that holds one of these is laid around a page, not part of it.
 PAGE_PARTS = {"article", "main", "nav", "header", "footer", "h1"}
-PART = re.compile(r"<!--.*?(?:-->|$)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+PART = re.compile(r"<!--.*?(?:-->|$)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)>", re.S | re.I)
+NAMED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 EMPTY = {"hr"}
+#: Elements within each other that are told apart.
+DEEPEST = 200
+
+
+def _is_marked(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element's class, id or role marks it as no article text."""
+    is_prose = in_article and name in PROSE
+    if is_prose and name in HEADINGS:
+        return False
+    marks = CLEAR_MARKS if is_prose or in_article and name == "section" else MARKS
+    return any(marks.fullmatch(n) for kind, *values in NAMED.findall(attributes) if not (is_prose and kind.lower() == "id") for n in " ".join(values).split())
 
 
 class Element:
@@ -51,9 +67,9 @@ class Element:
 
     __slots__ = ("marked", "name", "parts")
 
-    def __init__(self, name: str, attributes: str = ""):
+    def __init__(self, name: str, attributes: str = "", in_article: bool = False):
         self.name, self.parts = name, []
-        self.marked = name in DROPPED or name not in ("html", "body", "main") and any(MARKS.fullmatch(n) for m in NAMED.findall(attributes) for n in " ".join(m).split())
+        self.marked = name in DROPPED or name not in ("html", "body", "main") and _is_marked(name, attributes, in_article)
 
     def digest(self) -> int:
         held = blake2b(self.name.encode(), digest_size=8)
@@ -87,9 +103,12 @@ def parse(page: str) -> Element:
             continue
         if open_elements[-1].name == "p" or open_elements[-1].name == name == "li":  # these end where the next block begins
             open_elements.pop()
-        element = Element(name, part[4])
+        if open_elements[-1].name == "head" and name not in IN_HEAD:
+            open_elements.pop()
+        element = Element(name, part[4], any(e.name in ("article", "main") for e in open_elements))
         open_elements[-1].parts.append(element)
-        if name not in EMPTY and len(open_elements) < 200:
+        # Text of deeper elements belongs to the one at this depth, unless it is no article text.
+        if name not in EMPTY and len(open_elements) < (DEEPEST + 50 if element.marked else DEEPEST):
             open_elements.append(element)
     rest = page[at:]
     open_elements[-1].parts.append(rest[: rest.find("<")] if re.search(r"<[/!a-zA-Z][^>]*$", rest) else rest)  # a tag cut short

@@ -89,3 +89,20 @@ def test_marked_wrappers_keep_the_article():
     comments = "<div id='comments' class='comments-area'><article class='comment'><p>Nice!</p></article></div>"
     for page in (f"<main>{article}{comments}</main>", f"<div class='no-menu'>{article}</div>{comments}", f"{article}<form><h2>Find</h2></form><aside><article>Ad</article></aside>"):
         assert page_text.main_text(page) == "A\nText", page
+
+
+def test_valid_but_unusual_html_keeps_its_article():
+    # Made-up pages, each of which once lost text.
+    article = "<article><h1>Title</h1><p>One.</p></article>"
+    assert page_text.main_text(f"<html><head><title>x</title><body>{article}</body></html>") == "Title\nOne."
+    assert page_text.main_text(f"<head><title>x</title>{article}") == "Title\nOne."
+    for element in ('h2 id="search"', 'h2 id="comments"', 'p class="related"', 'ul id="menu"', 'section id="search"', 'div data-id="menu"', "p title=it's"):
+        name = element.split()[0]
+        page = f"<article><h1>Title</h1><{element}>Kept</{name}><p>It's all.</p></article>"
+        assert page_text.main_text(page) == "Title\nKept\nIt's all.", element
+    for element in ('section id="comments"', 'div class="share-buttons"', 'p class="advert"', 'ol class="comments"'):
+        name = element.split()[0]
+        assert page_text.main_text(f"<article><p>Text</p><{element}>Gone</{name}></article>") == "Text", element
+    deep = "<div>" * 300 + "deep<nav>menu</nav>" + "</div>" * 300
+    assert page_text.main_text(f"<article>{deep}</article>") == "deep"
+    assert page_text.main_text("<p " + 'a="b" ' * 20_000) == ""
