@@ -73,7 +73,7 @@ def suggest_neighbour_lists(
 # Reference SQL (DuckDB, tables registered as views under their names, session time
 # zone UTC) stating what the jobs above return. Tests compare each job with it.
 
-REPAIR_CLOCK_FAULTS_SQL = f"""
+REPAIRED_RECORDS_SQL = f"""
 WITH r AS ({traffic.PARSE_READINGS_SQL}), w AS (
   SELECT *, list(ts) OVER (PARTITION BY topic, partition_no ORDER BY msg_offset
                            ROWS BETWEEN 50 PRECEDING AND 50 FOLLOWING EXCLUDE CURRENT ROW) AS near
@@ -83,9 +83,13 @@ WITH r AS ({traffic.PARSE_READINGS_SQL}), w AS (
 ), f AS (
   SELECT *, coalesce(abs(epoch_us(ts) - epoch_us(expected)) > 86400000000, false) AS faulty FROM e
 )
-SELECT monitor_id, date_trunc('minute', CASE WHEN faulty THEN expected ELSE ts END) AS bucket_ts,
+SELECT *, CASE WHEN faulty THEN expected ELSE ts END AS repaired_ts FROM f
+"""
+
+REPAIR_CLOCK_FAULTS_SQL = f"""
+SELECT monitor_id, date_trunc('minute', repaired_ts) AS bucket_ts,
        sum(speed)::BIGINT AS speed_sum, count(*)::BIGINT AS vehicle_count, count(*) FILTER (faulty)::BIGINT AS n_repaired
-FROM f WHERE error IS NULL GROUP BY ALL
+FROM ({REPAIRED_RECORDS_SQL}) WHERE error IS NULL GROUP BY ALL
 """
 
 UNUSUAL_SLOWDOWNS_SQL = f"""

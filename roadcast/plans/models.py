@@ -403,8 +403,10 @@ SELECT target_id, anchor_ts, list(coalesce(a, 60.0) ORDER BY j, pos) AS features
 """
 
 
+ALL_SAMPLES_SQL = _all_samples_sql()
+
 BACKTEST_FIXED_WEIGHTS_SQL = f"""
-WITH {scores_sql(_all_samples_sql())}
+WITH {scores_sql(ALL_SAMPLES_SQL)}
 SELECT target_id, CAST(timezone('UTC', anchor_ts) AS DATE) AS day, count(*)::BIGINT AS n_samples,
        count(*) FILTER (WHERE prediction = label)::BIGINT AS n_correct,
        count(*) FILTER (WHERE prediction = label) / count(*) AS accuracy
