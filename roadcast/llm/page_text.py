@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadcast.sources.sizing import is_bounded
+
 #: An element counts as template when it is on so many distinct pages of its host, and on this share of them.
 MANY_PAGES, TEMPLATE_SHARE = 10, 0.2
-#: Blocks that the template candidates of a host are dealt over when its page count is looked up.
+#: Blocks that a host's pages and template candidates are dealt over when they are joined by host.
 HOST_BLOCKS = 32
-#: Template elements told to all tasks in one pass over the pages (8 bytes each).
-TEMPLATES_PER_PASS = 1_000_000
+#: Template elements are sent to all tasks up to this number (8 bytes each, and their hosts); more are joined by a shuffle.
+MOST_SENT = 500_000
 
 DROPPED = {"script", "style", "noscript", "template", "head", "nav", "footer", "aside", "form", "iframe", "svg", "button", "select", "textarea", "dialog", "object", "menu"}
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "ul", "ol", "li", "dl", "dt", "dd", "figcaption"}
@@ -65,17 +67,21 @@ def _is_marked(name: str, attributes: str, in_article: bool) -> bool:
 class Element:
     """A block element: its parts are texts and elements in page order."""
 
-    __slots__ = ("marked", "name", "parts")
+    __slots__ = ("_digest", "marked", "name", "parts")
 
     def __init__(self, name: str, attributes: str = "", in_article: bool = False):
-        self.name, self.parts = name, []
+        self.name, self.parts, self._digest = name, [], None
         self.marked = name in DROPPED or name not in ("html", "body", "main") and _is_marked(name, attributes, in_article)
 
     def digest(self) -> int:
+        """Hash of the element with all that it holds, for use once the page is parsed."""
+        if self._digest is not None:
+            return self._digest
         held = blake2b(self.name.encode(), digest_size=8)
         for part in self.parts:
             held.update(part.digest().to_bytes(8, "little", signed=True) if isinstance(part, Element) else b"\0" + " ".join(part.split()).encode())
-        return int.from_bytes(held.digest(), "little", signed=True)
+        self._digest = int.from_bytes(held.digest(), "little", signed=True)
+        return self._digest
 
     def elements(self) -> Iterator[Element]:
         for part in self.parts:
@@ -217,33 +223,28 @@ def extract_pages(pages: DataFrame, text: str = "text") -> DataFrame:
     less its template. Copies of a page count as one page of its host. A null or empty page has
     an empty text; a null url is a host of its own. A column with the new one's name is replaced.
     """
-    spark = pages.sparkSession
     host = url_host(F.col("url").cast("string"))
     elements = pages.select(host, F.col("html").cast("string")).mapInArrow(_site_elements, "host string, digest long, page long")
     counts = elements.distinct().groupBy("host", "digest").count().where(F.col("count") >= MANY_PAGES).checkpoint()
-    blocks_of_host = F.explode(F.sequence(F.lit(0), F.lit(HOST_BLOCKS - 1))).alias("block")
-    hosts = counts.where("digest is null").select("host", F.col("count").alias("pages"), blocks_of_host)
+    all_blocks = F.explode(F.sequence(F.lit(0), F.lit(HOST_BLOCKS - 1))).alias("block")
+    hosts = counts.where("digest is null").select("host", F.col("count").alias("pages"), all_blocks)
     found = counts.where("digest is not null").withColumn("block", F.pmod("digest", F.lit(HOST_BLOCKS)).cast("int")).join(hosts, ["host", "block"])
     template = found.where(F.col("count") >= F.col("pages") * TEMPLATE_SHARE).select("host", "digest").checkpoint()
-    passes = -(-template.count() // (TEMPLATES_PER_PASS // 2)) or 1
+
+    # What is on a share of a host's pages is no more than a few times what one page holds, so a host's template fits a row.
+    templates = template.groupBy("host").agg(F.collect_list("digest").alias("template"))
     kept = [c for c in pages.columns if c not in ("html", text)]
     out = pages.select(*(f"`{c}`" for c in kept), F.lit("").alias(text)).schema
-    parts = []
-    for k in range(passes):
-        held: dict[str, set[int]] = {}
-        mine = F.pmod(F.xxhash64("host"), F.lit(passes)) == k
-        for row in template.where(mine).toLocalIterator():
-            held.setdefault(row["host"], set()).add(row["digest"])
-        shared = spark.sparkContext.broadcast(held)
-
-        def rows(batches, shared=shared):
-            for batch in batches:
-                texts = [main_text(p or "", shared.value.get(h, frozenset())) for h, p in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array(texts, pa.string())], [*kept, text])
-
-        source = pages.select(host.alias("host"), F.col("html").cast("string"), *(f"`{c}`" for c in kept))
-        parts.append((source.where(mine) if passes > 1 else source).mapInArrow(rows, out))
-    whole = parts[0]
-    for part in parts[1:]:
-        whole = whole.union(part)
-    return whole
+    source = pages.select(host.alias("host"), F.struct(F.col("html").cast("string").alias("html"), F.struct(*(f"`{c}`" for c in kept)).alias("kept")).alias("page"))
+    if is_bounded(template, MOST_SENT):
+        joined = source.join(F.broadcast(templates), "host", "left")
+    else:
+        dealt = source.withColumn("block", F.pmod(F.xxhash64("page.html"), F.lit(HOST_BLOCKS)).cast("int"))
+        joined = dealt.join(templates.select("host", "template", all_blocks), ["host", "block"], "left")
+
+    def rows(batches):
+        for batch in batches:
+            texts = [main_text(p or "", set(t or ())) for t, p in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array(texts, pa.string())], [*kept, text])
+
+    return joined.select("template", "page.html", "page.kept.*").mapInArrow(rows, out)

@@ -52,7 +52,7 @@ def test_article_without_its_surroundings():
     assert page_text.main_text("<article><p>cut sho") == "cut sho" == page_text.main_text("<article><p>cut sho<a hre")
 
 
-def test_recurring_elements_go_and_article_text_stays(spark):
+def test_recurring_elements_go_and_article_text_stays(spark, monkeypatch):
     rows = []
     for k in range(30):
         rows.append((k, "https://A.example/x", f"<body><div>Welcome to us</div><div><p>Text {k}</p></div><div>Call now</div></body>"))
@@ -60,10 +60,9 @@ def test_recurring_elements_go_and_article_text_stays(spark):
         rows.append((200 + k, "https://c.example", "<div>A copied page</div>"))
     rows += [(300, None, None), (301, "https://a.example", ""), (302, "https://d.example", "<div>Welcome to us</div>")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit("old"))
-    for passes in (1_000_000, 2):
-        page_text.TEMPLATES_PER_PASS, before = passes, page_text.TEMPLATES_PER_PASS
+    for sent in (page_text.MOST_SENT, 1):
+        monkeypatch.setattr(page_text, "MOST_SENT", sent)
         got = {r.page_id: r.text for r in page_text.extract_pages(pages).collect()}
-        page_text.TEMPLATES_PER_PASS = before
         assert got == {**{k: f"Text {k}" for k in range(30)}, **{100 + k: f"Motto\nBody {k}" for k in range(30)}, **{200 + k: "A copied page" for k in range(30)}, 300: "", 301: "", 302: "Welcome to us"}
 
 
