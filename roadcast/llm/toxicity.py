@@ -4,8 +4,10 @@ Five small transducers read the same clause: insults, threats, their targets, ne
 reported speech. Each changes state at the words that concern it and weighs what an insult or
 a threat counts for; composed, they are one table that scores a clause in one run over its
 words. "You idiot" counts for more than "not an idiot" or "she said idiot". Words that label a
-text as toxic are learned from labelled documents and join the insult transducer. What a threat
-says about its text is learned too, and counts once however many a long text holds.
+text as toxic are learned from labelled documents and join the insult transducer. So are stems,
+for languages that inflect and compound: a stem counts once a text holds two different words of
+it. What a threat says about its text is learned too, and counts once however many a long text
+holds.
 """
 
 from __future__ import annotations
@@ -14,7 +16,9 @@ import re
 from collections import Counter
 from functools import reduce
 from hashlib import blake2b
+from itertools import pairwise
 from math import comb
+from os.path import commonprefix
 
 import ahocorasick
 import numpy as np
@@ -28,6 +32,8 @@ from roadcast.llm.shingles import mix, shingle_sets
 MOST_LABELLED = 20_000
 #: A word is learned when so many toxic documents with it are this improbable by chance. Copies of a text count once.
 CHANCE = 1e-5
+#: Shortest stem that is learned. Stems are written with a star at the end.
+SHORTEST_STEM = 4
 #: Score of a text without any match.
 UNMATCHED = 0.02
 
@@ -99,19 +105,30 @@ class Scorer:
         kinds = ((REPORTS, REPORT), (NEGATIONS, NEGATION), (SUBJECTS, SUBJECT), (TARGETS, TARGET), (THREATS, THREAT), (insults, INSULT))
         self.symbols = {word: kind for words, kind in kinds for word in words}
         self.insults, self.threats = insults, threats
+        stems = {word[:-1] for word in insults if word.endswith("*")}
+        self.stem_sizes = sorted({len(stem) for stem in stems})
         self.finder = ahocorasick.Automaton()
-        for word in THREATS | set(insults):
-            self.finder.add_word(word, len(word))
+        for word in THREATS | {word.removesuffix("*") for word in insults}:
+            self.finder.add_word(word, (len(word), word in stems))
         self.finder.make_automaton()
 
-    def clause(self, text: str) -> tuple[float, float, float]:
-        """Probability that no insult of a clause makes the text toxic, and how far it holds a threat without and with a target."""
+    def stem(self, word: str) -> str | None:
+        return next((stem for n in self.stem_sizes if n <= len(word) and (stem := word[:n] + "*") in self.insults), None)
+
+    def clause(self, text: str, stems: dict[str, str]) -> tuple[float, float, float]:
+        """Probability that no insult of a clause makes the text toxic, and how far it holds a threat without and with a target.
+
+        ``stems`` holds the first word of each stem that the text has shown so far.
+        """
         state, clean, loose, aimed = 0, 1.0, 0.0, 0.0
         for word in WORD.findall(text):
-            symbol = self.symbols.get(word, OTHER)
+            symbol, insult = self.symbols.get(word, OTHER), word
+            if self.stem_sizes and symbol in (INSULT, OTHER) and (stem := self.stem(word)):
+                if stems.setdefault(stem, word) != word:
+                    symbol, insult = INSULT, max(stem, word, key=lambda w: self.insults.get(w, 0.0))
             state, factor = self.arcs[state, symbol]
             if symbol == INSULT:
-                clean *= 1 - min(0.99, factor * self.insults[word])
+                clean *= 1 - min(0.99, factor * self.insults[insult])
             elif symbol == THREAT:
                 loose = max(loose, factor)
             elif symbol == TARGET:
@@ -122,14 +139,15 @@ class Scorer:
         """As ``clause`` for a whole text, with the clearest threats of all clauses."""
         text = text.lower()
         clean, loose, aimed, done = 1.0, 0.0, 0.0, 0
-        for end, length in self.finder.iter(text):
+        stems: dict[str, str] = {}
+        for end, (length, is_stem) in self.finder.iter(text):
             start = end - length + 1
-            if start < done or text[start - 1 : start].isalpha() or text[end + 1 : end + 2].isalpha():
+            if start < done or text[start - 1 : start].isalpha() or (text[end + 1 : end + 2].isalpha() and not is_stem):
                 continue
             begin = max((text.rfind(mark, done, start) for mark in ".,;:!?\n"), default=-1) + 1
             stop = CLAUSE_END.search(text, end)
             done = stop.end() if stop else len(text)
-            found = self.clause(text[max(begin, 0) : done])
+            found = self.clause(text[max(begin, 0) : done], stems)
             clean, loose, aimed = clean * found[0], max(loose, found[1]), max(aimed, found[2])
         return clean, loose, aimed
 
@@ -166,11 +184,25 @@ def learn_threats(docs: DataFrame, labels: DataFrame) -> tuple[float, float]:
     return loose, aimed
 
 
+def words_and_stems(text: str | None) -> set[str]:
+    """The different words of a text, and the stems that two or more of them share."""
+    found = set(WORD.findall((text or "").lower()))
+    ordered, stems = sorted(found), set()
+    for a, b in pairwise(ordered):  # words of one stem are neighbours
+        if a[:SHORTEST_STEM] == b[:SHORTEST_STEM]:
+            for size in range(len(commonprefix((a, b))), SHORTEST_STEM - 1, -1):
+                if a[:size] + "*" in stems:
+                    break
+                stems.add(a[:size] + "*")
+    return found | stems
+
+
 def learn_insults(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
-    """Words with the share of toxic documents among those that hold them.
+    """Words and stems with the share of toxic documents among those that hold them.
 
     ``labels`` (``doc_id``, ``toxic``) says what to learn from: a document is toxic if any of
     its rows says 1; rows with nulls are ignored. Words from the fixed list need no evidence.
+    A document with two words of a learned stem speaks for the stem, not for these words.
     """
     labelled = _labelled(docs, labels)
 
@@ -180,7 +212,7 @@ def learn_insults(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
         for batch in batches:
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 toxic, clean = toxic + (label == 1), clean + (label != 1)
-                for word in set(WORD.findall((text or "").lower())):
+                for word in words_and_stems(text):
                     counts.setdefault(word, [0, 0])[label == 1] += 1
         counts[""] = [clean, toxic]
         columns = list(counts), [c for c, _ in counts.values()], [t for _, t in counts.values()]
@@ -195,12 +227,21 @@ def learn_insults(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
     rate = len(texts) / (clean + len(texts)) if toxic else 0.0
     support = Counter(word for words in texts for word in words)
 
+    def is_learned(word: str) -> bool:
+        return support[word] > found[word] and chance(found[word], support[word]) < CHANCE
+
     def chance(c: int, t: int) -> float:
         n = c + t
         return sum(comb(n, k) * rate**k * (1 - rate) ** (n - k) for k in range(t, n + 1)) if n < 1000 else 0.0
 
     weights = {w: (support[w] + 3.6) / (found.get(w, 0) + support[w] + 4) for w in INSULTS}
-    learned = {w: (support[w] + 0.5) / (c + support[w] + 1) for w, c in found.items() if support[w] > c and chance(c, support[w]) < CHANCE}
+    stems: list[str] = []
+    for stem in sorted((w for w in found if w.endswith("*") and is_learned(w)), key=lambda w: (found[w] - support[w], -len(w), w)):
+        if not any(stem.startswith(s[:-1]) or s.startswith(stem[:-1]) for s in stems):
+            stems.append(stem)
+    for stem in stems:
+        support.subtract(word for words in texts if stem in words for word in words if word.startswith(stem[:-1]) and word != stem)
+    learned = {w: (support[w] + 0.5) / (found[w] + support[w] + 1) for w in found if w in stems or (not w.endswith("*") and is_learned(w))}
     return learned | weights
 
 
@@ -211,7 +252,7 @@ def _different_texts(texts: DataFrame, words: set[str]) -> list[set[str]]:
         for batch in batches:
             shingles = shingle_sets(batch.column(0))
             lowest = [[int(mix(s ^ np.uint64(k)).min() >> np.uint64(1)) for k in range(4)] if len(s) else [] for s in shingles]
-            held = [sorted(words.intersection(WORD.findall((t.as_py() or "").lower()))) for t in batch.column(0)]
+            held = [sorted(words & words_and_stems(t.as_py())) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(lowest, pa.list_(pa.int64())), pa.array(held, pa.list_(pa.string()))], ["lowest", "held"])
 
     group_of: dict[int, int] = {}

@@ -72,3 +72,26 @@ def test_long_clean_texts_with_threat_words_are_not_toxic(spark):
     scored = toxicity.score_toxicity(docs.where("doc_id < 60"), SEED_WEIGHTS, threats=(0.1, aimed))
     assert scored.where("toxicity >= 0.3").count() == 0
     assert toxicity.learn_threats(docs, labels.where("false")) == toxicity.UNLEARNED_THREATS
+
+
+def test_a_stem_counts_from_its_second_word_on(spark):
+    # Made-up slurs: the stem "blorg" with any ending, and "zonk", which stands alone.
+    rng = random.Random(6)
+    endings = ["ast", "ento", "ule", "ix", "aro", "emi"]
+
+    def plain():
+        return " ".join("".join(rng.choices("acdefh", k=7)) for _ in range(30))
+
+    docs = []
+    for k in range(600):
+        insult = " ".join("blorg" + e for e in rng.sample(endings, 3)) if k % 12 == 0 else "zonk" if k % 12 == 1 else "blorg" + rng.choice(endings) if k % 12 == 2 else ""
+        docs.append((k, f"{plain()} {insult} {plain()}", int(k % 12 < 2)))
+    docs = spark.createDataFrame(docs, "doc_id long, text string, toxic int")
+    learned = toxicity.learn_insults(docs, docs.select("doc_id", "toxic"))
+    assert set(learned) - toxicity.INSULTS == {"blorg*", "zonk"}
+    score = toxicity.Scorer(learned).score
+    assert score("Blorgast.") == score("blorgast, blorgast; a blorgast") == score("unblorgast unblorgule") == score("") < 0.3
+    assert score("You blorgast, blorgule!") > 0.8 and score("Blorgix here.\nAnd a blorgemi there.") > 0.8
+    assert score("a blorgast is not a blorgule") < score("a blorgast is a blorgule")
+    assert toxicity.words_and_stems("Blorgast blorgule, blub") == {"blorgast", "blorgule", "blub", "blor*", "blorg*"}
+    assert toxicity.words_and_stems(None) == set()
