@@ -197,6 +197,11 @@ def main_text(page: str, template: frozenset[int] | set[int] = frozenset()) -> s
     return "\n".join(t for t in texts if t)
 
 
+def visible_text(page: Column) -> Column:
+    """A page without scripts, styles, comments, tags and character references; a space stands for each."""
+    return F.regexp_replace(page, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|</?[a-z!][^>]*>|&#?\w+;", " ")
+
+
 def url_host(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"://([^/?#]*)", 1)), F.lit(""))
 

@@ -13,7 +13,7 @@ from roadcast.llm.chat_format import format_conversations, parse_turns, unescape
 from roadcast.llm.decontamination import benchmark_matches
 from roadcast.llm.document_tree import best_documents
 from roadcast.llm.ngram_join import similar_documents
-from roadcast.llm.page_text import extract_pages
+from roadcast.llm.page_text import extract_pages, visible_text
 from roadcast.llm.repeated_passages import remove_repeats
 from roadcast.llm.secret_scan import FORMS, find_secrets
 from roadcast.llm.sharding import assign_shards
@@ -81,10 +81,9 @@ def ngram_jaccard_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Host, path, rule and verdict of every page's url; page titles tell which words hosts are made of."""
+    """Host, path, rule and verdict of every page's url; the texts of all pages tell which words hosts are made of."""
     pages = read_table(spark, tables_dir, "pages")
-    titles = pages.select(F.regexp_extract("html", "<title>([^<]*)", 1))
-    return judge_urls(pages, titles, URL_RULES).drop("tokens")
+    return judge_urls(pages, pages.select(visible_text(F.col("html"))), URL_RULES).drop("tokens")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 #: Urls that are split and judged together, at most.
 URLS_PER_SLICE = 20_000
-#: Longest word that a host is split into.
-LONGEST_WORD = 24
+#: Longest word that names are split into: no part of a host name between dots is longer.
+LONGEST_WORD = 63
 SPLIT_AT_HAND = 100_000
 PIECE = re.compile(r"[^\W\d_]+|\d+")
 

@@ -42,6 +42,15 @@ def test_rare_words_count_among_very_many(spark):
     assert rows[len(urls) - 2].verdict == "allow" and rows[len(urls) - 1].verdict == "block"
 
 
+def test_words_of_any_length_split_hosts(spark):
+    long = "donaudampfschifffahrtsgesellschaft"
+    pages = [(0, f"https://{long}haus.net", f"<HTML><script>haus()</script><p class='x'>{long}</p><!-- no --> Haus&nbsp;a < b</HTML>"), (1, None, None)]
+    pages = spark.createDataFrame(pages, "page_id long, url string, html string")
+    texts = pages.select("page_id", page_text.visible_text(F.col("html")).alias("text"))
+    assert {r.page_id: r.text and r.text.split() for r in texts.collect()} == {0: [long, "Haus", "a", "<", "b"], 1: None}
+    assert url_filter.judge_urls(pages, texts.select("text"), RULES).where("page_id = 0").first().tokens == [f"host:{long}", "host:haus", "top:net"]
+
+
 def test_article_without_its_surroundings():
     page = """<!DOCTYPE html><html><head><title>t</title><style>p{}</style></head><body><header>Site</header><nav><ul><li>Menu</ul></nav>
     <!-- <p>no</p> --><div class="ad">Buy</div><article class="post"><h1>A &amp; B</h1><p><b>One<br>two <a href="x>y">three</a>
