@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import cache
 from itertools import combinations
-from math import ceil, comb
+from math import comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,8 @@ LONG_LIST = 50
 SPARE = 25
 #: Sets of one group that are sent to a task together.
 MEMBERS = 500
+#: More than the parts of a crowd with sets of about one size.
+PARTS = 1 << 32
 
 
 class Threshold:
@@ -148,7 +150,10 @@ def light_boundary(sizes: dict[int, tuple[int, int]], threshold: Threshold) -> i
 
 
 def _keys(texts: DataFrame, common, boundary: int, threshold: Threshold) -> DataFrame:
-    """(id, set_id, n_shingles, rare shingles, subset keys); repeated sets in a task list theirs once."""
+    """(id, set_id, n_shingles, rare shingles, those of them known to have long lists, subset keys).
+
+    Repeated sets in a task list theirs once.
+    """
     across = threshold.partners(boundary + 1)[0]
 
     def rare(values: np.ndarray, known: np.ndarray, ranks: np.ndarray) -> np.ndarray:
@@ -161,11 +166,15 @@ def _keys(texts: DataFrame, common, boundary: int, threshold: Threshold) -> Data
         rest = values[is_known]
         return np.concatenate((first, rest[np.argsort(ranks[at[is_known]], kind="stable")][: wanted - len(first)]))
 
+    def is_long(values: np.ndarray, crowded: np.ndarray) -> np.ndarray:
+        return crowded[np.minimum(np.searchsorted(crowded, values), len(crowded) - 1)] == values if len(crowded) else np.zeros(len(values), bool)
+
     def rows(batches):
         known, ranks = common.value
+        crowded = known[ranks > LONG_LIST]
         seen: set[int] = set()
         for batch in batches:
-            names, sizes, tokens, subsets = [], [], [], []
+            names, sizes, tokens, common_tokens, subsets = [], [], [], [], []
             for values in shingle_sets(batch.column(1)):
                 n, name = len(values), set_id(values)
                 new = n > 0 and name not in seen
@@ -174,15 +183,18 @@ def _keys(texts: DataFrame, common, boundary: int, threshold: Threshold) -> Data
                 seen.add(name)
                 names.append(name if n else None)
                 sizes.append(n)
-                tokens.append(rare(values, known, ranks).view(np.int64) if new and n >= across else None)
+                chosen = rare(values, known, ranks) if new and n >= across else values[:0]
+                long = is_long(chosen, crowded)
+                tokens.append(chosen[~long].view(np.int64))
+                common_tokens.append(chosen[long].view(np.int64))
                 subsets.append(subset_keys(values, threshold).view(np.int64) if new and n <= boundary else None)
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), pa.array(tokens, longs), pa.array(subsets, longs)],
-                ["id", "set_id", "n_shingles", "tokens", "subsets"],
+                [batch.column(0), pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), *(pa.array(x, longs) for x in (tokens, common_tokens, subsets))],
+                ["id", "set_id", "n_shingles", "tokens", "common_tokens", "subsets"],
             )
 
-    return texts.mapInArrow(rows, "id long, set_id long, n_shingles long, tokens array<long>, subsets array<long>")
+    return texts.mapInArrow(rows, "id long, set_id long, n_shingles long, tokens array<long>, common_tokens array<long>, subsets array<long>")
 
 
 def _subset_links(keys: DataFrame) -> DataFrame:
@@ -231,47 +243,71 @@ def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def _compare_crowds(crowds: DataFrame, texts: DataFrame, threshold: Threshold) -> DataFrame:
-    """Links between the sets of each crowd (set_id, crowd), as many as connect them.
+    """Links between the sets of each crowd (set_id, n_shingles, lists, crowd), as many as connect them.
 
-    A crowd is dealt into parts of some ``MEMBERS`` sets; every two parts meet in one group.
+    A crowd of up to ``MEMBERS`` sets is one group. In a larger one all are compared with its
+    centre, the set in most lists: of near copies, the text they stem from. Only those not linked
+    to the centre are then compared with the others, in groups of parts whose sizes allow a link.
     """
-    sizes = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("parts"))
-    dealt = crowds.join(sizes, "crowd").withColumn("own", F.pmod(F.xxhash64("set_id"), "parts").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    dealt = dealt.select("crowd", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id")
-    rows = dealt.join(texts, "set_id").select("crowd", "i", "j", "set_id", "text").repartition("crowd", "i", "j").sortWithinPartitions("crowd", "i", "j")
+    centre = F.max_by("set_id", F.struct("lists", "set_id")).alias("centre")
+    crowds = crowds.join(crowds.groupBy("crowd").agg(F.count("*").alias("members"), centre), "crowd").checkpoint()
+    small = crowds.where(F.col("members") <= MEMBERS).select("crowd", F.lit(0).cast("long").alias("i"), F.lit(0).cast("long").alias("j"), F.lit(0).alias("turn"), "set_id")
+
+    # A set's partners are in its own band of sizes or next to it; bands are a trifle wider than need be, for rounding.
+    band = F.floor(F.log("n_shingles") / (1.000001 * log(threshold.whole / threshold.part)))
+    others = crowds.where((F.col("members") > MEMBERS) & (F.col("set_id") != F.col("centre"))).withColumn("band", band)
+    central = _compare_pairs(others.select(F.col("set_id").alias("a"), F.col("centre").alias("b")), texts, threshold).checkpoint()
+    rest = others.join(central.select(F.col("a").alias("set_id")), "set_id", "left_anti").checkpoint()
+
+    def dealt(sets: DataFrame, own: str, partners: DataFrame, other: str, turn: int) -> DataFrame:
+        """Every set with its own part and each part of ``partners`` that it must meet."""
+
+        def parts(of: DataFrame) -> DataFrame:
+            return of.groupBy("crowd", "band").agg(F.ceil(F.count("*") / MEMBERS).alias("parts"))
+
+        first = F.col("band") * PARTS
+        met = parts(partners).withColumn(other, F.explode(F.sequence(first, first + F.col("parts") - 1)))
+        met = met.select("crowd", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)).alias("band"), other)
+        sets = sets.join(parts(sets), ["crowd", "band"]).withColumn(own, F.pmod(F.xxhash64("set_id"), "parts") + F.col("band") * PARTS)
+        return sets.join(met, ["crowd", "band"]).select("crowd", "i", "j", F.lit(turn).alias("turn"), "set_id")
+
+    groups = small.union(dealt(rest, "i", others, "j", 0)).union(dealt(others, "j", rest, "i", 1))
+    rows = groups.join(texts, "set_id").select("crowd", "i", "j", "turn", "set_id", "text")
+    rows = rows.repartition("crowd", "i", "j").sortWithinPartitions("crowd", "i", "j", "turn")
 
     def compare(batches):
-        group, names, sets = None, [], []
+        group, names, sets, first = None, [], [], 0
         for batch in batches:
             keys = zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True)
-            for key, name, values in zip(keys, batch.column(3).to_pylist(), shingle_sets(batch.column(4)), strict=True):
+            turns, members = batch.column(3).to_pylist(), batch.column(4).to_pylist()
+            for key, turn, name, values in zip(keys, turns, members, shingle_sets(batch.column(5)), strict=True):
                 if key != group:
-                    yield _links(connecting_links(names, sets, threshold))
-                    group, names, sets = key, [], []
+                    yield _links(connecting_links(names, sets, threshold, first))
+                    group, names, sets, first = key, [], [], 0
                 names.append(name)
                 sets.append(values)
-        yield _links(connecting_links(names, sets, threshold))
+                first += turn == 0
+        yield _links(connecting_links(names, sets, threshold, first))
 
-    return rows.mapInArrow(compare, "a long, b long")
+    return central.union(rows.mapInArrow(compare, "a long, b long"))
 
 
-def connecting_links(names: list[int], sets: list[np.ndarray], threshold: Threshold) -> list[tuple[int, int]]:
-    """Links among ``sets``, compared all with all, that suffice to connect what is linked."""
+def connecting_links(names: list[int], sets: list[np.ndarray], threshold: Threshold, first: int | None = None) -> list[tuple[int, int]]:
+    """Links that suffice to connect what is linked, when the ``first`` (or all) of ``sets`` are compared with all."""
     if len(sets) < 2:
         return []
     sizes = np.array([len(s) for s in sets])
     values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
     order = np.argsort(values, kind="stable")
     values, owners, label, links = values[order], owners[order], np.arange(len(sets)), []
-    for k, own in enumerate(sets):
+    for k, own in enumerate(sets[:first]):
         start, end = np.searchsorted(values, own), np.searchsorted(values, own, side="right")
         count = end - start
         at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
         shared = np.bincount(owners[at], minlength=len(sets))
         linked = np.flatnonzero((threshold.whole * shared >= threshold.part * (sizes + len(own) - shared)) & (label != label[k]))
-        found, first = np.unique(label[linked], return_index=True)
-        links += [(names[k], names[x]) for x in linked[first]]
+        found, at = np.unique(label[linked], return_index=True)
+        links += [(names[k], names[x]) for x in linked[at]]
         label[np.isin(label, found)] = label[k]
     return links
 
@@ -326,7 +362,10 @@ def similar_documents(docs: DataFrame, part: int = 4, whole: int = 5) -> DataFra
 
     by_key = Window.partitionBy("token")
     entries = keys.select(F.explode("tokens").alias("token"), "set_id", "n_shingles")
-    entries = entries.withColumn("length", F.count("*").over(by_key)).where("length > 1").distinct().checkpoint()
+    entries = entries.withColumn("length", F.count("*").over(by_key)).where("length > 1")
+    # No list that is counted holds more than a tiny share of all entries: the common shingles are known and skip the count.
+    known_long = keys.select(F.explode("common_tokens").alias("token"), "set_id", "n_shingles", F.lit(LONG_LIST + 1).cast("long").alias("length"))
+    entries = entries.union(known_long).distinct().checkpoint()
 
     links = _subset_links(keys).union(_list_links(entries, docs.select("text"), threshold))
     roots = connected_components(links).withColumnRenamed("node", "set_id")
@@ -346,12 +385,13 @@ def _list_links(entries: DataFrame, texts: DataFrame, threshold: Threshold) -> D
     Sets of short lists are paired off, and compared if they meet in as many lists as linked
     sets must. The sets of long lists are near copies for the most part, in about the same
     company in list after list: those that such lists connect form a crowd, which is compared
-    once as a whole instead of list by list.
+    once instead of list by list.
     """
     long_lists = entries.where(F.col("length") > LONG_LIST)
     lowest = long_lists.groupBy("token").agg(F.min("set_id").alias("b"))
     crowds = connected_components(long_lists.join(lowest, "token").select(F.col("set_id").alias("a"), "b"))
     crowds = crowds.select(F.col("node").alias("set_id"), F.col("root").alias("crowd"))
+    listed = long_lists.groupBy("set_id", "n_shingles").agg(F.count("*").alias("lists"))
 
     short = entries.where(F.col("length") <= LONG_LIST).join(crowds, "set_id", "left").select("token", "set_id", "n_shingles", "crowd")
     other = short.select("token", F.col("set_id").alias("b"), F.col("n_shingles").alias("m"), F.col("crowd").alias("other"))
@@ -362,4 +402,4 @@ def _list_links(entries: DataFrame, texts: DataFrame, threshold: Threshold) -> D
 
     wanted = crowds.select("set_id").union(pairs.select("a")).union(pairs.select("b")).distinct()
     texts = _named_texts(texts, wanted)
-    return _compare_pairs(pairs, texts, threshold).union(_compare_crowds(crowds, texts, threshold))
+    return _compare_pairs(pairs, texts, threshold).union(_compare_crowds(crowds.join(listed, "set_id"), texts, threshold))
