@@ -51,6 +51,13 @@ def test_words_of_any_length_split_hosts(spark):
     assert url_filter.judge_urls(pages, texts.select("text"), RULES).where("page_id = 0").first().tokens == [f"host:{long}", "host:haus", "top:net"]
 
 
+def test_words_come_from_a_column_of_any_name(spark):
+    pages = spark.createDataFrame([(0, "https://redcar.net", "<p>red</p><p>car</p>")], "page_id long, url string, html string")
+    texts = pages.select(page_text.visible_text(F.col("html")))
+    assert "." in texts.columns[0]
+    assert url_filter.judge_urls(pages, texts, RULES).first().tokens == ["host:red", "host:car", "top:net"]
+
+
 def test_article_without_its_surroundings():
     page = """<!DOCTYPE html><html><head><title>t</title><style>p{}</style></head><body><header>Site</header><nav><ul><li>Menu</ul></nav>
     <!-- <p>no</p> --><div class="ad">Buy</div><article class="post"><h1>A &amp; B</h1><p><b>One<br>two <a href="x>y">three</a>
