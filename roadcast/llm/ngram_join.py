@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from roadcast.llm.frequent import most_frequent
 from roadcast.llm.shingles import mix, shingle_sets
 from roadcast.operators.components import connected_components
+from roadcast.sources.sizing import bounded_broadcast
 from roadcast.sources.workspace import fresh_path
 
 #: Shingles of this many occurrences are counted together to find the common ones.
@@ -47,6 +48,8 @@ SPARE = 25
 MEMBERS = 500
 #: More than the parts of a crowd with sets of about one size.
 PARTS = 1 << 32
+#: Sets to compare are named to all tasks up to this number (8 to 40 bytes each); more are joined by a shuffle.
+MOST_SENT = 1_000_000
 
 
 class Threshold:
@@ -220,7 +223,8 @@ def _compare_pairs(pairs: DataFrame, texts: DataFrame, threshold: Threshold) ->
     wanted = dealt.select("b", "part", F.col("a").alias("set_id"), F.lit(1).alias("turn")).union(
         dealt.select("b", "part", "b", F.lit(0)).distinct()
     )
-    rows = wanted.join(texts, "set_id").select("b", "part", "turn", "set_id", "text")
+    # Where few sets are compared, their names go to the texts, so that the other texts stay where they are.
+    rows = texts.join(bounded_broadcast(wanted, MOST_SENT), "set_id").select("b", "part", "turn", "set_id", "text")
     rows = rows.repartition("b", "part").sortWithinPartitions("b", "part", "turn")
 
     def compare(batches):
@@ -272,7 +276,7 @@ def _compare_crowds(crowds: DataFrame, texts: DataFrame, threshold: Threshold) -
         return sets.join(met, ["crowd", "band"]).select("crowd", "i", "j", F.lit(turn).alias("turn"), "set_id")
 
     groups = small.union(dealt(rest, "i", others, "j", 0)).union(dealt(others, "j", rest, "i", 1))
-    rows = groups.join(texts, "set_id").select("crowd", "i", "j", "turn", "set_id", "text")
+    rows = texts.join(bounded_broadcast(groups, MOST_SENT), "set_id").select("crowd", "i", "j", "turn", "set_id", "text")
     rows = rows.repartition("crowd", "i", "j").sortWithinPartitions("crowd", "i", "j", "turn")
 
     def compare(batches):
@@ -323,17 +327,12 @@ def _named_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                 [pa.array(list(first), pa.int64()), batch.column(0).take(pa.array(list(first.values()), pa.int64())).cast(pa.string())], ["set_id", "text"]
             )
 
-    few = wanted.count() <= MOST_SENT
-    named = texts.mapInArrow(rows, "set_id long, text string").join(F.broadcast(wanted) if few else wanted, "set_id", "left_semi")
+    named = texts.mapInArrow(rows, "set_id long, text string").join(bounded_broadcast(wanted, MOST_SENT), "set_id", "left_semi")
     path = fresh_path(texts.sparkSession, "compared-texts")
     named.dropDuplicates(["set_id"]).write.parquet(path)
     return texts.sparkSession.read.parquet(path)
 
 
-#: Sets to compare are named to all tasks up to this number (8 bytes each); more are joined by a shuffle.
-MOST_SENT = 1_000_000
-
-
 def similar_documents(docs: DataFrame, part: int = 4, whole: int = 5) -> DataFrame:
     """Every row's shingle-set size and the group of similar documents that it belongs to.
 
@@ -362,10 +361,11 @@ def similar_documents(docs: DataFrame, part: int = 4, whole: int = 5) -> DataFra
 
     by_key = Window.partitionBy("token")
     entries = keys.select(F.explode("tokens").alias("token"), "set_id", "n_shingles")
-    entries = entries.withColumn("length", F.count("*").over(by_key)).where("length > 1")
+    entries = entries.withColumn("length", F.count("*").over(by_key)).where("length > 1").distinct()
     # No list that is counted holds more than a tiny share of all entries: the common shingles are known and skip the count.
     known_long = keys.select(F.explode("common_tokens").alias("token"), "set_id", "n_shingles", F.lit(LONG_LIST + 1).cast("long").alias("length"))
-    entries = entries.union(known_long).distinct().checkpoint()
+    # The two hold different shingles. The counted lists lie together already, so repeats go without another shuffle.
+    entries = entries.union(known_long.distinct()).checkpoint()
 
     links = _subset_links(keys).union(_list_links(entries, docs.select("text"), threshold))
     roots = connected_components(links).withColumnRenamed("node", "set_id")
@@ -393,7 +393,7 @@ def _list_links(entries: DataFrame, texts: DataFrame, threshold: Threshold) -> D
     crowds = crowds.select(F.col("node").alias("set_id"), F.col("root").alias("crowd"))
     listed = long_lists.groupBy("set_id", "n_shingles").agg(F.count("*").alias("lists"))
 
-    short = entries.where(F.col("length") <= LONG_LIST).join(crowds, "set_id", "left").select("token", "set_id", "n_shingles", "crowd")
+    short = entries.where(F.col("length") <= LONG_LIST).join(bounded_broadcast(crowds, MOST_SENT), "set_id", "left").select("token", "set_id", "n_shingles", "crowd")
     other = short.select("token", F.col("set_id").alias("b"), F.col("n_shingles").alias("m"), F.col("crowd").alias("other"))
     pairs = short.join(other, "token").where("set_id > b and not coalesce(crowd = other, false)")
     pairs = pairs.where(f"{threshold.whole} * least(n_shingles, m) >= {threshold.part} * greatest(n_shingles, m)")
