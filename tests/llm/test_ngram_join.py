@@ -69,3 +69,18 @@ def test_odd_tables(spark):
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("set_id", F.lit("x")).withColumn("token", F.lit(1))
     got = sorted((tuple(r) for r in ngram_join.similar_documents(docs).collect()), key=repr)
     assert got == sorted([(None, 1, 4), (4, 1, 4), (4, 1, 4), (7, 0, 7), (None, 0, None)], key=repr)
+
+
+def test_texts_stay_in_place_when_few_sets_are_compared(spark):
+    # Texts made up for the test.
+    texts = spark.createDataFrame([(k, f"a b c d e f g h i j k l m n o {'p' if k else 'q'}") for k in range(3)], "set_id long, text string")
+    pairs = spark.createDataFrame([(2, 1), (1, 0)], "a long, b long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        linked = ngram_join._compare_pairs(pairs, texts, ngram_join.Threshold())
+        plan = linked._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in linked.collect()} == {(2, 1), (1, 0)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning(set_id" not in plan
