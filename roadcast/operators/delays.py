@@ -81,9 +81,10 @@ def changed_forecasts(
         return predicted_class(F.transform(slots, lambda i: F.coalesce(F.try_element_at("by_slot", i)[k], F.lit(float(default_speed)))), F.col("classes"))
 
     early = [f"early_{k}" for k in range(len(waits))]
-    forecasts = anchors.select("target_id", forecast(0).alias("final"), *(forecast(k + 1).alias(name) for k, name in enumerate(early))).where("final is not null")
+    forecasts = anchors.select("target_id", forecast(0).alias("final"), *(forecast(k + 1).alias(name) for k, name in enumerate(early)))
+    # Minutes without a final forecast count nowhere. A filter on it would have it worked out twice.
     counts = forecasts.groupBy("target_id").agg(
-        F.count(F.lit(1)).alias("n_forecasts"),
+        F.count("final").alias("n_forecasts"),
         F.array(
             *(
                 F.struct(
@@ -94,5 +95,5 @@ def changed_forecasts(
                 for wait, name in zip(waits, early, strict=True)
             )
         ).alias("waits"),
-    )
+    ).where("n_forecasts > 0")
     return counts.select("target_id", "n_forecasts", F.inline("waits")).select("target_id", "wait_seconds", "n_forecasts", "n_changed", "n_verdict_changed")

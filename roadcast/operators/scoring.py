@@ -64,27 +64,30 @@ def packed_models(current_weights: DataFrame) -> DataFrame:
 
 def predicted_class(features: Column, classes: Column) -> Column:
     """Argmax class of rounded linear scores; null when a coef length differs from the features."""
-    scored = F.transform(
-        classes,
-        lambda c: F.struct(
-            F.round(
-                F.aggregate(
-                    F.zip_with(c["coef"], features, lambda w, x: w * x),
-                    F.lit(0.0).cast("double"),
-                    lambda acc, v: acc + v,
-                ),
-                6,
-            ).alias("score"),
-            (-c["class_id"]).alias("neg_class"),
-            (F.size(c["coef"]) == F.size(features)).alias("fits"),
-        ),
-    )
-    all_fit = F.forall(scored, lambda s: s["fits"])
-    best = F.array_max(F.transform(scored, lambda s: F.struct(s["score"], s["neg_class"])))
-    return F.when(
-        classes.isNotNull() & (F.size(classes) > 0) & all_fit & features.isNotNull(),
-        (-best["neg_class"]).cast("int"),
-    )
+
+    def weighed(x: Column) -> Column:
+        all_fit = F.forall(classes, lambda c: F.size(c["coef"]) == F.size(x))
+        scored = F.transform(
+            classes,
+            lambda c: F.struct(
+                F.round(
+                    F.aggregate(
+                        F.zip_with(c["coef"], x, lambda w, v: w * v),
+                        F.lit(0.0).cast("double"),
+                        lambda acc, v: acc + v,
+                    ),
+                    6,
+                ).alias("score"),
+                (-c["class_id"]).alias("neg_class"),
+            ),
+        )
+        return F.when(
+            classes.isNotNull() & (F.size(classes) > 0) & all_fit & x.isNotNull(),
+            (-F.array_max(scored)["neg_class"]).cast("int"),
+        )
+
+    # As the element of an array, the features are worked out once and not again for every class.
+    return F.transform(F.array(features), weighed)[0]
 
 
 def score(samples: DataFrame, models: DataFrame, features_col: str = "features") -> DataFrame:

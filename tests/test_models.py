@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from roadcast.operators.scoring import predicted_class
 from roadcast.plans import models
 from tests.conftest import assert_same_rows, data_dir, duck
 
@@ -36,3 +38,11 @@ def test_prediction_rerun_leaves_one_row_per_key(spark):
     first = models.predict_congestion(spark, d, path).count()
     again = models.predict_congestion(spark, d, path)
     assert again.count() == first == again.select("target_id", "request_ts").distinct().count()
+
+
+def test_scoring_works_out_features_once(spark):
+    classes = F.from_json(F.lit('[{"class_id": 0, "coef": [1, 0]}, {"class_id": 1, "coef": [0, 1]}, {"class_id": 2, "coef": [0, 1]}]'), "array<struct<class_id:int,coef:array<double>>>")
+    raw = spark.createDataFrame([([1.0, 2.0],), ([3.0, 2.0],), ([1.0],), (None,)], "raw array<double>")
+    scored = raw.select("raw", predicted_class(F.transform("raw", lambda x: x + 70_001), classes).alias("found"))
+    assert [r.found for r in scored.collect()] == [1, 0, None, None]
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("70001") == 1
