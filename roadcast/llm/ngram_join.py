@@ -386,19 +386,29 @@ def _list_links(entries: DataFrame, texts: DataFrame, threshold: Threshold) -> D
     sets must. The sets of long lists are near copies for the most part, in about the same
     company in list after list: those that such lists connect form a crowd, which is compared
     once instead of list by list.
+
+    Linked sets meet in more lists than one, so each set leaves out as many of its longest lists
+    as it can spare: the shortest list in which two linked sets meet stays with both. Long texts
+    that only have some common phrases then don't chain up to a crowd that grows with the input.
+    Pairs of short lists may have met in long lists too, which counts in their favour.
     """
-    long_lists = entries.where(F.col("length") > LONG_LIST)
-    lowest = long_lists.groupBy("token").agg(F.min("set_id").alias("b"))
-    crowds = connected_components(long_lists.join(lowest, "token").select(F.col("set_id").alias("a"), "b"))
+    by_length = Window.partitionBy("set_id").orderBy(F.col("length").desc(), "token")
+    long_lists = entries.where(F.col("length") > LONG_LIST).withColumn("place", F.row_number().over(by_length)).checkpoint()
+    longs = long_lists.groupBy("set_id").agg(F.count("*").alias("longs"))
+    needed = long_lists.where(f"place > ceil({threshold.part} * n_shingles / {threshold.whole}) div {SPARE}")
+    lowest = needed.groupBy("token").agg(F.min("set_id").alias("b"))
+    crowds = connected_components(needed.join(lowest, "token").select(F.col("set_id").alias("a"), "b"))
     crowds = crowds.select(F.col("node").alias("set_id"), F.col("root").alias("crowd"))
-    listed = long_lists.groupBy("set_id", "n_shingles").agg(F.count("*").alias("lists"))
+    listed = needed.groupBy("set_id", "n_shingles").agg(F.count("*").alias("lists"))
 
-    short = entries.where(F.col("length") <= LONG_LIST).join(bounded_broadcast(crowds, MOST_SENT), "set_id", "left").select("token", "set_id", "n_shingles", "crowd")
-    other = short.select("token", F.col("set_id").alias("b"), F.col("n_shingles").alias("m"), F.col("crowd").alias("other"))
+    known = bounded_broadcast(longs.join(crowds, "set_id", "left"), MOST_SENT)
+    short = entries.where(F.col("length") <= LONG_LIST).join(known, "set_id", "left").select("token", "set_id", "n_shingles", "crowd", F.coalesce("longs", F.lit(0)).alias("longs"))
+    other = short.select("token", F.col("set_id").alias("b"), F.col("n_shingles").alias("m"), F.col("crowd").alias("other"), F.col("longs").alias("other_longs"))
     pairs = short.join(other, "token").where("set_id > b and not coalesce(crowd = other, false)")
     pairs = pairs.where(f"{threshold.whole} * least(n_shingles, m) >= {threshold.part} * greatest(n_shingles, m)")
-    pairs = pairs.groupBy(F.col("set_id").alias("a"), "b").agg(F.count("*").alias("met"), F.min(F.least("n_shingles", "m")).alias("least"))
-    pairs = pairs.where(f"met >= 1 + least div {SPARE}").select("a", "b").checkpoint()
+    unseen = F.min(F.least("longs", "other_longs")).alias("unseen")
+    pairs = pairs.groupBy(F.col("set_id").alias("a"), "b").agg(F.count("*").alias("met"), F.min(F.least("n_shingles", "m")).alias("least"), unseen)
+    pairs = pairs.where(f"met >= 1 + greatest(0, least div {SPARE} - unseen)").select("a", "b").checkpoint()
 
     wanted = crowds.select("set_id").union(pairs.select("a")).union(pairs.select("b")).distinct()
     texts = _named_texts(texts, wanted)

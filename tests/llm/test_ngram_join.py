@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from roadcast.llm import ngram_join
@@ -84,3 +85,26 @@ def test_texts_stay_in_place_when_few_sets_are_compared(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "hashpartitioning(set_id" not in plan
+
+
+def test_a_few_common_phrases_do_not_chain_long_texts_up_to_a_crowd(spark, monkeypatch):
+    crowded = []
+    compare = ngram_join._compare_crowds
+    monkeypatch.setattr(ngram_join, "_compare_crowds", lambda crowds, *rest: crowded.append(crowds.count()) or compare(crowds, *rest))
+    # Lists made up for the test: each set of 100 shingles is in two long ones, one of them with the next sets.
+    entries = [(k // 60 + shift, k, 100, 61 + shift) for k in range(240) for shift in (0, 1)]
+    entries = spark.createDataFrame(entries, "token long, set_id long, n_shingles long, length long")
+    links = ngram_join._list_links(entries, spark.createDataFrame([], "text string"), ngram_join.Threshold())
+    assert links.collect() == [] and crowded == [0]
+
+
+def test_pairs_that_also_met_in_spared_lists_are_compared(spark):
+    # Texts made up for the test: two linked ones, whose sets meet in two short lists and one long list.
+    words = [f"w{k}" for k in range(64)]
+    texts = [" ".join(words), " ".join([*words[:-1], "other"])]
+    ids = [ngram_join.set_id(x) for x in ngram_join.shingle_sets(pa.array(texts))]
+    others = [(1, k, 60, 60) for k in range(58)]
+    entries = [(token, name, 60, length) for name in ids for token, length in ((1, 60), (2, 2), (3, 2))]
+    entries = spark.createDataFrame(entries + others, "token long, set_id long, n_shingles long, length long")
+    links = ngram_join._list_links(entries, spark.createDataFrame([(t,) for t in texts], "text string"), ngram_join.Threshold())
+    assert {frozenset(r) for r in links.collect()} == {frozenset(ids)}
