@@ -131,3 +131,11 @@ def test_jobs_read_a_stored_table_by_day(spark, tmp_path):
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, fresh.collect()))
     plan = stored._jdf.queryExecution().toString()
     assert "PartitionFilters: [isnotnull(day" in plan and "traffic_messages" not in plan
+
+
+def test_sums_of_pairs_are_not_shuffled(spark):
+    rows = [(m, BASE + dt.timedelta(minutes=k), 50 + (k * 7 + len(m)) % 5, 1) for m in ("a", "bb") for k in range(2000)]
+    buckets = spark.createDataFrame(rows, "monitor_id string, bucket_ts timestamp, speed_sum long, vehicle_count long")
+    found = neighbours.speed_correlations(buckets, spark.createDataFrame([("a",)], "target_id string"), [1])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 1 and "InArrow" in plan and "Exchange" not in plan[: plan.index("InArrow")]
