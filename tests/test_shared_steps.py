@@ -35,3 +35,11 @@ def test_buckets_take_one_shuffle_and_count_copies_once(spark):
     assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert [(r.speed_sum, r.vehicle_count) for r in got.collect()] == [(155, 4)]
     assert rows_of_spark(got) == rows_of_spark(B.bucket_speeds(R.clean_readings(R.parse_readings(messages))))
+
+
+def test_a_prediction_is_worked_out_once(spark):
+    weights = spark.createDataFrame([("0005", "v", c, [float(c), 1.0]) for c in range(3)], "target_id string, version string, class_id int, coef array<double>")
+    samples = spark.createDataFrame([("0005", [1.0, 1.0]), ("0005", [1.0]), ("0006", [1.0, 1.0])], "target_id string, features array<double>")
+    known = SC.score_known(samples, SC.packed_models(weights))
+    assert [(r.target_id, r.prediction) for r in known.collect()] == [("0005", 2)]
+    assert known._jdf.queryExecution().optimizedPlan().toString().count("zip_with") == 1
