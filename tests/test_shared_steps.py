@@ -43,3 +43,19 @@ def test_a_prediction_is_worked_out_once(spark):
     known = SC.score_known(samples, SC.packed_models(weights))
     assert [(r.target_id, r.prediction) for r in known.collect()] == [("0005", 2)]
     assert known._jdf.queryExecution().optimizedPlan().toString().count("zip_with") == 1
+
+
+def test_a_target_has_one_file_of_samples(spark):
+    store = spark.createDataFrame(
+        [(f"{k:04}", BASE + dt.timedelta(minutes=m), 10 * (m % 7), 1) for k in range(6) for m in range(60)],
+        "monitor_id string, bucket_ts timestamp, speed_sum bigint, vehicle_count bigint",
+    )
+    edges = spark.createDataFrame([(f"{k:04}", f"{k:04}", 0, 1) for k in range(6)], "target_id string, monitor_id string, pos int, n_neighbours int")
+    run = training.TrainingRun(tempfile.mkdtemp(prefix="roadcast-run-"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with more samples than one task takes
+    try:
+        training.train_models(spark, store, edges, BASE + dt.timedelta(minutes=59), "v", run, min_accuracy=0.0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for target in range(6):
+        assert len(glob.glob(os.path.join(run.samples, f"target_id={target:04}", "*.parquet"))) == 1
